@@ -78,22 +78,31 @@ def bucket_of_rank(rank: Column, total: Column, buckets: int) -> Column:
     )
 
 
-def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Number all rows 1..N in ``order``, which must break every tie.
-
-    A plain ``row_number()`` over an unpartitioned window moves every row to
-    one task. Here the rows are range-partitioned and sorted, the sorted
-    rows are checkpointed to the shared checkpoint folder (so a lost
-    executor cannot re-sample different range bounds), each partition is
-    counted, and a running total over those counts (one row per partition)
-    gives each partition's offset.
+def range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, tagged with their partition and position.
+
+    The result is checkpointed to the shared checkpoint folder, so every
+    later read sees the same partition boundaries even if an executor is
+    lost and a task reruns (range bounds come from sampling).
+    ``_part`` numbers the partitions in sort order; ``_pos`` grows along
+    each partition.
     """
-    tagged = (
+    return (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+
+
+def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """Number all rows 1..N in ``order``, which must break every tie.
+
+    A plain ``row_number()`` over an unpartitioned window moves every row to
+    one task. Here each range partition is counted and a running total over
+    those counts (one row per partition) gives each partition's offset.
+    """
+    tagged = range_sorted(df, order)
     per_part = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )
@@ -107,6 +116,25 @@ def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_
     )
 
 
+def with_prefix_max(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add the largest ``value`` among all rows strictly before each row in ``order``.
+
+    Within a range partition a running window gives the local maximum; the
+    maximum of all earlier partitions comes from one row per partition.
+    """
+    tagged = range_sorted(df, order)
+    part_max = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_max.select("_part", F.max("_pmax").over(earlier).alias("_before"))
+    local = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition of the sorted data: a bound set by the shuffle width
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, F.greatest(F.max(value).over(local), F.col("_before")))
+        .drop("_part", "_pos", "_before")
+    )
+
+
 def with_equal_buckets(
     df: DataFrame, order: list[Column], buckets: int, name: str = "bucket"
 ) -> DataFrame:
