@@ -92,3 +92,35 @@ def ingest_retail_tables(
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def _plain(name: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS rows_read, 0 AS rows_repeated, 0 AS rows_quarantined, count(*) AS rows_written FROM {name}"
+
+
+def _quarantining(name: str, condition: str) -> str:
+    return (
+        f"SELECT '{name}', count(*), 0, count(*) FILTER (WHERE {condition}), "
+        f"count(*) FILTER (WHERE NOT ({condition})) FROM {name}"
+    )
+
+
+INGEST_RETAIL_TABLES_SQL = "\nUNION ALL\n".join(
+    [
+        _plain("stores"),
+        _plain("products"),
+        _plain("customers"),
+        _quarantining("shop_orders", "order_datetime IS NULL"),
+        _plain("order_items"),
+        _plain("shipments"),
+        "SELECT 'order_returns', count(*), 0, "
+        "count(*) FILTER (WHERE order_item_id NOT IN (SELECT order_item_id FROM order_items)), "
+        "count(*) FILTER (WHERE order_item_id IN (SELECT order_item_id FROM order_items)) FROM order_returns",
+        _quarantining("inventory_movements", "product_id IS NULL"),
+        "SELECT 'web_events', (SELECT count(*) FROM web_events), "
+        "(SELECT count(*) FROM web_events) - count(*), "
+        "count(*) FILTER (WHERE event_datetime IS NULL OR lower(trim(event_type)) IS NULL), "
+        "count(*) FILTER (WHERE event_datetime IS NOT NULL AND lower(trim(event_type)) IS NOT NULL) "
+        "FROM (SELECT * FROM web_events QUALIFY row_number() OVER (PARTITION BY web_event_id) = 1)",
+    ]
+)

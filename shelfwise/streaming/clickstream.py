@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.operators.clickstream import FUNNEL_STAGES, session_key
+from shelfwise.operators.clickstream import CAMPAIGN_FUNNEL_SQL, FUNNEL_STAGES, session_key
 from shelfwise.operators.common import event_type
 from shelfwise.operators.engagement import payload_fields
 from shelfwise.sources.schema import RETAIL_SCHEMAS
@@ -299,3 +299,37 @@ def streaming_customer_last_seen(
 
 def read_customer_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, LAST_SEEN_SCHEMA)
+
+
+# Reference SQL for the final tables: each equals a batch query over the whole table.
+
+_UNIQUE = "(SELECT * FROM web_events QUALIFY row_number() OVER (PARTITION BY web_event_id) = 1)"
+_WHOLE = "CASE WHEN regexp_full_match(trim({x}), '-?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"
+
+
+def _field(name: str) -> str:
+    return _WHOLE.format(x=f"(CASE WHEN json_valid(event_json) THEN json_extract_string(event_json, '$.{name}') END)")
+
+
+WEB_EVENTS_STREAM_INGEST_SQL = f"""
+SELECT web_event_id, customer_id, session_id, lower(trim(event_type)) AS event_type, event_datetime,
+       utm_campaign, {_field("product_id")} AS product_id, {_field("quantity")} AS quantity
+FROM {_UNIQUE} u
+"""
+
+STREAMING_HOURLY_EVENT_COUNTS_SQL = f"""
+SELECT date_trunc('hour', event_datetime) AS hour_start, lower(trim(event_type)) AS event_type,
+       count(*) AS events, count(DISTINCT session_id) AS sessions
+FROM {_UNIQUE} u WHERE event_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAMING_CUSTOMER_LAST_SEEN_SQL = f"""
+SELECT customer_id, max(event_datetime) AS last_event_at, count(*) AS events,
+       count(DISTINCT session_id) AS sessions,
+       count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') AS purchases
+FROM {_UNIQUE} u WHERE customer_id IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_CAMPAIGN_FUNNEL_SQL = f"""
+SELECT campaign, views, cart_adds, checkouts, purchases FROM ({CAMPAIGN_FUNNEL_SQL})
+"""
