@@ -12,7 +12,7 @@ import os
 import duckdb
 import pytest
 
-from shelfwise.session import local_session
+from shelfwise.session import OUTPUT_CONF, local_session
 from shelfwise.sources import TABLE_NAMES
 
 
@@ -21,8 +21,9 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session(cores=4, shuffle_partitions=4)
+    session.conf.set(OUTPUT_CONF, str(tmp_path_factory.mktemp("outputs")))
     yield session
     session.stop()
 
