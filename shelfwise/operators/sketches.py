@@ -1,15 +1,22 @@
 """Approximate traffic statistics from mergeable sketches.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's
-Greenwald-Khanna summaries; both are combined per executor before the
-shuffle, so their cost does not grow with the hottest key.
+Distinct counts use Apache DataSketches HLL sketches and quantiles use
+Spark's Greenwald-Khanna summaries; both are combined per executor before
+the shuffle, so their cost does not grow with the hottest key.
+
+The HLL sketch keeps exact coupon lists while a group is small, so small
+days are counted (practically) exactly, and switches to 2^lg_k registers
+(standard error about 1.04 / sqrt(2^lg_k), 0.8% at the default) as a
+group grows. Spark's ``approx_count_distinct`` has no such small-range
+mode: one register collision on a day with 15 visitors is already a 7%
+error.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.common import event_type, unique_events
@@ -18,15 +25,18 @@ from shelfwise.operators.engagement import payload_fields
 PERCENTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_daily_uniques(events: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct known customers and sessions per calendar day (HLL++, 1% standard error)."""
+def approx_daily_uniques(events: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct known customers and sessions per calendar day from HLL sketches.
+
+    A day without any known customer (or session) reports 0.
+    """
+    def estimate(col: str) -> Column:
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
+
     return (
         events.filter(F.col("event_datetime").isNotNull())
         .groupBy(F.to_date("event_datetime").alias("event_date"))
-        .agg(
-            F.approx_count_distinct("customer_id", relative_error).cast("double").alias("customers_est"),
-            F.approx_count_distinct("session_id", relative_error).cast("double").alias("sessions_est"),
-        )
+        .agg(estimate("customer_id").alias("customers_est"), estimate("session_id").alias("sessions_est"))
     )
 
 

@@ -53,6 +53,11 @@ def duck(location):
     return duck_over(location)
 
 
+@pytest.fixture(scope="session")
+def duck_small(small_location):
+    return duck_over(small_location)
+
+
 def _norm(v):
     if isinstance(v, float):
         return v
