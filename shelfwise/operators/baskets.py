@@ -61,40 +61,52 @@ SELECT order_id, CAST(sum(unit_price * quantity) AS DOUBLE) AS basket_value FROM
 """
 
 
-def hero_order_companions(items: DataFrame, heroes: DataFrame) -> DataFrame:
-    """One row per hero and order holding it, with the order's other distinct products.
-
-    Heroes are a top-n list, so they are broadcast. Only orders holding a
-    hero have their product sets collected; the set of one order is the
-    result row itself, so it is bounded by what the row must carry.
+def _hero_orders(items: DataFrame, heroes: DataFrame) -> DataFrame:
+    """One row per (hero, order holding it) with the combo and the order's exact basket value.
+
+    Heroes are a top-n list, so they are broadcast and tagged onto the
+    lines. A single aggregation per order (one shuffle of the lines, on the
+    evenly spread order id) collects the order's products, the heroes it
+    holds and its list-price value; orders without a hero are dropped
+    before the heroes are exploded. An order's product set is the result
+    row itself, so it is bounded by what the row must carry.
     """
     h = F.broadcast(heroes.select("hero_id", "hero_name"))
-    lines = items.select("order_id", "product_id")
-    holding = (
-        lines.join(h, lines["product_id"] == h["hero_id"])
-        .select("hero_id", "hero_name", "order_id")
-        .distinct()
+    lines = items.select("order_id", "product_id", "unit_price", "quantity")
+    tagged = lines.join(h, lines["product_id"] == h["hero_id"], "left")
+    per_order = tagged.groupBy("order_id").agg(
+        F.sort_array(F.collect_set("product_id")).alias("_set"),
+        F.collect_set(F.when(F.col("hero_id").isNotNull(), F.struct("hero_id", "hero_name"))).alias("_heroes"),
+        F.sum(F.col("unit_price") * F.col("quantity")).alias("basket_value"),
     )
-    sets = (
-        lines.join(holding.select("order_id"), "order_id", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_set("product_id")).alias("_set"))
+    held = per_order.filter(F.size("_heroes") > 0).select(
+        "order_id", "_set", "basket_value", F.explode("_heroes").alias("_hero")
     )
-    others = F.array_remove("_set", F.col("hero_id"))
-    return holding.join(sets, "order_id").select(
-        "hero_id",
-        "hero_name",
+    others = F.array_remove("_set", F.col("_hero.hero_id"))
+    return held.select(
+        F.col("_hero.hero_id").alias("hero_id"),
+        F.col("_hero.hero_name").alias("hero_name"),
         "order_id",
         F.when(F.size(others) > 0, others).alias("combo"),
         F.size(others).cast("int").alias("combo_size"),
+        "basket_value",
     )
 
 
-def _combo_stats(companions: DataFrame, baskets: DataFrame) -> DataFrame:
-    """Combo stats keeping the exact average basket as a decimal in ``_avg``."""
+def hero_order_companions(items: DataFrame, heroes: DataFrame) -> DataFrame:
+    """One row per hero and order holding it, with the order's other distinct products (NULL when none)."""
+    return _hero_orders(items, heroes).drop("basket_value")
+
+
+def _combo_stats(companions: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
+    """Combo stats keeping the exact average basket as a decimal in ``_avg``.
+
+    ``baskets`` is joined on the order unless the companions already carry
+    ``basket_value``.
+    """
+    valued = companions if baskets is None else companions.join(baskets, "order_id")
     stats = (
-        companions.join(baskets, "order_id")
-        .groupBy("hero_id", "hero_name", "combo")
+        valued.groupBy("hero_id", "hero_name", "combo")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("basket_value").alias("_sum"))
     )
     avg = half_up_ratio(F.col("_sum"), F.col("orders"), 2, scale=2)
@@ -135,7 +147,7 @@ def hero_bundle_scores(items: DataFrame, products: DataFrame, n: int = 20) -> Da
     then orders.
     """
     heroes = hero_products(items, products, n)
-    stats = _combo_stats(hero_order_companions(items, heroes), basket_amounts(items))
+    stats = _combo_stats(_hero_orders(items, heroes))
     per_hero = Window.partitionBy("hero_id")
     solo = F.col("combo").isNull()
     with_base = stats.select(

@@ -105,9 +105,11 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     """Sessions per campaign that pass view, cart add, checkout and purchase in time order.
 
     Each stage is the earliest event of its type at or after the previous
-    stage. The first stage is a per-session ``min`` over page views; the
-    later stages re-read only the (much smaller) cart, checkout and
-    purchase events, joined to the per-session times found so far.
+    stage. One aggregation over all events gives each session's campaign
+    and first page view; the later stages re-read only the (much smaller)
+    cart, checkout and purchase events, joined to the per-session time of
+    the stage before. Repeated deliveries cannot change a minimum, so no
+    de-duplication is needed.
     """
     keyed = events.select(
         session_key().alias("session"),
@@ -115,34 +117,45 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
         F.col("event_datetime").alias("_ts"),
         "utm_campaign",
     )
-    campaigns = keyed.groupBy("session").agg(session_campaign().alias("campaign"))
-    timed = keyed.filter(F.col("_ts").isNotNull())
-    reached = timed.filter(F.col("_type") == "page_view").groupBy("session").agg(
-        F.min("_ts").alias("t1")
+    view_ts = F.when(F.col("_type") == FUNNEL_STAGES[0], F.col("_ts"))
+    sessions = keyed.groupBy("session").agg(
+        session_campaign().alias("campaign"), F.min(view_ts).alias("_reached")
     )
-    tail = timed.filter(F.col("_type").isin(*FUNNEL_STAGES[1:])).select("session", "_type", "_ts")
-    steps = {"t1": reached}
-    previous = "t1"
-    following = tail.join(reached, "session")
-    for i, stage in enumerate(FUNNEL_STAGES[1:], start=2):
-        name = f"t{i}"
-        step = (
-            following.filter((F.col("_type") == stage) & (F.col("_ts") >= F.col(previous)))
+    viewed = sessions.filter(F.col("_reached").isNotNull()).select("session", "_reached")
+    # later-stage events of sessions with a view, each with the session's first view time;
+    # checkpointed so the stages below re-read this subset, not the clickstream
+    tail = (
+        keyed.filter(F.col("_ts").isNotNull() & F.col("_type").isin(*FUNNEL_STAGES[1:]))
+        .select("session", "_type", "_ts")
+        .join(viewed.withColumnRenamed("_reached", "_t1"), "session")
+        .checkpoint(eager=True)
+    )
+    reached = viewed
+    stages = [viewed.select("session", F.lit(1).alias("stage"))]
+    for number, stage in enumerate(FUNNEL_STAGES[1:], start=2):
+        of_stage = tail.filter(F.col("_type") == stage)
+        if number == 2:
+            candidates = of_stage.select("session", "_ts", F.col("_t1").alias("_reached"))
+        else:
+            candidates = of_stage.select("session", "_ts").join(reached, "session")
+        reached = (
+            candidates.filter(F.col("_ts") >= F.col("_reached"))
             .groupBy("session")
-            .agg(F.min("_ts").alias(name))
+            .agg(F.min("_ts").alias("_reached"))
+        )
+        stages.append(reached.select("session", F.lit(number).alias("stage")))
+    passed = stages[0]
+    for more in stages[1:]:
+        passed = passed.unionByName(more)
+    counts = (
+        sessions.select("session", "campaign")
+        .join(passed, "session", "left")
+        .groupBy("campaign")
+        .agg(
+            *[F.count_if(F.col("stage") == i).alias(name) for i, name in enumerate(("views", "carts", "checkouts", "purchases"), start=1)]
         )
-        steps[name] = step
-        following = following.join(step, "session")
-        previous = name
-    per_session = campaigns
-    for step in steps.values():
-        per_session = per_session.join(step, "session", "left")
-    return per_session.groupBy("campaign").agg(
-        F.count("t1").alias("views"),
-        F.count("t2").alias("carts"),
-        F.count("t3").alias("checkouts"),
-        F.count("t4").alias("purchases"),
     )
+    return counts
 
 
 ORDERED_SESSION_FUNNEL_SQL = """

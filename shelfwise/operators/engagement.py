@@ -240,16 +240,16 @@ def events_to_first_purchase(events: DataFrame) -> DataFrame:
     of the customer's events ordered before it, counted after a join that
     adaptive execution splits for the busiest account.
     """
-    known = unique_events(
-        events.filter(F.col("customer_id").isNotNull()).select(
-            "web_event_id", "customer_id", "event_datetime", "event_type"
-        )
-    ).select(
-        "customer_id",
-        time_order_key("event_datetime", "web_event_id").alias("_key"),
-        (event_type() == "purchase").alias("_purchase"),
+    known = events.filter(F.col("customer_id").isNotNull())
+    # a repeated delivery cannot change the earliest purchase, so no de-duplication here
+    first = (
+        known.filter(event_type() == "purchase")
+        .groupBy("customer_id")
+        .agg(F.min(time_order_key("event_datetime", "web_event_id")).alias("_first"))
+    )
+    known = unique_events(known.select("web_event_id", "customer_id", "event_datetime")).select(
+        "customer_id", time_order_key("event_datetime", "web_event_id").alias("_key")
     )
-    first = known.filter("_purchase").groupBy("customer_id").agg(F.min("_key").alias("_first"))
     return (
         known.join(first, "customer_id")
         .groupBy("customer_id")

@@ -96,6 +96,7 @@ def web_events_stream_ingest(
 
 FUNNEL_COUNTS_SCHEMA = "campaign string, sessions bigint, views bigint, cart_adds bigint, checkouts bigint, purchases bigint"
 _DELTA_SCHEMA = FUNNEL_COUNTS_SCHEMA
+_DELTA_COLUMNS = ["campaign", "sessions", "views", "cart_adds", "checkouts", "purchases"]
 _SESSION_STATE_SCHEMA = "raw_campaign string, has_page_view int, has_add_to_cart int, has_checkout int, has_purchase int"
 
 
@@ -108,28 +109,23 @@ def _session_deltas(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """Update one session's campaign and stage flags; emit -1 for its old funnel row and +1 for the new one."""
-    if state.exists:
-        old = state.get
-        raw, flags = old[0], list(old[1:])
-    else:
-        old, raw, flags = None, None, [0, 0, 0, 0]
+    old = tuple(state.get) if state.exists else None
+    raw = old[0] if old else None
+    seen = set()
     for pdf in batches:
-        camp = pdf["utm_campaign"]
-        usable = camp[camp.notna() & (camp != "")]
-        if len(usable):
-            smallest = min(usable)
-            raw = smallest if raw is None or smallest < raw else raw
-        types = set(pdf["_type"].dropna())
-        flags = [max(f, int(s in types)) for f, s in zip(flags, FUNNEL_STAGES)]
+        for value in pdf["utm_campaign"].dropna().tolist():
+            if value != "" and (raw is None or value < raw):
+                raw = value
+        seen.update(pdf["_type"].dropna().tolist())
+    flags = [max(old[i + 1] if old else 0, int(s in seen)) for i, s in enumerate(FUNNEL_STAGES)]
     new = (raw, *flags)
-    if old is not None and tuple(old) == new:
+    if old == new:
         return
-    rows = []
+    rows = [[_campaign_of(raw), 1, *flags]]
     if old is not None:
         rows.append([_campaign_of(old[0]), -1, *[-int(f) for f in old[1:]]])
-    rows.append([_campaign_of(raw), 1, *flags])
     state.update(new)
-    yield pd.DataFrame(rows, columns=["campaign", "sessions", "views", "cart_adds", "checkouts", "purchases"])
+    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
 
 
 def _sum_counts(df: DataFrame) -> DataFrame:
