@@ -1,4 +1,4 @@
-"""SQL text for the DuckDB reference queries kept beside each report.
+"""SQL text for the DuckDB statements kept beside each report.
 
 These strings restate what a report returns in plain SQL, so the tests can
 compare the Spark job with an independent formulation. The same exact

@@ -16,16 +16,22 @@ def write_report(
     path: str,
     order_by: list[str | Column] | None = None,
     fmt: str = "csv",
+    null_text: str = "",
 ) -> None:
     """Write a report, replacing any earlier run at ``path``.
 
-    CSV reports carry a header row. When ``order_by`` is given the rows are
-    range-partitioned and sorted, so the part files read back in order;
-    no single task has to hold the whole report.
+    CSV reports carry a header row; text is written exactly (no trimming)
+    and NULL as ``null_text`` (empty by default; pass a marker such as
+    ``\\N`` to keep NULL apart from empty text). When ``order_by`` is given
+    the rows are range-partitioned and sorted, so the part files read back
+    in order; no single task has to hold the whole report.
     """
     out = df.orderBy(*order_by) if order_by else df
     writer = out.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        # keep text exactly as computed: Spark trims CSV fields on write by default
+        writer.option("header", True).option("nullValue", null_text).option(
+            "ignoreLeadingWhiteSpace", False
+        ).option("ignoreTrailingWhiteSpace", False).csv(path)
     else:
         writer.format(fmt).save(path)

@@ -18,14 +18,22 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table with its declared schema."""
+def read_table(
+    spark: SparkSession, location: str, name: str, fmt: str = "parquet", null_text: str = ""
+) -> DataFrame:
+    """One raw table with its declared schema.
+
+    CSV tables have a header row; ``null_text`` is the text that stands for
+    NULL (empty by default).
+    """
     schema = RETAIL_SCHEMAS[name]
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(table_path(location, name, fmt))
     if fmt == "csv":
-        return reader.option("header", True).csv(table_path(location, name, fmt))
+        return reader.option("header", True).option("nullValue", null_text).csv(
+            table_path(location, name, fmt)
+        )
     return reader.format(fmt).load(table_path(location, name, fmt))
 
 
@@ -34,6 +42,7 @@ def load_tables(
     location: str,
     names: Iterable[str] | None = None,
     fmt: str = "parquet",
+    null_text: str = "",
 ) -> dict[str, DataFrame]:
     """Lazily read several tables; nothing is scanned until an action."""
-    return {n: read_table(spark, location, n, fmt) for n in (names or RETAIL_SCHEMAS)}
+    return {n: read_table(spark, location, n, fmt, null_text) for n in (names or RETAIL_SCHEMAS)}

@@ -297,7 +297,7 @@ def read_customer_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
     return read_latest(spark, table_path, LAST_SEEN_SCHEMA)
 
 
-# Reference SQL for the final tables: each equals a batch query over the whole table.
+# SQL statements of the final tables: each equals a batch query over the whole table.
 
 _UNIQUE = "(SELECT * FROM web_events QUALIFY row_number() OVER (PARTITION BY web_event_id) = 1)"
 _WHOLE = "CASE WHEN regexp_full_match(trim({x}), '-?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"

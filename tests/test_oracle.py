@@ -1,4 +1,4 @@
-"""Every report job against its reference SQL, on the sf0.01 tables and on the odd tables."""
+"""Every report job against its SQL statement in DuckDB, on the sf0.01 tables and on the odd tables."""
 
 from __future__ import annotations
 
@@ -100,7 +100,7 @@ def _ids():
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=_ids())
-def test_matches_reference_sql(spark, location, duck, job, sql):
+def test_matches_sql_statement(spark, location, duck, job, sql):
     got = rows_of_spark(job(spark, location))
     want = rows_of_duck(duck, sql)
     assert_same_rows(got, want, ordered=job.__name__ in ORDERED)
@@ -118,7 +118,7 @@ def odd_location():
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[j.__name__ for j, _ in ODD_CASES])
-def test_odd_tables_match_reference_sql(spark, odd_location, job, sql):
+def test_odd_tables_match_sql_statement(spark, odd_location, job, sql):
     """Nulls, repeated rows and repeated keys: the same reports on the odd copy of the tables."""
     con = duck_over(odd_location)
     got = rows_of_spark(job(spark, odd_location))
