@@ -24,30 +24,83 @@ def _orders_per_product(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def product_pair_affinity(items: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Support, confidence both ways and lift of every pair bought together in ``min_orders`` orders.
-
-    Products in fewer than ``min_orders`` orders cannot be in such a pair, so
-    they are dropped before the self-join on the order. The self-join
-    shuffles on the order id, which is evenly spread, and its output per
-    order is bounded by the order's basket; pair counts are combined on
-    each executor before their shuffle.
+def _pairs_within(df: DataFrame) -> DataFrame:
+    """(product_a < product_b, order) for every two products of the same order."""
+    a = df.select("order_id", F.col("product_id").alias("product_a"))
+    b = df.select("order_id", F.col("product_id").alias("product_b"))
+    return a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+
+
+def _count_pairs(df: DataFrame, name: str) -> DataFrame:
+    return _pairs_within(df).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(name))
+
+
+def co_purchase_counts(items: DataFrame, min_orders: int = 3, max_basket: int = 1000) -> DataFrame:
+    """Orders holding both products, for every pair held together by at least ``min_orders`` orders.
+
+    Products in fewer than ``min_orders`` orders cannot be in such a pair and
+    are dropped first. Orders with at most ``max_basket`` of the remaining
+    products emit their pairs (a self-join on the evenly spread order id,
+    at most ``max_basket``^2 rows per order). Larger orders never emit all
+    their pairs: a pair can reach ``min_orders`` with L large orders only if
+    small orders hold it at least ``min_orders - L`` times, so the large
+    orders are counted for those candidate pairs alone, by joining the
+    candidates to large-order membership. Only when there are at least
+    ``min_orders`` large orders can a pair be frequent through large orders
+    alone; those pairs are formed among products held by that many large
+    orders.
     """
     pairs = order_products(items)
-    n_orders = pairs.select(F.count_distinct("order_id")).scalar()
     per_product = _orders_per_product(pairs)
     frequent = pairs.join(
         per_product.filter(F.col("n") >= min_orders).select("product_id"), "product_id", "left_semi"
     )
-    a = frequent.select("order_id", F.col("product_id").alias("product_a"))
-    b = frequent.select("order_id", F.col("product_id").alias("product_b"))
-    together = (
-        a.join(b, "order_id")
-        .filter(F.col("product_a") < F.col("product_b"))
+    sizes = frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
+    tagged = frequent.join(sizes, "order_id")
+    small = tagged.filter(F.col("_k") <= max_basket).select("order_id", "product_id")
+    large = tagged.filter(F.col("_k") > max_basket).select("order_id", "product_id")
+    small_counts = _count_pairs(small, "_small")
+    large_orders = large.select(F.count_distinct("order_id")).first()[0]
+    if large_orders == 0:
+        return small_counts.filter(F.col("_small") >= min_orders).select(
+            "product_a", "product_b", F.col("_small").alias("together")
+        )
+    candidates = small_counts.filter(F.col("_small") >= max(1, min_orders - large_orders))
+    in_a = large.select(F.col("product_id").alias("product_a"), "order_id")
+    in_b = large.select(F.col("product_id").alias("product_b"), "order_id")
+    large_counts = (
+        candidates.select("product_a", "product_b")
+        .join(in_a, "product_a")
+        .join(in_b, ["product_b", "order_id"], "left_semi")
         .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("together"))
-        .filter(F.col("together") >= min_orders)
+        .agg(F.count(F.lit(1)).alias("_large"))
     )
+    together = candidates.join(large_counts, ["product_a", "product_b"], "left").select(
+        "product_a",
+        "product_b",
+        (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("together"),
+    )
+    if large_orders >= min_orders:
+        common = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") >= min_orders)
+        only_large = (
+            _count_pairs(large.join(common.select("product_id"), "product_id", "left_semi"), "together")
+            .join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
+        )
+        together = together.unionByName(only_large)
+    return together.filter(F.col("together") >= min_orders)
+
+
+def product_pair_affinity(items: DataFrame, min_orders: int = 3, max_basket: int = 1000) -> DataFrame:
+    """Support, confidence both ways and lift of every pair bought together in ``min_orders`` orders.
+
+    Pair counts come from ``co_purchase_counts``, which never forms all pairs
+    of an order larger than ``max_basket`` products; pair counts are
+    combined on each executor before their shuffle.
+    """
+    pairs = order_products(items)
+    n_orders = pairs.select(F.count_distinct("order_id")).scalar()
+    per_product = _orders_per_product(pairs)
+    together = co_purchase_counts(items, min_orders, max_basket)
     na = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("_na"))
     nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("_nb"))
     t = F.col("together").cast("double")
@@ -57,7 +110,7 @@ def product_pair_affinity(items: DataFrame, min_orders: int = 3) -> DataFrame:
         .select(
             "product_a",
             "product_b",
-            "together",
+            F.col("together").cast("long").alias("together"),
             (t / n_orders).alias("support"),
             (t / F.col("_na")).alias("confidence_a_b"),
             (t / F.col("_nb")).alias("confidence_b_a"),
@@ -149,7 +202,7 @@ def product_copurchase_components(items: DataFrame, min_orders: int = 3) -> Data
     the shared folder every round so lineage stays short. Rounds continue
     until no label changes (the graph's diameter bounds their number).
     """
-    links = product_pair_affinity(items, min_orders).select("product_a", "product_b")
+    links = co_purchase_counts(items, min_orders).select("product_a", "product_b")
     edges = links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")).unionByName(
         links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))
     ).checkpoint(eager=True)

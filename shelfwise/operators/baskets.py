@@ -148,13 +148,14 @@ def hero_bundle_scores(items: DataFrame, products: DataFrame, n: int = 20) -> Da
     """
     heroes = hero_products(items, products, n)
     stats = _combo_stats(_hero_orders(items, heroes))
-    per_hero = Window.partitionBy("hero_id")
     solo = F.col("combo").isNull()
-    with_base = stats.select(
-        "*",
-        F.sum("orders").over(per_hero).alias("hero_orders"),
-        F.coalesce(F.max(F.when(solo, F.col("_avg"))).over(per_hero), F.lit(0)).alias("_s"),
+    # one row per hero (at most n): totals come from an aggregate, not a window,
+    # so a hero with very many distinct combos is never gathered into one task
+    per_hero = stats.groupBy("hero_id").agg(
+        F.sum("orders").alias("hero_orders"),
+        F.coalesce(F.max(F.when(solo, F.col("_avg"))), F.lit(0)).alias("_s"),
     )
+    with_base = stats.join(F.broadcast(per_hero), "hero_id")
     s = F.col("_s")
     no_base = s == 0
     uplift = F.when(no_base, F.lit(None)).when(solo, F.lit(0.0)).otherwise(

@@ -238,12 +238,18 @@ def stitched_web_events(events: DataFrame) -> DataFrame:
         .select("session_id", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_owner"))
     )
     u = unique_events(events.select("web_event_id", "session_id", "customer_id"))
-    return u.join(owners, "session_id", "left").select(
+    # events without a session keep their id and never enter the join, where
+    # their NULL keys would all hash to one partition
+    sessionless = u.filter(F.col("session_id").isNull()).select(
+        "web_event_id", "session_id", "customer_id", F.col("customer_id").alias("resolved_customer_id")
+    )
+    stitched = u.filter(F.col("session_id").isNotNull()).join(owners, "session_id", "left").select(
         "web_event_id",
         "session_id",
         "customer_id",
         F.coalesce("customer_id", "_owner").alias("resolved_customer_id"),
     )
+    return stitched.unionByName(sessionless)
 
 
 STITCHED_WEB_EVENTS_SQL = f"""
