@@ -4,6 +4,7 @@ from shelfwise.functions.columns import (
     code,
     half_up_ratio,
     half_up_whole,
+    local_time,
     money,
     month_key,
     month_label,
@@ -15,6 +16,7 @@ __all__ = [
     "code",
     "half_up_ratio",
     "half_up_whole",
+    "local_time",
     "money",
     "month_key",
     "month_label",

@@ -78,6 +78,15 @@ def money(col: str | Column) -> Column:
     return c.cast("double")
 
 
+def local_time(text: str) -> Column:
+    """A timestamp without time zone from ISO text such as ``2025-09-01`` or ``2025-09-01 00:00:00``.
+
+    Cast from text, so neither the Python process's nor the session's time
+    zone can shift it.
+    """
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_key(ts: str | Column) -> Column:
     """``yyyy-MM`` month of a timestamp."""
     return F.date_format(ts, "yyyy-MM")

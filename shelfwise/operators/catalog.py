@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
-from shelfwise.functions.sqltext import half_up
 
 
 def active_product_share(products: DataFrame) -> DataFrame:

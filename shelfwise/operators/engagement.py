@@ -7,12 +7,10 @@ events: an automated account produces about a tenth of all events.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions import whole_number
+from shelfwise.functions import local_time, whole_number
 from shelfwise.functions.sqltext import UNIQUE_EVENTS
 from shelfwise.operators.common import (
     event_type,
@@ -80,7 +78,7 @@ FROM a LEFT JOIN products p ON a.pid = p.product_id GROUP BY 1
 
 
 def _ts(value: str) -> Column:
-    return F.lit(dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
+    return local_time(value)
 
 
 def _anchor(events: DataFrame, as_of: str | None) -> tuple[DataFrame, Column]:

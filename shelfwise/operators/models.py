@@ -7,8 +7,6 @@ cluster. Every model learns only from data before its scoring period.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -18,12 +16,23 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions import local_time
+
 from shelfwise.operators.common import event_type, live_orders, unique_events
 from shelfwise.operators.trends import order_totals
 
 
 def _ts(value: str) -> Column:
-    return F.lit(dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
+    return local_time(value)
+
+
+def _training_set(df: DataFrame) -> DataFrame:
+    """Materialise a training set once in the shared checkpoint folder.
+
+    Learners pass over their input many times; without this each pass
+    would re-run the feature aggregation from the raw tables.
+    """
+    return df.checkpoint(eager=True)
 
 
 # Purchase propensity
@@ -115,7 +124,7 @@ def purchase_propensity_model(
     known customer with an event before ``cutoff``; ``label`` is whether
     they purchased in [cutoff, horizon_end).
     """
-    train = _log_features(_labelled(events, train_cutoff, cutoff), PROPENSITY_FEATURES)
+    train = _training_set(_log_features(_labelled(events, train_cutoff, cutoff), PROPENSITY_FEATURES))
     model = _classifier(PROPENSITY_FEATURES).fit(train)
     current = _log_features(_labelled(events, cutoff, horizon_end), PROPENSITY_FEATURES)
     scores = model.transform(current).select(
@@ -190,7 +199,7 @@ def return_risk_model(
     product fields.
     """
     lines = return_risk_lines(items, orders, products, returns)
-    train = lines.filter(F.col("order_datetime") < _ts(split))
+    train = _training_set(lines.filter(F.col("order_datetime") < _ts(split)))
     later = lines.filter(F.col("order_datetime") >= _ts(split))
     pipeline = Pipeline(
         stages=[
@@ -271,6 +280,7 @@ def customer_kmeans_segments(
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed),
         ]
     )
+    logged = _training_set(logged)
     model = pipeline.fit(logged)
     centers = model.stages[-1].clusterCenters()
     spark = feats.sparkSession
@@ -354,12 +364,12 @@ def monthly_demand_forecast(
     month with data, and predicts the month after it for every store and
     product active in its last three months.
     """
-    history = monthly_demand_history(orders, items, movements)
-    last = history.select(F.max("m")).scalar()
-    features = _lagged(history)
+    history = _training_set(monthly_demand_history(orders, items, movements))
+    last = history.select(F.max("m")).first()[0]
+    features = _training_set(_lagged(history))
     actual = history.select("store_id", "product_id", "m", "units")
     train = (
-        features.filter(F.col("m") <= last)
+        features.filter(F.col("m") <= F.lit(last))
         .join(actual, ["store_id", "product_id", "m"], "left")
         .fillna(0.0, ["units"])
     )

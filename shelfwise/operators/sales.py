@@ -8,12 +8,10 @@ seller on a tenth of all lines therefore never lands in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import half_up_ratio, money
+from shelfwise.functions import half_up_ratio, local_time, money
 from shelfwise.functions.sqltext import LIVE, half_up
 from shelfwise.operators.common import live_orders
 
@@ -90,9 +88,7 @@ QUALIFY row_number() OVER (PARTITION BY category
 
 
 def _year_range(year: int):
-    start = F.lit(dt.datetime(year, 1, 1)).cast("timestamp_ntz")
-    end = F.lit(dt.datetime(year + 1, 1, 1)).cast("timestamp_ntz")
-    return start, end
+    return local_time(f"{year}-01-01"), local_time(f"{year + 1}-01-01")
 
 
 def monthly_category_units(

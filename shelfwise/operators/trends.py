@@ -6,12 +6,10 @@ join to orders carries one row per order rather than one per line.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import half_up_ratio, half_up_whole, money, month_key, month_label
+from shelfwise.functions import half_up_ratio, half_up_whole, local_time, money, month_key, month_label
 from shelfwise.functions.sqltext import LIVE, half_up, half_up_whole as sql_whole
 from shelfwise.operators.common import live_orders
 from shelfwise.operators.fulfilment import returns_by_line
@@ -27,7 +25,7 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 
 def _ts(value: str) -> F.Column:
-    return F.lit(dt.datetime.fromisoformat(value)).cast("timestamp_ntz")
+    return local_time(value)
 
 
 def monthly_growth(
@@ -57,7 +55,7 @@ def monthly_growth(
     return (
         monthly.select(
             "_month",
-            F.date_format("_month", "MMM-yyyy").alias("month"),
+            month_label("_month").alias("month"),
             F.col("units").cast("long").alias("units"),
             money("revenue").alias("revenue"),
             half_up_whole((F.col("units") - prev_units) * 100, prev_units).alias(
@@ -103,7 +101,7 @@ def monthly_aov(items: DataFrame, orders: DataFrame) -> DataFrame:
     return (
         monthly.select(
             "_month",
-            F.date_format("_month", "MMM-yyyy").alias("month"),
+            month_label("_month").alias("month"),
             half_up_ratio(F.col("_revenue"), F.col("_orders"), 2, scale=2).alias(
                 "avg_order_value"
             ),
