@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import percent_text
 from shelfwise.functions.sqltext import UNIQUE_EVENTS, half_up_whole as sql_whole
-from shelfwise.operators.common import event_type, unique_events, with_prefix_max
+from shelfwise.operators.common import event_type, join_spreading_hot_keys, unique_events, with_prefix_max
 
 FUNNEL_STAGES = ("page_view", "add_to_cart", "checkout", "purchase")
 
@@ -113,6 +113,7 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     """
     keyed = events.select(
         session_key().alias("session"),
+        "web_event_id",
         event_type().alias("_type"),
         F.col("event_datetime").alias("_ts"),
         "utm_campaign",
@@ -124,10 +125,12 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     viewed = sessions.filter(F.col("_reached").isNotNull()).select("session", "_reached")
     # later-stage events of sessions with a view, each with the session's first view time;
     # checkpointed so the stages below re-read this subset, not the clickstream
+    later = keyed.filter(F.col("_ts").isNotNull() & F.col("_type").isin(*FUNNEL_STAGES[1:])).select(
+        "session", "web_event_id", "_type", "_ts"
+    )
     tail = (
-        keyed.filter(F.col("_ts").isNotNull() & F.col("_type").isin(*FUNNEL_STAGES[1:]))
-        .select("session", "_type", "_ts")
-        .join(viewed.withColumnRenamed("_reached", "_t1"), "session")
+        join_spreading_hot_keys(later, viewed.withColumnRenamed("_reached", "_t1"), "session", "web_event_id")
+        .drop("web_event_id")
         .checkpoint(eager=True)
     )
     reached = viewed
@@ -243,7 +246,9 @@ def stitched_web_events(events: DataFrame) -> DataFrame:
     sessionless = u.filter(F.col("session_id").isNull()).select(
         "web_event_id", "session_id", "customer_id", F.col("customer_id").alias("resolved_customer_id")
     )
-    stitched = u.filter(F.col("session_id").isNotNull()).join(owners, "session_id", "left").select(
+    stitched = join_spreading_hot_keys(
+        u.filter(F.col("session_id").isNotNull()), owners, "session_id", "web_event_id", "left", keys_from=events
+    ).select(
         "web_event_id",
         "session_id",
         "customer_id",

@@ -4,8 +4,8 @@ No report here sorts a customer's orders in a per-customer window: one
 account places about 3% of all orders, and a window would put all of them
 in one task. The first order is a ``min`` aggregate (combined on every
 executor before the shuffle); the second is the ``min`` over the orders
-after it, found with a join that adaptive execution splits when one
-customer's partition is skewed.
+after it, found with a join that spreads the busiest customers over many
+tasks (``join_spreading_hot_keys``).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, half_up_whole, money, month_key, percent_text
 from shelfwise.functions.sqltext import LIVE, half_up, half_up_whole as sql_whole
-from shelfwise.operators.common import live_orders, time_order_key, with_equal_buckets
+from shelfwise.operators.common import join_spreading_hot_keys, live_orders, time_order_key, with_equal_buckets
 from shelfwise.operators.fulfilment import returns_by_line
 from shelfwise.operators.trends import order_totals
 
@@ -42,11 +42,11 @@ def repeat_purchase_cohorts(
     then order id. ``include_single=True`` also lists one-order customers.
     """
     known = orders.filter(F.col("customer_id").isNotNull()).select(
-        "customer_id", time_order_key("order_datetime", "order_id").alias("_key")
+        "customer_id", "order_id", time_order_key("order_datetime", "order_id").alias("_key")
     )
     first = known.groupBy("customer_id").agg(F.min("_key").alias("_first"))
     second = (
-        known.join(first, "customer_id")
+        join_spreading_hot_keys(known, first, "customer_id", "order_id")
         .filter(F.col("_key") > F.col("_first"))
         .groupBy("customer_id")
         .agg(F.min("_key").alias("_second"))

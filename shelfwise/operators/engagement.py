@@ -14,6 +14,7 @@ from shelfwise.functions import local_time, whole_number
 from shelfwise.functions.sqltext import UNIQUE_EVENTS
 from shelfwise.operators.common import (
     event_type,
+    join_spreading_hot_keys,
     time_order_key,
     unique_events,
     with_equal_buckets,
@@ -246,10 +247,10 @@ def events_to_first_purchase(events: DataFrame) -> DataFrame:
         .agg(F.min(time_order_key("event_datetime", "web_event_id")).alias("_first"))
     )
     known = unique_events(known.select("web_event_id", "customer_id", "event_datetime")).select(
-        "customer_id", time_order_key("event_datetime", "web_event_id").alias("_key")
+        "customer_id", "web_event_id", time_order_key("event_datetime", "web_event_id").alias("_key")
     )
     return (
-        known.join(first, "customer_id")
+        join_spreading_hot_keys(known, first, "customer_id", "web_event_id", keys_from=events)
         .groupBy("customer_id")
         .agg((F.count_if(F.col("_key") < F.col("_first")) + 1).alias("events_to_purchase"))
     )

@@ -9,6 +9,7 @@ the same result.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,10 @@ from shelfwise.session import output_dir
 from shelfwise.sources import TABLE_NAMES, load_tables
 
 
+# tables whose marking shuffles: event de-duplication, the returns-to-lines anti-join
+SHUFFLED_MARKING = ("web_events", "order_returns")
+
+
 def normalise(name: str, df: DataFrame) -> DataFrame:
     """Coded text trimmed and lower-cased; ``active`` as a boolean true only for the text 'true'."""
     if name == "shop_orders":
@@ -68,14 +73,21 @@ def ingest_retail_tables(
         if name == "web_events":
             table = unique_events(table)
         marked = quarantine_reason(name, table, raw)
+        if name in SHUFFLED_MARKING:
+            # both outputs come from the same marked rows: keep them for the second
+            # write rather than repeating the shuffle that marked them
+            marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
         clean_path = f"{root}/clean/{name}"
         quarantine_path = f"{root}/quarantine/{name}"
-        marked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-            clean_path
-        )
-        marked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
+        try:
+            marked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
+                clean_path
+            )
+            marked.filter(F.col("_reason").isNotNull()).withColumnRenamed(
+                "_reason", "reason"
+            ).write.mode("overwrite").parquet(quarantine_path)
+        finally:
+            marked.unpersist()
         read = raw[name].select(F.count(F.lit(1))).scalar()
         written = spark.read.parquet(clean_path).select(F.count(F.lit(1))).scalar()
         quarantined = spark.read.parquet(quarantine_path).select(F.count(F.lit(1))).scalar()
