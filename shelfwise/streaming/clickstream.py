@@ -175,6 +175,12 @@ def read_campaign_funnel(spark: SparkSession, table_path: str) -> DataFrame:
 
 # Hourly counts
 
+
+def hour_start(ts: str) -> F.Column:
+    """The hour a zone-less timestamp falls in, built field by field so no time zone applies."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
 HOURLY_SCHEMA = "hour_start timestamp_ntz, event_type string, events bigint, sessions bigint"
 
 
@@ -204,7 +210,7 @@ def streaming_hourly_event_counts(
     ).select(
         "web_event_id",
         "session_id",
-        F.date_trunc("hour", "event_datetime").cast("timestamp_ntz").alias("hour_start"),
+        hour_start("event_datetime").alias("hour_start"),
         event_type().alias("event_type"),
     )
     events = timed.dropDuplicates(["web_event_id"]).select(
