@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("location", help="folder holding <table>.parquet for each table")
-    run.add_argument("--out", help="write the result here")
+    run.add_argument("--out", help="write the result to this new folder (it must not exist)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="start a local session, e.g. local[8]")
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set(OUTPUT_CONF, args.artefacts)
     result = registry[args.job](spark, args.location)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", True)
         writer.format(args.format).save(args.out)

@@ -3,8 +3,10 @@
 Each table is read with its declared schema, coded text is normalised,
 repeated clickstream deliveries are dropped, unusable rows are set aside
 in a quarantine table with a reason, and the clean tables are written.
-Every write replaces the previous run, so rerunning after a stop gives
-the same result.
+Each run writes new run folders (``<output>/clean/<table>/run=<id>`` and
+``<output>/quarantine/<table>/run=<id>``, one id per run); readers take the
+newest (``sources.runs.latest_run``), so a rerun after a stop replaces the
+result without deleting anything.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions import code
 from shelfwise.operators.common import unique_events
 from shelfwise.session import output_dir
+from shelfwise.sources.runs import new_run_id, run_folder
 from shelfwise.sources import TABLE_NAMES, load_tables
 
 
@@ -60,12 +63,14 @@ def ingest_retail_tables(
 ) -> DataFrame:
     """Write clean and quarantined tables under ``output`` and return row counts per table.
 
-    Layout: ``<output>/clean/<table>`` and ``<output>/quarantine/<table>``
-    (Parquet; quarantined rows keep their columns plus ``reason``). A
+    Layout: ``<output>/clean/<table>/run=<id>`` and
+    ``<output>/quarantine/<table>/run=<id>`` (Parquet; quarantined rows keep
+    their columns plus ``reason``). A
     repeated clickstream delivery is counted only as a repeat, never as
     quarantined.
     """
     root = output or f"{output_dir(spark)}/ingest"
+    run_id = new_run_id()
     raw = load_tables(spark, location)
     counts = []
     for name in TABLE_NAMES:
@@ -77,15 +82,15 @@ def ingest_retail_tables(
             # both outputs come from the same marked rows: keep them for the second
             # write rather than repeating the shuffle that marked them
             marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        clean_path = f"{root}/clean/{name}"
-        quarantine_path = f"{root}/quarantine/{name}"
+        clean_path = run_folder(f"{root}/clean/{name}", run_id)
+        quarantine_path = run_folder(f"{root}/quarantine/{name}", run_id)
         try:
-            marked.filter(F.col("_reason").isNull()).drop("_reason").write.mode("overwrite").parquet(
-                clean_path
-            )
+            marked.filter(F.col("_reason").isNull()).drop("_reason").write.mode(
+                "errorifexists"
+            ).parquet(clean_path)
             marked.filter(F.col("_reason").isNotNull()).withColumnRenamed(
                 "_reason", "reason"
-            ).write.mode("overwrite").parquet(quarantine_path)
+            ).write.mode("errorifexists").parquet(quarantine_path)
         finally:
             marked.unpersist()
         read = raw[name].select(F.count(F.lit(1))).scalar()

@@ -1,4 +1,7 @@
-"""Runnable model jobs: train, save the fitted pipeline, write and return the scores."""
+"""Runnable model jobs: train, save the fitted pipeline, write and return the scores.
+
+Each run saves ``<output>/model/run=<id>`` and ``<output>/scores/run=<id>``.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import models
 from shelfwise.session import output_dir
 from shelfwise.sources import read_table
+from shelfwise.sources.runs import new_run_id, run_folder
 
 
 def _save(spark: SparkSession, model, result: DataFrame, root: str) -> DataFrame:
-    model.write().overwrite().save(f"{root}/model")
-    result.write.mode("overwrite").parquet(f"{root}/scores")
-    return spark.read.parquet(f"{root}/scores")
+    """Save the fitted pipeline and the scores in a new run folder; return the scores."""
+    run_id = new_run_id()
+    model.write().save(run_folder(f"{root}/model", run_id))
+    scores = run_folder(f"{root}/scores", run_id)
+    result.write.mode("errorifexists").parquet(scores)
+    return spark.read.parquet(scores)
 
 
 def _root(spark: SparkSession, output: str | None, name: str) -> str:

@@ -5,7 +5,8 @@ what it needs with declared schemas, and returns the report as a lazy
 DataFrame. Jobs whose output is a published artefact also write it: CSV
 reports (with a header row, in report order) and named views. Written
 reports go to ``output`` when given, else under the session's output
-folder (see ``shelfwise.session.output_dir``).
+folder (see ``shelfwise.session.output_dir``), each run in a new run
+folder (see ``shelfwise.sources.runs``).
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from shelfwise.operators import (
 )
 from shelfwise.session import output_dir
 from shelfwise.sources import publish_view, read_table, write_report
+from shelfwise.sources.runs import run_folder
 
 
 def _read(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -320,9 +322,9 @@ def daily_event_counts(spark: SparkSession, location: str) -> DataFrame:
 def stitched_web_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Events with a resolved customer, also written as a Parquet table."""
     (events,) = _read(spark, location, "web_events")
-    path = _target(spark, output, "stitched_web_events")
-    clickstream.stitched_web_events(events).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(_target(spark, output, "stitched_web_events"))
+    clickstream.stitched_web_events(events).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def late_arrival_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -346,9 +348,9 @@ def cart_adds_by_brand(spark: SparkSession, location: str) -> DataFrame:
 def customer_activity_features(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The customer feature table, also written as Parquet."""
     customers, events = _read(spark, location, "customers", "web_events")
-    path = _target(spark, output, "customer_activity_features")
-    engagement.customer_activity_features(customers, events).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = run_folder(_target(spark, output, "customer_activity_features"))
+    engagement.customer_activity_features(customers, events).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def customer_activity_features_as_written(spark: SparkSession, location: str) -> DataFrame:

@@ -8,8 +8,8 @@ arrive before their order wait in the table until it comes.
 
 Each merge writes a complete new snapshot under ``batch=<id>`` from the
 latest snapshot before it. Rerunning a batch after a stop rebuilds the
-same snapshot from the same predecessor and overwrites it, so repeats
-change nothing. Snapshots are plain Parquet; a table format with MERGE
+same snapshot from the same predecessor as another attempt of that batch
+(nothing is deleted), so repeats change nothing. Snapshots are plain Parquet; a table format with MERGE
 would rewrite only the files a batch touches.
 """
 
@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
+from shelfwise.sources.runs import latest_snapshot, read_snapshots, snapshot_folder
+
+BATCH = "batch"
 
 STATE_SCHEMA = (
     "order_id bigint, _has_order boolean, customer_id bigint, store_id bigint, "
@@ -86,15 +89,6 @@ def merge_order_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _snapshots(spark: SparkSession, table_path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(STATE_SCHEMA + ", batch bigint").parquet(table_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
 def apply_order_batch(
     spark: SparkSession,
     table_path: str,
@@ -104,26 +98,23 @@ def apply_order_batch(
 ) -> None:
     """Merge one batch into the table as snapshot ``batch_id`` (ids must increase from run to run)."""
     delta = order_batch_state(orders, shipments)
-    snaps = _snapshots(spark, table_path)
+    snaps = read_snapshots(spark, table_path, STATE_SCHEMA, BATCH)
     if snaps is not None:
-        earlier = snaps.filter(F.col("batch") < batch_id)
-        latest = earlier.select(F.max("batch")).scalar()
-        previous = earlier.filter(F.col("batch") == latest).drop("batch")
-        delta = previous.unionByName(delta)
-    merge_order_state(delta).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+        delta = latest_snapshot(snaps, BATCH, below=batch_id).unionByName(delta)
+    merged = merge_order_state(delta)
+    merged.write.mode("errorifexists").parquet(snapshot_folder(table_path, BATCH, batch_id))
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: one row per known order from the latest snapshot."""
-    snaps = _snapshots(spark, table_path)
+    snaps = read_snapshots(spark, table_path, STATE_SCHEMA, BATCH)
     if snaps is None:
         return spark.createDataFrame(
             [],
             "order_id bigint, customer_id bigint, store_id bigint, order_datetime timestamp_ntz, "
             "status string, shipments bigint, last_delivered_at timestamp_ntz",
         )
-    latest = snaps.select(F.max("batch")).scalar()
-    current = snaps.filter(F.col("batch") == latest)
+    current = latest_snapshot(snaps, BATCH)
     return current.filter("_has_order").select(
         "order_id",
         "customer_id",

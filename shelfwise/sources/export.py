@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from shelfwise.sources.runs import run_folder
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Register ``df`` as a temporary view so SQL users and later reports can read it."""
@@ -17,8 +19,11 @@ def write_report(
     order_by: list[str | Column] | None = None,
     fmt: str = "csv",
     null_text: str = "",
-) -> None:
-    """Write a report, replacing any earlier run at ``path``.
+) -> str:
+    """Write a report as a new run under ``path`` and return the run's folder.
+
+    Earlier runs are left in place; ``sources.runs.latest_run`` reads the
+    newest (see ``shelfwise.sources.runs``).
 
     CSV reports carry a header row; text is written exactly (no trimming)
     and NULL as ``null_text`` (empty by default; pass a marker such as
@@ -27,11 +32,13 @@ def write_report(
     in order; no single task has to hold the whole report.
     """
     out = df.orderBy(*order_by) if order_by else df
-    writer = out.write.mode("overwrite")
+    folder = run_folder(path)
+    writer = out.write.mode("errorifexists")
     if fmt == "csv":
         # keep text exactly as computed: Spark trims CSV fields on write by default
         writer.option("header", True).option("nullValue", null_text).option(
             "ignoreLeadingWhiteSpace", False
-        ).option("ignoreTrailingWhiteSpace", False).csv(path)
+        ).option("ignoreTrailingWhiteSpace", False).csv(folder)
     else:
-        writer.format(fmt).save(path)
+        writer.format(fmt).save(folder)
+    return folder

@@ -3,9 +3,9 @@
 A keyed table is a series of Parquet snapshots, ``<path>/epoch=<n>``. A
 micro-batch merges its deltas into the latest snapshot before its epoch
 and writes snapshot ``n``. When Spark replays a micro-batch after a stop,
-the same snapshot is rebuilt from the same predecessor and overwritten,
-so the table never counts a batch twice. Readers take the latest
-snapshot.
+the same snapshot is rebuilt from the same predecessor and written as
+another attempt of epoch ``n`` (nothing is deleted), so the table never
+counts a batch twice. Readers take the latest snapshot.
 """
 
 from __future__ import annotations
@@ -13,16 +13,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfwise.sources.runs import latest_snapshot, read_snapshots, snapshot_folder
 
-def _snapshots(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema + ", epoch bigint").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
+EPOCH = "epoch"
 
 
 def merge_into_snapshot(
@@ -35,18 +29,15 @@ def merge_into_snapshot(
     """Write snapshot ``epoch`` = ``merge(latest earlier snapshot + delta)``."""
     spark = delta.sparkSession
     combined = delta
-    snaps = _snapshots(spark, path, schema)
+    snaps = read_snapshots(spark, path, schema, EPOCH)
     if snaps is not None:
-        earlier = snaps.filter(F.col("epoch") < epoch)
-        latest = earlier.select(F.max("epoch")).scalar()
-        combined = earlier.filter(F.col("epoch") == latest).drop("epoch").unionByName(delta)
-    merge(combined).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        combined = latest_snapshot(snaps, EPOCH, below=epoch).unionByName(delta)
+    merge(combined).write.mode("errorifexists").parquet(snapshot_folder(path, EPOCH, epoch))
 
 
 def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The latest snapshot of a keyed table (empty when nothing was written yet)."""
-    snaps = _snapshots(spark, path, schema)
+    snaps = read_snapshots(spark, path, schema, EPOCH)
     if snaps is None:
         return spark.createDataFrame([], schema)
-    latest = snaps.select(F.max("epoch")).scalar()
-    return snaps.filter(F.col("epoch") == latest).drop("epoch")
+    return latest_snapshot(snaps, EPOCH)

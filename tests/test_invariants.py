@@ -8,6 +8,7 @@ from shelfwise.__main__ import main
 from shelfwise.operators import baskets, cohorts, engagement, inventory
 from shelfwise.plans import jobs
 from shelfwise.sources import load_tables, publish_view, read_table, write_report
+from shelfwise.sources.runs import latest_run
 from shelfwise.sources.schema import RETAIL_SCHEMAS
 from tests.conftest import assert_same_rows, rows_of_spark
 
@@ -56,9 +57,15 @@ def test_results_do_not_depend_on_input_partitioning(spark, location):
 def test_tables_round_trip_through_csv(spark, small_location, tmp_path):
     for name in ("shop_orders", "order_items", "web_events"):
         df = read_table(spark, small_location, name)
-        write_report(df, str(tmp_path / f"{name}.csv"), null_text="\\N")
-    back = load_tables(spark, str(tmp_path), ["shop_orders", "order_items", "web_events"], fmt="csv", null_text="\\N")
-    for name, df in back.items():
+        folder = write_report(df, str(tmp_path / "reports" / name), null_text="\\N")
+        back = spark.read.schema(RETAIL_SCHEMAS[name]).option("header", True).option("nullValue", "\\N").csv(folder)
+        assert_same_rows(rows_of_spark(back), rows_of_spark(df))
+        # a table location holding <name>.csv reads back with the declared schema
+        df.write.option("header", True).option("nullValue", "\\N").option("ignoreLeadingWhiteSpace", False).option(
+            "ignoreTrailingWhiteSpace", False
+        ).csv(str(tmp_path / "tables" / f"{name}.csv"))
+    tables = load_tables(spark, str(tmp_path / "tables"), ["shop_orders", "order_items", "web_events"], fmt="csv", null_text="\\N")
+    for name, df in tables.items():
         assert df.schema == RETAIL_SCHEMAS[name]
         assert_same_rows(rows_of_spark(df), rows_of_spark(read_table(spark, small_location, name)))
 
@@ -68,9 +75,9 @@ def test_views_and_reports_round_trip(spark, small_location, tmp_path):
     c = publish_view(cohorts.repeat_purchase_cohorts(orders), "cohorts_under_test")
     assert_same_rows(rows_of_spark(spark.sql("SELECT * FROM cohorts_under_test")), rows_of_spark(c))
     report = cohorts.cohort_distribution(c)
-    path = str(tmp_path / "dist")
-    write_report(report, path, ["cohort"])
-    back = spark.read.option("header", True).csv(path)
+    folder = write_report(report, str(tmp_path / "dist"), ["cohort"])
+    back = spark.read.option("header", True).csv(folder)
+    assert_same_rows(rows_of_spark(latest_run(spark, str(tmp_path / "dist"), "csv", header="true")), rows_of_spark(back))
     assert back.columns == report.columns
     assert [tuple(r) for r in back.collect()] == [tuple(str(v) for v in r) for r in report.collect()]
 

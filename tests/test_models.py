@@ -25,7 +25,8 @@ def test_purchase_propensity_auc(spark, location, out):
     assert scores.filter((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert scores.count() == scores.select("customer_id").distinct().count()
     assert _auc(scores) >= 0.65
-    PipelineModel.load(str(out / "p" / "model"))
+    (folder,) = (out / "p" / "model").glob("run=*")
+    PipelineModel.load(str(folder))
 
 
 def test_return_risk_auc(spark, location, out):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans import ingest
 from shelfwise.plans.upsert import apply_order_batch, read_order_table
 from shelfwise.sources import read_table
+from shelfwise.sources.runs import latest_run
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 ORDER_TABLE_SQL = """
@@ -27,13 +28,15 @@ def test_ingest_rerun_replaces_and_normalises(spark, small_location, tmp_path):
     first = sorted(rows_of_spark(ingest.ingest_retail_tables(spark, small_location, out)))
     second = sorted(rows_of_spark(ingest.ingest_retail_tables(spark, small_location, out)))
     assert first == second
-    products = spark.read.parquet(out + "/clean/products")
+    products = latest_run(spark, out + "/clean/products")
     assert dict(products.dtypes)["active"] == "boolean"
-    orders = spark.read.parquet(out + "/clean/shop_orders")
+    orders = latest_run(spark, out + "/clean/shop_orders")
     assert orders.filter(F.col("status") != F.lower(F.trim("status"))).count() == 0
-    q = spark.read.parquet(out + "/quarantine/shop_orders")
+    q = latest_run(spark, out + "/quarantine/shop_orders")
     assert q.filter(F.col("reason").isNull()).count() == 0
-    events = spark.read.parquet(out + "/clean/web_events")
+    runs = spark.read.parquet(out + "/clean/stores").select("run").distinct().count()
+    assert runs == 2 and "run" not in orders.columns
+    events = latest_run(spark, out + "/clean/web_events")
     assert events.count() == events.select("web_event_id").distinct().count()
 
 
