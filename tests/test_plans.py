@@ -41,10 +41,24 @@ def test_clickstream_scan_reads_only_needed_columns(spark, location):
     assert scan and all("event_json" not in line for line in scan)
 
 
-def test_fact_windows_are_partitioned(spark, location):
-    """Windows over customers, sessions or events always have a partition key."""
-    for job in (reports.inactivity_sessions, reports.stock_on_hand, reports.store_demand_share):
-        plan = _plan(job(spark, location))
-        for line in plan.splitlines():
-            if "Window [" in line:
-                assert "[]" not in line.split("Window")[1].split("]", 2)[1] or "SinglePartition" not in plan
+GRAIN_JOBS = [
+    reports.inactivity_sessions, reports.stock_on_hand, reports.store_demand_share,
+    reports.events_to_first_purchase, reports.repeat_purchase_cohorts, reports.session_summary,
+    reports.ordered_session_funnel, reports.customer_order_summary, reports.cohort_retention_matrix,
+    reports.rolling_7day_revenue, reports.category_product_revenue_ranks,
+    reports.top_products_per_category, reports.high_demand_high_return, reports.store_monthly_revenue,
+    reports.hero_bundle_scores,
+]
+
+
+@pytest.mark.parametrize("job", GRAIN_JOBS, ids=[j.__name__ for j in GRAIN_JOBS])
+def test_no_unpartitioned_window_over_rows(spark, location, job):
+    """Every window over customers, sessions, events, orders or products has a partition key.
+
+    An unpartitioned window prints an empty partition list, ``], [], [``.
+    The only unpartitioned windows allowed run over a top-n list.
+    """
+    plan = _plan(job(spark, location))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    unpartitioned = [w for w in windows if "], [], [" in w and "row_number()" not in w]
+    assert not unpartitioned, unpartitioned
