@@ -147,7 +147,8 @@ def hero_bundle_scores(items: DataFrame, products: DataFrame, n: int = 20) -> Da
     then orders.
     """
     heroes = hero_products(items, products, n)
-    stats = _combo_stats(_hero_orders(items, heroes))
+    # read twice below (per-hero totals and the scored rows): materialised once
+    stats = _combo_stats(_hero_orders(items, heroes)).checkpoint(eager=True)
     solo = F.col("combo").isNull()
     # one row per hero (at most n): totals come from an aggregate, not a window,
     # so a hero with very many distinct combos is never gathered into one task
