@@ -5,6 +5,8 @@ An order's item set is the distinct products on its lines, any status.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -179,6 +181,8 @@ def association_rules(
         F.col("items")[0].alias("consequent"), F.col("orders").alias("_ny")
     )
     conf = F.col("orders").cast("double") / F.col("_nx")
+    # the threshold is compared exactly, as whole numbers: 0.1 as a double is above 1/10
+    need = Fraction(str(min_confidence))
     return (
         rules.join(x, "antecedent")
         .join(y, "consequent")
@@ -190,7 +194,7 @@ def association_rules(
             conf.alias("confidence"),
             (conf * n_orders / F.col("_ny")).alias("lift"),
         )
-        .filter(F.col("orders") >= F.col("_nx") * F.lit(min_confidence))
+        .filter(F.col("orders") * F.lit(need.denominator) >= F.col("_nx") * F.lit(need.numerator))
     )
 
 

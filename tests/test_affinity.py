@@ -140,3 +140,12 @@ def test_pair_counts_exact_with_large_baskets(spark):
             want[(a, b)] += 1
     got = {(r.product_a, r.product_b): r.together for r in affinity.co_purchase_counts(items, 3, 4).collect()}
     assert got == {k: v for k, v in want.items() if v >= 3}
+
+
+def test_rule_confidence_threshold_is_exact(spark):
+    # made-up baskets: product 1 in 30 orders, products 1 and 2 together in exactly 3 of them
+    baskets = [(o, [1, 2] if o <= 3 else [1]) for o in range(1, 31)] + [(o, [2]) for o in range(31, 34)]
+    items = _items(spark, baskets)
+    sets = affinity.frequent_itemsets(items, 50)
+    rules = {(tuple(r.antecedent), r.consequent): r.confidence for r in affinity.association_rules(sets, 33, 0.1).collect()}
+    assert rules[((1,), 2)] == 3 / 30
