@@ -11,6 +11,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import cut_lineage
+
 
 def order_products(items: DataFrame) -> DataFrame:
     """Distinct (order, product) pairs."""
@@ -207,26 +209,28 @@ def product_copurchase_components(items: DataFrame, min_orders: int = 3) -> Data
     until no label changes (the graph's diameter bounds their number).
     """
     links = co_purchase_counts(items, min_orders).select("product_a", "product_b")
-    edges = links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")).unionByName(
-        links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))
-    ).checkpoint(eager=True)
-    labels = edges.groupBy(F.col("src").alias("product_id")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component_id")
-    ).checkpoint(eager=True)
+    edges = cut_lineage(
+        links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")).unionByName(
+            links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))
+        )
+    )
+    labels = cut_lineage(
+        edges.groupBy(F.col("src").alias("product_id")).agg(
+            F.least(F.col("src"), F.min("dst")).alias("component_id")
+        )
+    )
     while True:
         spread = (
             edges.join(labels.withColumnRenamed("product_id", "dst"), "dst")
             .groupBy(F.col("src").alias("product_id"))
             .agg(F.min("component_id").alias("_seen"))
         )
-        updated = (
-            labels.join(spread, "product_id", "left")
-            .select(
+        updated = cut_lineage(
+            labels.join(spread, "product_id", "left").select(
                 "product_id",
                 F.least("component_id", F.coalesce("_seen", "component_id")).alias("component_id"),
                 (F.coalesce(F.col("_seen") < F.col("component_id"), F.lit(False))).alias("_changed"),
             )
-            .checkpoint(eager=True)
         )
         changed = updated.filter("_changed").limit(1).count()
         labels = updated.drop("_changed")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, money
 from shelfwise.functions.sqltext import half_up
+from shelfwise.session import cut_lineage
 
 
 def hero_products(items: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
@@ -148,7 +149,7 @@ def hero_bundle_scores(items: DataFrame, products: DataFrame, n: int = 20) -> Da
     """
     heroes = hero_products(items, products, n)
     # read twice below (per-hero totals and the scored rows): materialised once
-    stats = _combo_stats(_hero_orders(items, heroes)).checkpoint(eager=True)
+    stats = cut_lineage(_combo_stats(_hero_orders(items, heroes)))
     solo = F.col("combo").isNull()
     # one row per hero (at most n): totals come from an aggregate, not a window,
     # so a hero with very many distinct combos is never gathered into one task

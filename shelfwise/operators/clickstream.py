@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import percent_text
+from shelfwise.session import cut_lineage
 from shelfwise.functions.sqltext import UNIQUE_EVENTS, half_up_whole as sql_whole
 from shelfwise.operators.common import event_type, join_spreading_hot_keys, unique_events, with_prefix_max
 
@@ -128,10 +129,9 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     later = keyed.filter(F.col("_ts").isNotNull() & F.col("_type").isin(*FUNNEL_STAGES[1:])).select(
         "session", "web_event_id", "_type", "_ts"
     )
-    tail = (
+    tail = cut_lineage(
         join_spreading_hot_keys(later, viewed.withColumnRenamed("_reached", "_t1"), "session", "web_event_id")
         .drop("web_event_id")
-        .checkpoint(eager=True)
     )
     reached = viewed
     stages = [viewed.select("session", F.lit(1).alias("stage"))]

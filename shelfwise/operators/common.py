@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
+from shelfwise.session import cut_lineage
 
 LIVE_EXCLUDED = ("cancelled",)
 FULFILLED_EXCLUDED = ("cancelled", "created")
@@ -142,11 +143,10 @@ def range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     ``_part`` numbers the partitions in sort order; ``_pos`` grows along
     each partition.
     """
-    return (
+    return cut_lineage(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
 
 

@@ -20,6 +20,7 @@ from shelfwise.functions import local_time
 
 from shelfwise.operators.common import event_type, live_orders, unique_events
 from shelfwise.operators.trends import order_totals
+from shelfwise.session import cut_lineage
 
 
 def _ts(value: str) -> Column:
@@ -32,7 +33,7 @@ def _training_set(df: DataFrame) -> DataFrame:
     Learners pass over their input many times; without this each pass
     would re-run the feature aggregation from the raw tables.
     """
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 # Purchase propensity

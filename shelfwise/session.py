@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.shelfwise.output.dir"
 
@@ -29,6 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return it with a short lineage.
+
+    A reliable checkpoint, unlike a local one, survives the loss of the
+    executor that computed it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Where jobs write tables and reports when no path is passed.
 
