@@ -63,21 +63,29 @@ def time_order_key(ts: str, tiebreak: str) -> Column:
     )
 
 
-HOT_SHARE = 0.001
-SALTS = 64
+def _shuffle_width(spark) -> int:
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of the rows of ``df``.
+def hot_keys(df: DataFrame, key: str, pieces: int | None = None) -> DataFrame:
+    """Keys holding more rows than an even share of ``pieces`` tasks, with the pieces each needs.
 
-    There can be at most ``1 / share`` of them, so the result is safe to
-    broadcast whatever the size of ``df``. Only the key column is read and
-    counted, with a partial aggregate; the total is the sum of those counts.
-    Which keys count as hot only decides how work is spread, never a result.
+    ``pieces`` defaults to the session's shuffle width. A key is hot when it
+    has more rows than ``total / pieces``; there can be at most ``pieces``
+    such keys, so the result is safe to broadcast whatever the size of
+    ``df``. ``_salts`` is the number of pieces of about that share the key
+    is cut into. Only the key column is read and counted, with a partial
+    aggregate. Which keys count as hot only decides how work is spread,
+    never a result.
     """
+    width = pieces or _shuffle_width(df.sparkSession)
     counts = df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.select(F.sum("_rows")).scalar()
-    return counts.filter(F.col("_rows") > total * F.lit(share)).select(key, F.lit(True).alias("_hot"))
+    share = F.greatest(F.ceil(total / F.lit(width)), F.lit(1))
+    return counts.filter(F.col("_rows") > share).select(
+        key, F.ceil(F.col("_rows") / share).cast("int").alias("_salts")
+    )
 
 
 def join_spreading_hot_keys(
@@ -86,34 +94,32 @@ def join_spreading_hot_keys(
     key: str,
     row_id: str,
     how: str = "inner",
-    share: float = HOT_SHARE,
-    salts: int = SALTS,
+    pieces: int | None = None,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, skewed table to one holding few rows per ``key``, splitting hot keys.
 
     Rows of a hot key (see ``hot_keys``) on the large side get a salt from
-    the hash of ``row_id``, and the small side's rows of that key are
-    repeated once per salt, so the hot key is joined in ``salts`` tasks
-    instead of one. Other keys keep salt 0 and are not repeated. Adaptive
-    execution cannot split these joins itself when an aggregate on the same
-    key follows them. ``keys_from`` is a cheaper table with the same key
-    distribution (for example the raw table ``big`` was de-duplicated from)
-    to find the hot keys in.
+    the hash of ``row_id`` among that key's ``_salts`` pieces, and the small
+    side's rows of that key are repeated once per piece, so no joined piece
+    is much larger than an even share of the shuffle. Other keys keep salt
+    0 and are not repeated. Adaptive execution cannot split these joins
+    itself when an aggregate on the same key follows them. ``keys_from`` is
+    a cheaper table with the same key distribution (for example the raw
+    table ``big`` was de-duplicated from) to find the hot keys in.
     """
-    # at most 1 / share rows: a proven bound for the broadcast
-    hot = F.broadcast(hot_keys(big if keys_from is None else keys_from, key, share))
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    salted_big = big.join(hot, key, "left").withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts))).otherwise(F.lit(0))
-    ).drop("_hot")
+    # at most `pieces` rows: a proven bound for the broadcast
+    hot = F.broadcast(hot_keys(big if keys_from is None else keys_from, key, pieces))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    salted_big = (
+        big.join(hot, key, "left")
+        .withColumn("_salt", F.pmod(F.xxhash64(F.col(row_id)), salts).cast("int"))
+        .drop("_salts")
+    )
     salted_small = (
         small.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        .drop("_salts")
     )
     return salted_big.join(salted_small, [key, "_salt"], how).drop("_salt")
 

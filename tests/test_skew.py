@@ -82,7 +82,9 @@ def test_skew_split_keeps_results_exact(spark, skewed_events, skewed_orders, bui
 def test_hot_keys_finds_the_heavy_account(spark, skewed_events):
     from shelfwise.operators.common import hot_keys
 
-    assert [r.customer_id for r in hot_keys(skewed_events, "customer_id", 0.05).collect()] == [1]
+    hot = hot_keys(skewed_events, "customer_id", pieces=20).collect()
+    # a third of 6,000 rows against an even share of 300 rows: cut into 7 pieces
+    assert [(r.customer_id, r._salts) for r in hot] == [(1, 7)]
 
 
 def test_salted_join_equals_plain_join(spark, skewed_events):
@@ -92,6 +94,6 @@ def test_salted_join_equals_plain_join(spark, skewed_events):
 
     small = skewed_events.groupBy("customer_id").agg(F.max("event_datetime").alias("last"))
     for how in ("inner", "left"):
-        got = join_spreading_hot_keys(skewed_events, small.filter(F.col("customer_id") < 300), "customer_id", "web_event_id", how, share=0.01, salts=8)
+        got = join_spreading_hot_keys(skewed_events, small.filter(F.col("customer_id") < 300), "customer_id", "web_event_id", how, pieces=50)
         want = skewed_events.join(small.filter(F.col("customer_id") < 300), "customer_id", how)
         assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
