@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from shelfwise.functions import percent_text
 from shelfwise.session import cut_lineage
 from shelfwise.functions.sqltext import UNIQUE_EVENTS, half_up_whole as sql_whole
-from shelfwise.operators.common import event_type, join_spreading_hot_keys, unique_events, with_prefix_max
+from shelfwise.operators.common import (
+    event_type,
+    join_spreading_hot_keys,
+    range_sorted,
+    unique_events,
+    with_prefix_max,
+)
 
 FUNNEL_STAGES = ("page_view", "add_to_cart", "checkout", "purchase")
 
@@ -318,11 +324,14 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Re-split each known customer's events into sessions broken by more than ``gap_minutes`` of quiet.
 
     A sequential scan per customer would put the busiest account in one
-    task. Instead the timeline is cut into (customer, day) pieces: within a
-    piece a window finds the previous event; the first event of a piece
-    compares with the last event of the customer's previous active day,
-    taken from a small per-day table; session numbers are running counts of
-    session starts, offset by the starts on earlier days.
+    task. Instead the events are range-partitioned and sorted by
+    (customer, time, id), so each task holds a bounded, contiguous slice
+    and a customer may run across several slices. Within a slice a window
+    finds each event's predecessor; the first event of a slice takes as
+    predecessor the last event of the nearest non-empty earlier slice when
+    it belongs to the same customer. Session numbers are running counts of
+    session starts, offset by the starts the same customer made in earlier
+    slices. Both carried values come from tables with one row per slice.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     u = unique_events(
@@ -333,34 +342,64 @@ def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "customer_id",
         "web_event_id",
         F.col("event_datetime").alias("_ts"),
-        F.to_date("event_datetime").alias("_day"),
         F.coalesce(event_type() == "purchase", F.lit(False)).cast("int").alias("_purchase"),
     )
-    piece = Window.partitionBy("customer_id", "_day").orderBy("_ts", "web_event_id")
-    with_prev = u.withColumn("_prev", F.lag("_ts").over(piece))
-    inner_start = F.col("_prev").isNotNull() & (F.col("_ts") > F.col("_prev") + gap)
-    flagged = with_prev.withColumn("_inner_start", inner_start.cast("int"))
-    days = flagged.groupBy("customer_id", "_day").agg(
-        F.min("_ts").alias("_first"),
-        F.max("_ts").alias("_last"),
-        F.sum("_inner_start").alias("_inner_starts"),
+    tagged = range_sorted(u, [F.asc("customer_id"), F.asc("_ts"), F.asc("web_event_id")])
+    slice_order = Window.partitionBy("_part").orderBy("_pos")
+    same_customer = F.lag("customer_id").over(slice_order) == F.col("customer_id")
+    local = tagged.withColumn("_prev", F.when(same_customer, F.lag("_ts").over(slice_order)))
+
+    # one row per slice: its last event, and the last event of the slices before it
+    ends = tagged.groupBy("_part").agg(F.max_by(F.struct("customer_id", "_ts"), "_pos").alias("_end"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(
+        "_part", F.last("_end", ignorenulls=True).over(before).alias("_before")
+    )
+    # one row per slice: bounded by the shuffle width
+    with_prev = local.join(F.broadcast(carried), "_part").withColumn(
+        "_prev",
+        F.when(F.col("_prev").isNotNull(), F.col("_prev")).when(
+            F.col("_before.customer_id") == F.col("customer_id"), F.col("_before._ts")
+        ),
+    )
+    starts = with_prev.withColumn(
+        "_start", (F.col("_prev").isNull() | (F.col("_ts") > F.col("_prev") + gap)).cast("int")
+    )
+
+    # starts made by each slice's last customer in that slice, carried to later slices
+    last_starts = starts.join(
+        # one row per slice
+        F.broadcast(ends.select("_part", F.col("_end.customer_id").alias("customer_id"))),
+        ["_part", "customer_id"],
+    ).groupBy("_part", "customer_id").agg(F.sum("_start").alias("_n"))
+    offsets = (
+        last_starts.withColumn(
+            "_offset",
+            F.coalesce(
+                F.sum("_n").over(Window.partitionBy("customer_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                F.lit(0),
+            ),
+        )
+        .select("customer_id", F.col("_part").alias("_from"), F.col("_offset"), F.col("_n"))
+    )
+    # a customer that begins a slice continues the count of its earlier slices
+    continued = offsets.withColumn("_total", F.col("_offset") + F.col("_n")).select(
+        "customer_id", "_from", "_total"
     )
-    by_day = Window.partitionBy("customer_id").orderBy("_day")
-    prev_last = F.lag("_last").over(by_day)
-    day_start = (prev_last.isNull() | (F.col("_first") > prev_last + gap)).cast("int")
-    days = days.withColumn("_day_start", day_start).withColumn(
-        "_starts", F.col("_day_start") + F.col("_inner_starts")
+    first_in_slice = tagged.groupBy("_part").agg(F.min_by("customer_id", "_pos").alias("customer_id"))
+    slice_offsets = (
+        first_in_slice.join(continued, "customer_id")
+        .filter(F.col("_from") < F.col("_part"))
+        .groupBy("_part", "customer_id")
+        .agg(F.max_by("_total", "_from").alias("_carry"))
     )
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_offset", F.coalesce(F.sum("_starts").over(before), F.lit(0))).select(
-        "customer_id", "_day", "_day_start", "_offset"
+    running = Window.partitionBy("_part", "customer_id").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    running = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.when(F.col("_prev").isNull(), F.col("_day_start")).otherwise(F.col("_inner_start"))
-    numbered = (
-        flagged.join(days, ["customer_id", "_day"])
-        .withColumn("_start", start)
-        .withColumn("session_number", (F.col("_offset") + F.sum("_start").over(running)).cast("int"))
+    # at most one row per slice
+    numbered = starts.join(F.broadcast(slice_offsets), ["_part", "customer_id"], "left").withColumn(
+        "session_number",
+        (F.coalesce(F.col("_carry"), F.lit(0)) + F.sum("_start").over(running)).cast("int"),
     )
     return numbered.groupBy("customer_id", "session_number").agg(
         F.min("_ts").alias("session_start"),

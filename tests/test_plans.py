@@ -56,9 +56,12 @@ def test_no_unpartitioned_window_over_rows(spark, location, job):
     """Every window over customers, sessions, events, orders or products has a partition key.
 
     An unpartitioned window prints an empty partition list, ``], [], [``.
-    The only unpartitioned windows allowed run over a top-n list.
+    The only unpartitioned windows allowed run over a top-n list or over one
+    row per slice of a range-partitioned sort (ordered by ``_part``).
     """
     plan = _plan(job(spark, location))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    unpartitioned = [w for w in windows if "], [], [" in w and "row_number()" not in w]
+    unpartitioned = [
+        w for w in windows if "], [], [" in w and "row_number()" not in w and "[_part#" not in w
+    ]
     assert not unpartitioned, unpartitioned

@@ -97,3 +97,21 @@ def test_salted_join_equals_plain_join(spark, skewed_events):
         got = join_spreading_hot_keys(skewed_events, small.filter(F.col("customer_id") < 300), "customer_id", "web_event_id", how, pieces=50)
         want = skewed_events.join(small.filter(F.col("customer_id") < 300), "customer_id", how)
         assert_same_rows(rows_of_spark(got.select(*want.columns)), rows_of_spark(want))
+
+
+@pytest.mark.parametrize("width", ["37", "200"])
+def test_sessions_cross_many_slices(spark, location, duck, width):
+    """With narrow slices most customers run across several of them; sessions must not change."""
+    from shelfwise.operators import clickstream
+    from shelfwise.sources import read_table
+    from tests.conftest import rows_of_duck
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", width)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = rows_of_spark(clickstream.inactivity_sessions(read_table(spark, location, "web_events")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert_same_rows(got, rows_of_duck(duck, clickstream.INACTIVITY_SESSIONS_SQL))
