@@ -156,25 +156,32 @@ def range_sorted(df: DataFrame, order: list[Column]) -> DataFrame:
     )
 
 
-def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
-    """Number all rows 1..N in ``order``, which must break every tie.
-
-    A plain ``row_number()`` over an unpartitioned window moves every row to
-    one task. Here each range partition is counted and a running total over
-    those counts (one row per partition) gives each partition's offset.
-    """
+def _ranked(df: DataFrame, order: list[Column], name: str) -> tuple[DataFrame, Column]:
+    """Rows numbered 1..N in ``order`` and N itself, both from one checkpointed sort."""
     tagged = range_sorted(df, order)
     per_part = tagged.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first")
     )
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    total = per_part.select(F.sum("_rows")).scalar()
     # one row per partition of the sorted data: a bound set by the shuffle width
-    return (
+    ranked = (
         tagged.join(F.broadcast(offsets.select("_part", "_offset", "_first")), "_part")
         .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
         .drop("_part", "_pos", "_offset", "_first")
     )
+    return ranked, total
+
+
+def with_global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """Number all rows 1..N in ``order``, which must break every tie.
+
+    A plain ``row_number()`` over an unpartitioned window moves every row to
+    one task. Here each range partition is counted and a running total over
+    those counts (one row per partition) gives each partition's offset.
+    """
+    return _ranked(df, order, name)[0]
 
 
 def with_prefix_max(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
@@ -200,6 +207,5 @@ def with_equal_buckets(
     df: DataFrame, order: list[Column], buckets: int, name: str = "bucket"
 ) -> DataFrame:
     """Split rows into ``buckets`` equal-sized groups by global rank, like ``ntile``."""
-    ranked = with_global_row_number(df, order, "_rank")
-    total = df.select(F.count(F.lit(1))).scalar()
+    ranked, total = _ranked(df, order, "_rank")
     return ranked.withColumn(name, bucket_of_rank(F.col("_rank"), total, buckets)).drop("_rank")
