@@ -106,7 +106,7 @@ def test_matches_sql_statement(spark, location, duck, job, sql):
     assert_same_rows(got, want, ordered=job.__name__ in ORDERED)
 
 
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith("reports")]
+ODD_CASES = CASES
 
 
 @pytest.fixture(scope="module")
