@@ -356,21 +356,31 @@ def _lagged(history: DataFrame) -> DataFrame:
 
 
 def monthly_demand_forecast(
-    orders: DataFrame, items: DataFrame, movements: DataFrame, seed: int = 7
+    orders: DataFrame,
+    items: DataFrame,
+    movements: DataFrame,
+    month: str | None = None,
+    seed: int = 7,
 ) -> tuple[PipelineModel, DataFrame]:
-    """Forecast next month's units per store and product from lagged sales and stock movement.
-
-    A gradient-boosted regression is trained on every (store, product,
-    month) with activity in the three months before it, up to the last
-    month with data, and predicts the month after it for every store and
-    product active in its last three months.
+    """Forecast a month's units per store and product from lagged sales and stock movement.
+
+    ``month`` (``yyyy-MM``) defaults to the month after the last month with
+    data. A gradient-boosted regression is trained on every (store,
+    product, month) before it with activity in the three months before
+    that month, and predicts ``month`` for every store and product active
+    in the three months before it. Passing a month that has data holds it
+    out, which is how the forecast is checked.
     """
     history = _training_set(monthly_demand_history(orders, items, movements))
-    last = history.select(F.max("m")).first()[0]
+    if month is None:
+        target = history.select(F.max("m")).first()[0] + 1
+    else:
+        year, number = (int(x) for x in month.split("-"))
+        target = year * 12 + number - 1
     features = _training_set(_lagged(history))
     actual = history.select("store_id", "product_id", "m", "units")
     train = (
-        features.filter(F.col("m") <= F.lit(last))
+        features.filter(F.col("m") < F.lit(target))
         .join(actual, ["store_id", "product_id", "m"], "left")
         .fillna(0.0, ["units"])
     )
@@ -381,7 +391,7 @@ def monthly_demand_forecast(
         ]
     )
     model = pipeline.fit(train)
-    upcoming = features.filter(F.col("m") == last + 1)
+    upcoming = features.filter(F.col("m") == F.lit(target))
     forecast = model.transform(upcoming).select(
         "store_id",
         "product_id",

@@ -51,3 +51,38 @@ def test_forecast_is_next_month_and_non_negative(spark, location, out):
     assert {r.forecast_month for r in fc.select("forecast_month").distinct().collect()} == {"2025-09"}
     assert fc.filter(F.col("forecast_units") < 0).count() == 0
     assert fc.count() == fc.select("store_id", "product_id").distinct().count()
+
+
+def test_forecast_beats_last_month_on_a_held_out_month(spark, location):
+    from shelfwise.operators import models as ops
+    from shelfwise.sources import read_table
+
+    orders, items, moves = (read_table(spark, location, n) for n in ("shop_orders", "order_items", "inventory_movements"))
+    _, held_out = ops.monthly_demand_forecast(orders, items, moves, month="2025-08")
+    history = ops.monthly_demand_history(orders, items, moves).filter(F.col("m") == 2025 * 12 + 7)
+    scored = held_out.join(
+        history.select("store_id", "product_id", F.col("units").alias("actual")), ["store_id", "product_id"], "left"
+    ).fillna(0.0, ["actual"])
+    errors = scored.agg(
+        F.avg(F.abs(F.col("forecast_units") - F.col("actual"))).alias("model"),
+        F.avg(F.abs(F.col("last_month_units") - F.col("actual"))).alias("naive"),
+    ).first()
+    assert errors.model < errors.naive
+
+
+def test_segments_are_separated(spark, location):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from shelfwise.operators import models as ops
+    from shelfwise.sources import read_table
+
+    orders, items, events = (read_table(spark, location, n) for n in ("shop_orders", "order_items", "web_events"))
+    model, segments = ops.customer_kmeans_segments(orders, items, events)
+    feats = ops.customer_segment_features(orders, items, events)
+    logged = feats.select(
+        "customer_id", *[F.log1p(F.greatest(F.col(c), F.lit(0.0))).alias(c) for c in ops.SEGMENT_FEATURES]
+    )
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="segment").evaluate(
+        model.transform(logged).withColumn("segment", F.col("segment").cast("double"))
+    )
+    assert silhouette > 0.2
