@@ -127,6 +127,15 @@ def hero_combo_stats(companions: DataFrame, baskets: DataFrame) -> DataFrame:
     return _combo_stats(companions, baskets).drop("_avg")
 
 
+def hero_combo_stats_of_items(items: DataFrame, heroes: DataFrame) -> DataFrame:
+    """``hero_combo_stats`` straight from order lines, in the single per-order pass.
+
+    Same rows as ``hero_combo_stats(hero_order_companions(items, heroes),
+    basket_amounts(items))`` without aggregating the lines twice.
+    """
+    return _combo_stats(_hero_orders(items, heroes)).drop("_avg")
+
+
 def hero_baselines(combo_stats: DataFrame) -> DataFrame:
     """Per hero: orders holding it, and count and mean basket of orders where it is alone."""
     solo = F.col("combo").isNull()

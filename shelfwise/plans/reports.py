@@ -398,8 +398,7 @@ def hero_order_companions(spark: SparkSession, location: str) -> DataFrame:
 
 def hero_combo_stats(spark: SparkSession, location: str) -> DataFrame:
     items, products = _read(spark, location, "order_items", "products")
-    companions = baskets.hero_order_companions(items, baskets.hero_products(items, products))
-    return baskets.hero_combo_stats(companions, baskets.basket_amounts(items))
+    return baskets.hero_combo_stats_of_items(items, baskets.hero_products(items, products))
 
 
 def hero_baselines(spark: SparkSession, location: str) -> DataFrame:

@@ -88,3 +88,10 @@ def test_command_line_runs_a_job(small_location, tmp_path, capsys):
     assert main(["run", "monthly_growth", small_location, "--out", out, "--format", "csv"]) == 0
     assert main(["list"]) == 0
     assert "monthly_growth" in capsys.readouterr().out
+
+
+def test_fused_combo_stats_equal_the_composed_ones(spark, location):
+    items, products = read_table(spark, location, "order_items"), read_table(spark, location, "products")
+    heroes = baskets.hero_products(items, products)
+    composed = baskets.hero_combo_stats(baskets.hero_order_companions(items, heroes), baskets.basket_amounts(items))
+    assert_same_rows(rows_of_spark(baskets.hero_combo_stats_of_items(items, heroes)), rows_of_spark(composed))
