@@ -66,7 +66,7 @@ def top_cities_by_customers(
 
     Both sides are aggregated to the city grain before joining, so the join
     never multiplies customers by stores. Cities match exactly (case and
-    spaces matter). ``as_written=True`` reproduces the original report,
+    spaces matter). ``as_written=True`` gives the pair-counting form of the report,
     which counts (customer, store) pairs: customers times the stores of
     that class in the city.
     """

@@ -144,7 +144,7 @@ FROM customers c LEFT JOIN p ON c.customer_id = p.customer_id
 def customer_activity_features_as_written(
     customers: DataFrame, events: DataFrame, days: int = 30, as_of: str | None = None
 ) -> DataFrame:
-    """The original report's counts, which join each customer's lifetime events with their recent events.
+    """The fan-out form of the counts: each customer's lifetime events joined with their recent events.
 
     Every recent count is multiplied by the customer's lifetime number of
     event rows. The product is computed from two aggregates instead of
@@ -200,7 +200,7 @@ def lapsed_customers(
 
     The quiet period is [as_of - quiet_days, as_of], both ends included.
     Both conditions come from one aggregate per customer, which equals the
-    original anti-join. Sorted by sessions, most first, then customer id.
+    anti-join formulation. Sorted by sessions, most first, then customer id.
     """
     ts = F.col("event_datetime")
     lo, hi = _ts(start), _ts(as_of)

@@ -143,7 +143,7 @@ def costliest_orders(
 ) -> DataFrame:
     """The ``n`` fulfilled orders with the highest cost to serve.
 
-    The original report pairs every line of an order with every shipment row
+    Cost to serve pairs every line of an order with every shipment row
     of that order and groups by (order, shipping cost). That equals the
     order's item cost times the number of shipment rows with that cost,
     plus the cost once, which is computed here without emitting the pairs:

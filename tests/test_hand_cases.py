@@ -201,7 +201,7 @@ def test_funnel_rates_can_exceed_100(spark):
     assert (row.cart_of_view, row.checkout_of_cart, row.purchase_of_checkout, row.purchase_of_view) == ("200%", "0%", None, "0%")
 
 
-def test_activity_features_and_their_original_form(spark):
+def test_activity_features_and_their_fan_out_form(spark):
     customers = make(spark, "customers", [(1, "x"), (2, "y")])
     events = make(spark, "web_events", [
         event(1, 1, "old1", "page_view", "2025-06-01 00:00:00"), event(2, 1, "old2", "page_view", "2025-06-02 00:00:00"),
