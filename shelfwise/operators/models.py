@@ -373,7 +373,10 @@ def monthly_demand_forecast(
     """
     history = _training_set(monthly_demand_history(orders, items, movements))
     if month is None:
-        target = history.select(F.max("m")).first()[0] + 1
+        last = history.select(F.max("m")).first()[0]
+        if last is None:
+            raise ValueError("no sales or stock movements to learn a forecast from")
+        target = last + 1
     else:
         year, number = (int(x) for x in month.split("-"))
         target = year * 12 + number - 1
