@@ -14,9 +14,11 @@ them into an epoch-versioned snapshot.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -155,6 +157,9 @@ def streaming_campaign_funnel(
     keyed = event_stream(spark, source, max_files_per_trigger).select(
         session_key().alias("session"), "utm_campaign", event_type().alias("_type")
     )
+    # ship the session function itself to the Python workers, so they need
+    # not have this package installed
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     deltas = keyed.groupBy("session").applyInPandasWithState(
         _session_deltas, _DELTA_SCHEMA, _SESSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
