@@ -25,6 +25,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from .stored import stored
 from .words import mix, shingle_sets
 
 #: Frequent shingles whose order is kept exactly (16 bytes each in every task).
-FREQUENT = 1 << 16
+FREQUENT = 1 << 18
 
 #: A shingle is frequent in a stretch of texts when this share of them have it, and at least MIN_SEEN.
 FREQUENT_SHARE = 0.0005
@@ -43,6 +44,9 @@ MIN_SEEN = 4
 #: Shingles counted at a time in a task.
 COUNTED = 3_000_000
 
+#: Slots over which the shingles of a set are counted, one byte each.
+SLOTS = 256
+
 #: Bits of the filter that picks the texts whose sets are needed.
 FILTER_BITS = 1 << 23
 
@@ -53,6 +57,27 @@ def _signature(shingles: np.ndarray) -> int:
         return int(mix(shingles ^ np.uint64(len(shingles))).sum().view(np.int64))
 
 
+def _spread(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each slot; 255 stands for any larger number."""
+    return np.minimum(np.bincount((shingles & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS), 255).astype(np.uint8).tobytes()
+
+
+def _may_overlap(percent: int):
+    """Rule out pairs whose slots alone leave too little in common.
+
+    Two sets share at most the smaller of their counts in every slot. That is
+    decided on a few bytes, so only sets that are really close are compared.
+    """
+
+    @F.pandas_udf("boolean")
+    def judge(left: pd.Series, right: pd.Series, sizes: pd.Series) -> pd.Series:
+        a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(-1, SLOTS).astype(np.int64) for x in (left, right))
+        most = np.minimum(a, b).sum(axis=1)
+        return pd.Series(((a == 255) & (b == 255)).any(axis=1) | ((100 + percent) * most >= percent * sizes.to_numpy()))
+
+    return judge
+
+
 def _describe(width: int):
     """Per text its set's size and signature, and counts of shingles that are frequent nearby."""
 
@@ -61,8 +86,8 @@ def _describe(width: int):
         often = seen >= max(MIN_SEEN, math.ceil(FREQUENT_SHARE * len(held)))
         n = int(often.sum())
         return pa.record_batch(
-            [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(values[often].view(np.int64)), pa.array(seen[often])],
-            names=["id", "n_shingles", "signature", "shingle", "seen"],
+            [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(values[often].view(np.int64)), pa.array(seen[often])],
+            names=["id", "n_shingles", "signature", "spread", "shingle", "seen"],
         )
 
     kind = pa.int64()
@@ -72,9 +97,10 @@ def _describe(width: int):
         held, size = [], 0
         for batch in batches:
             kind = batch.column(0).type
-            sizes, signatures = [], []
+            sizes, signatures, spreads = [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 sizes.append(len(shingles))
+                spreads.append(_spread(shingles))
                 signatures.append(_signature(shingles))
                 held.append(shingles)
                 size += len(shingles)
@@ -83,8 +109,8 @@ def _describe(width: int):
                     held, size = [], 0
             n = batch.num_rows
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                names=["id", "n_shingles", "signature", "shingle", "seen"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(spreads, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
+                names=["id", "n_shingles", "signature", "spread", "shingle", "seen"],
             )
         if held:
             yield counted(held)
@@ -171,7 +197,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     sets = texts.select("id", "text", slot.alias("slot")).mapInArrow(
         _sets(width, bits), f"id {kind}, shingles array<bigint>"
     )
-    sets = stored(sets.join(needed.distinct(), "id", "left_semi"), "sets")
+    sets = stored(sets, "sets")
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -196,7 +222,7 @@ def similar_text_components(
     kind = texts.schema["id"].dataType.simpleString()
     described = stored(
         texts.mapInArrow(
-            _describe(width), f"id {kind}, n_shingles bigint, signature bigint, shingle bigint, seen bigint"
+            _describe(width), f"id {kind}, n_shingles bigint, signature bigint, spread binary, shingle bigint, seen bigint"
         ),
         "described",
     )
@@ -237,14 +263,23 @@ def similar_text_components(
         per_text.where("n_shingles > 0").groupBy("n_shingles", "signature").agg(F.min("id").alias("id")), "classes"
     )
     by_signature = classes.select("signature", "id")
+    spreads = described.where("spread IS NOT NULL").select("id", "spread", F.col("n_shingles").alias("size"))
 
     def with_ids(pairs: DataFrame) -> DataFrame:
-        return (
+        """Pairs of text ids instead of signatures, without those that cannot be similar."""
+        named = (
             pairs.join(by_signature.toDF("a", "id_a"), "a")
             .join(by_signature.toDF("b", "id_b"), "b")
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b"))
             .distinct()
         )
+        close = _may_overlap(percent)("spread_a", "spread_b", F.col("size_a") + F.col("size_b"))
+        return (
+            named.join(spreads.toDF("a", "spread_a", "size_a"), "a")
+            .join(spreads.toDF("b", "spread_b", "size_b"), "b")
+            .where(close)
+            .select("a", "b")
+        )
 
     to_first = stored(
         with_ids(
