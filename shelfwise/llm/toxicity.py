@@ -45,7 +45,7 @@ class Lexicon:
         self.words, self.stems = words, stems
 
     @classmethod
-    def learn(cls, texts: list[tuple[str, int]], ratio: float = 20.0, least: int = 4) -> Lexicon:
+    def learn(cls, texts: list[tuple[str, int]], ratio: float = 20.0, least: int = 3) -> Lexicon:
         kinds: list[frozenset[str]] = []
         size = Counter(label for _, label in texts)
         for cut in (lambda w: w, lambda w: w[:STEM] if len(w) > STEM else ""):
@@ -53,7 +53,7 @@ class Lexicon:
             for text, label in texts:
                 seen[label].update({cut(w) for w in LETTERS.findall(text.lower())})
             kinds.append(frozenset(
-                w for w, n in seen[1].items() if w and n >= least and n / size[1] > ratio * (seen[0][w] + 3) / (size[0] + 3)
+                w for w, n in seen[1].items() if w and n >= least and n / size[1] > ratio * (seen[0][w] + 2) / (size[0] + 2)
             ))
         return cls(*kinds)
 
