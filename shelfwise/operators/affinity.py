@@ -8,11 +8,14 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import cut_lineage
 
+#: Products of one order whose pairs are formed together.
+PIECE = 250
+
 
 def order_products(items: DataFrame) -> DataFrame:
     """Distinct (order, product) pairs."""
@@ -28,83 +31,46 @@ def _orders_per_product(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _pairs_within(df: DataFrame) -> DataFrame:
-    """(product_a < product_b, order) for every two products of the same order."""
-    a = df.select("order_id", F.col("product_id").alias("product_a"))
-    b = df.select("order_id", F.col("product_id").alias("product_b"))
-    return a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
-
-
-def _count_pairs(df: DataFrame, name: str) -> DataFrame:
-    return _pairs_within(df).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(name))
-
-
-def co_purchase_counts(items: DataFrame, min_orders: int = 3, max_basket: int = 1000) -> DataFrame:
+def co_purchase_counts(pairs: DataFrame, min_orders: int = 3) -> DataFrame:
     """Orders holding both products, for every pair held together by at least ``min_orders`` orders.
 
-    Products in fewer than ``min_orders`` orders cannot be in such a pair and
-    are dropped first. Orders with at most ``max_basket`` of the remaining
-    products emit their pairs (a self-join on the evenly spread order id,
-    at most ``max_basket``^2 rows per order). Larger orders never emit all
-    their pairs: a pair can reach ``min_orders`` with L large orders only if
-    small orders hold it at least ``min_orders - L`` times, so the large
-    orders are counted for those candidate pairs alone, by joining the
-    candidates to large-order membership. Only when there are at least
-    ``min_orders`` large orders can a pair be frequent through large orders
-    alone; those pairs are formed among products held by that many large
-    orders.
+    ``pairs`` are distinct (order, product) pairs. Products in fewer than
+    ``min_orders`` orders cannot be in such a pair and are dropped first. The
+    rest meet in a self-join on the order. One side of an order is dealt into
+    pieces of about ``PIECE`` products and the other side goes to each piece,
+    so the pairs of a very large order are formed by many tasks; counts are
+    combined there before they are shuffled.
     """
-    pairs = order_products(items)
-    per_product = _orders_per_product(pairs)
-    frequent = pairs.join(
-        per_product.filter(F.col("n") >= min_orders).select("product_id"), "product_id", "left_semi"
+    common = _orders_per_product(pairs).filter(F.col("n") >= min_orders).select("product_id")
+    pieces = F.floor(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / PIECE).cast("int") + 1
+    held = pairs.join(common, "product_id", "left_semi").withColumn("_pieces", pieces)
+    a = held.select(
+        "order_id", F.col("product_id").alias("product_a"), F.pmod(F.hash("product_id"), F.col("_pieces")).alias("_piece")
     )
-    sizes = frequent.groupBy("order_id").agg(F.count(F.lit(1)).alias("_k"))
-    tagged = frequent.join(sizes, "order_id")
-    small = tagged.filter(F.col("_k") <= max_basket).select("order_id", "product_id")
-    large = tagged.filter(F.col("_k") > max_basket).select("order_id", "product_id")
-    small_counts = _count_pairs(small, "_small")
-    large_orders = large.select(F.count_distinct("order_id")).first()[0]
-    if large_orders == 0:
-        return small_counts.filter(F.col("_small") >= min_orders).select(
-            "product_a", "product_b", F.col("_small").alias("together")
-        )
-    candidates = small_counts.filter(F.col("_small") >= max(1, min_orders - large_orders))
-    in_a = large.select(F.col("product_id").alias("product_a"), "order_id")
-    in_b = large.select(F.col("product_id").alias("product_b"), "order_id")
-    large_counts = (
-        candidates.select("product_a", "product_b")
-        .join(in_a, "product_a")
-        .join(in_b, ["product_b", "order_id"], "left_semi")
-        .groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("_large"))
+    b = held.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"),
     )
-    together = candidates.join(large_counts, ["product_a", "product_b"], "left").select(
-        "product_a",
-        "product_b",
-        (F.col("_small") + F.coalesce(F.col("_large"), F.lit(0))).alias("together"),
+    return (
+        a.join(b, ["order_id", "_piece"])
+        .filter(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("together"))
+        .filter(F.col("together") >= min_orders)
     )
-    if large_orders >= min_orders:
-        common = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") >= min_orders)
-        only_large = (
-            _count_pairs(large.join(common.select("product_id"), "product_id", "left_semi"), "together")
-            .join(small_counts.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti")
-        )
-        together = together.unionByName(only_large)
-    return together.filter(F.col("together") >= min_orders)
 
 
-def product_pair_affinity(items: DataFrame, min_orders: int = 3, max_basket: int = 1000) -> DataFrame:
+def product_pair_affinity(items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Support, confidence both ways and lift of every pair bought together in ``min_orders`` orders.
 
-    Pair counts come from ``co_purchase_counts``, which never forms all pairs
-    of an order larger than ``max_basket`` products; pair counts are
-    combined on each executor before their shuffle.
+    The distinct (order, product) pairs are computed once and serve the order
+    count, the counts per product and the pair counts.
     """
-    pairs = order_products(items)
+    pairs = cut_lineage(order_products(items))
     n_orders = pairs.select(F.count_distinct("order_id")).scalar()
     per_product = _orders_per_product(pairs)
-    together = co_purchase_counts(items, min_orders, max_basket)
+    together = co_purchase_counts(pairs, min_orders)
     na = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("_na"))
     nb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("_nb"))
     t = F.col("together").cast("double")
@@ -204,11 +170,11 @@ def product_copurchase_components(items: DataFrame, min_orders: int = 3) -> Data
     """Connected clusters of the co-purchase graph (two products linked when bought together in ``min_orders`` orders).
 
     Labels spread by repeated min-label propagation over the edge list; each
-    round is a join and an aggregate, and the labels are checkpointed to
-    the shared folder every round so lineage stays short. Rounds continue
-    until no label changes (the graph's diameter bounds their number).
+    round also replaces every label by that label's own label, so distances
+    shrink by half or more and few rounds are needed. The labels are
+    checkpointed to the shared folder every round, which keeps lineage short.
     """
-    links = co_purchase_counts(items, min_orders).select("product_a", "product_b")
+    links = co_purchase_counts(cut_lineage(order_products(items)), min_orders).select("product_a", "product_b")
     edges = cut_lineage(
         links.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")).unionByName(
             links.select(F.col("product_b").alias("src"), F.col("product_a").alias("dst"))
@@ -225,11 +191,13 @@ def product_copurchase_components(items: DataFrame, min_orders: int = 3) -> Data
             .groupBy(F.col("src").alias("product_id"))
             .agg(F.min("component_id").alias("_seen"))
         )
+        near = labels.join(spread, "product_id").select(
+            "product_id", F.col("component_id").alias("_old"), F.least("component_id", "_seen").alias("_near")
+        )
+        own = labels.select(F.col("product_id").alias("_near"), "component_id")
         updated = cut_lineage(
-            labels.join(spread, "product_id", "left").select(
-                "product_id",
-                F.least("component_id", F.coalesce("_seen", "component_id")).alias("component_id"),
-                (F.coalesce(F.col("_seen") < F.col("component_id"), F.lit(False))).alias("_changed"),
+            near.join(own, "_near").select(
+                "product_id", "component_id", (F.col("component_id") < F.col("_old")).alias("_changed")
             )
         )
         changed = updated.filter("_changed").limit(1).count()

@@ -136,53 +136,28 @@ def purchase_propensity_model(
 
 # Return risk
 
-RETURN_NUMERIC = (
-    "quantity", "unit_price", "line_amount", "discount", "unit_cost", "margin",
-    "order_lines", "order_value", "status_returned", "month",
-)
+#: Besides the category. Prices, order size and month add noise but no accuracy on later lines.
+RETURN_NUMERIC = ("log_quantity",)
 
 
 def return_risk_lines(
     items: DataFrame, orders: DataFrame, products: DataFrame, returns: DataFrame
 ) -> DataFrame:
-    """Delivered or returned order lines with order, line and product features and the return label."""
+    """Lines of delivered orders, returned since or not, with their features and the return label."""
     eligible = orders.filter(
         F.lower(F.trim("status")).isin("delivered", "returned") & F.col("order_datetime").isNotNull()
-    ).select(
-        "order_id",
-        "order_datetime",
-        (F.lower(F.trim("status")) == "returned").cast("double").alias("status_returned"),
-        F.month("order_datetime").cast("double").alias("month"),
-    )
-    per_order = order_totals(items).select(
-        "order_id",
-        F.col("lines").cast("double").alias("order_lines"),
-        F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("order_value"),
-    )
+    ).select("order_id", "order_datetime")
     returned = returns.select("order_item_id").distinct().withColumn("label", F.lit(1))
-    list_price = F.col("unit_price") * F.col("quantity")
     return (
         items.join(eligible, "order_id")
-        .join(per_order, "order_id")
-        .join(products.select("product_id", "category", "unit_cost"), "product_id", "left")
+        .join(products.select("product_id", "category"), "product_id", "left")
         .join(returned, "order_item_id", "left")
         .select(
             "order_item_id",
             "order_datetime",
             F.coalesce("label", F.lit(0)).cast("int").alias("label"),
             F.coalesce("category", F.lit("unknown")).alias("category"),
-            F.col("quantity").cast("double").alias("quantity"),
-            F.col("unit_price").cast("double").alias("unit_price"),
-            F.coalesce("line_amount", list_price).cast("double").alias("line_amount"),
-            F.coalesce(F.lit(1) - F.try_divide(F.col("line_amount"), list_price), F.lit(0)).cast("double").alias(
-                "discount"
-            ),
-            F.coalesce("unit_cost", F.lit(0)).cast("double").alias("unit_cost"),
-            (F.col("unit_price") - F.coalesce("unit_cost", F.lit(0))).cast("double").alias("margin"),
-            "order_lines",
-            "order_value",
-            "status_returned",
-            "month",
+            F.log1p(F.greatest("quantity", F.lit(0)).cast("double")).alias("log_quantity"),
         )
     )
 
@@ -196,8 +171,9 @@ def return_risk_model(
 ) -> tuple[PipelineModel, DataFrame]:
     """Learn return risk from lines of orders before ``split``; score the lines from ``split`` on.
 
-    Return rows only build the label; the features are order, line and
-    product fields.
+    Return rows only build the label. The features are the quantity and the
+    product's category, both known when the order is delivered. The order's
+    status is not one of them, as it turns to returned only afterwards.
     """
     lines = return_risk_lines(items, orders, products, returns)
     train = _training_set(lines.filter(F.col("order_datetime") < _ts(split)))

@@ -7,7 +7,7 @@ return row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, money, month_key
@@ -218,10 +218,13 @@ def high_demand_high_return(
     products: DataFrame,
     stores: DataFrame,
     returns: DataFrame,
+    min_sold: int | None = None,
+    min_returned: int | None = None,
 ) -> DataFrame:
     """Store products strictly above their store's mean on both units sold and units returned.
 
-    The means are compared exactly, as ``x * n > sum``, from window totals
+    With ``min_sold`` or ``min_returned``, at least that many units take the
+    place of the store's mean. The means are compared exactly, as ``x * n > sum``, from window totals
     over the store's aggregated rows. Sorted by store, then return rate.
     """
     sr = store_product_sales_returns(items, orders, products, stores, returns)
@@ -232,9 +235,11 @@ def high_demand_high_return(
         F.sum("units_sold").over(w).alias("_sold"),
         F.sum("units_returned").over(w).alias("_returned"),
     )
-    above = (F.col("units_sold") * F.col("_n") > F.col("_sold")) & (
-        F.col("units_returned") * F.col("_n") > F.col("_returned")
-    )
+
+    def enough(units: str, total: str, least: int | None) -> Column:
+        return F.col(units) * F.col("_n") > F.col(total) if least is None else F.col(units) >= least
+
+    above = enough("units_sold", "_sold", min_sold) & enough("units_returned", "_returned", min_returned)
     return (
         totals.filter(above)
         .join(stores.select("store_id", "store_name"), "store_id")

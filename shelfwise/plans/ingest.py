@@ -11,14 +11,13 @@ result without deleting anything.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
 from shelfwise.operators.common import unique_events
-from shelfwise.session import output_dir
-from shelfwise.sources.runs import new_run_id, run_folder
+from shelfwise.session import cut_lineage, output_dir
+from shelfwise.sources.runs import new_run_id, write_run
 from shelfwise.sources import TABLE_NAMES, load_tables
 
 
@@ -79,20 +78,14 @@ def ingest_retail_tables(
             table = unique_events(table)
         marked = quarantine_reason(name, table, raw)
         if name in SHUFFLED_MARKING:
-            # both outputs come from the same marked rows: keep them for the second
-            # write rather than repeating the shuffle that marked them
-            marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
-        clean_path = run_folder(f"{root}/clean/{name}", run_id)
-        quarantine_path = run_folder(f"{root}/quarantine/{name}", run_id)
-        try:
-            marked.filter(F.col("_reason").isNull()).drop("_reason").write.mode(
-                "errorifexists"
-            ).parquet(clean_path)
-            marked.filter(F.col("_reason").isNotNull()).withColumnRenamed(
-                "_reason", "reason"
-            ).write.mode("errorifexists").parquet(quarantine_path)
-        finally:
-            marked.unpersist()
+            # both outputs come from the same marked rows, so the shuffle that marks them runs once
+            marked = cut_lineage(marked)
+        clean_path = write_run(marked.filter(F.col("_reason").isNull()).drop("_reason"), f"{root}/clean/{name}", run_id)
+        quarantine_path = write_run(
+            marked.filter(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason"),
+            f"{root}/quarantine/{name}",
+            run_id,
+        )
         read = raw[name].select(F.count(F.lit(1))).scalar()
         written = spark.read.parquet(clean_path).select(F.count(F.lit(1))).scalar()
         quarantined = spark.read.parquet(quarantine_path).select(F.count(F.lit(1))).scalar()

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.operators import models
 from shelfwise.session import output_dir
 from shelfwise.sources import read_table
-from shelfwise.sources.runs import new_run_id, run_folder
+from shelfwise.sources.runs import new_run_id, run_folder, write_run
 
 
 def _save(spark: SparkSession, model, result: DataFrame, root: str) -> DataFrame:
     """Save the fitted pipeline and the scores in a new run folder; return the scores."""
     run_id = new_run_id()
     model.write().save(run_folder(f"{root}/model", run_id))
-    scores = run_folder(f"{root}/scores", run_id)
-    result.write.mode("errorifexists").parquet(scores)
-    return spark.read.parquet(scores)
+    return spark.read.parquet(write_run(result, f"{root}/scores", run_id))
 
 
 def _root(spark: SparkSession, output: str | None, name: str) -> str:

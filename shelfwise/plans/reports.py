@@ -28,9 +28,9 @@ from shelfwise.operators import (
     sketches,
     trends,
 )
-from shelfwise.session import output_dir
+from shelfwise.session import cut_lineage, output_dir
 from shelfwise.sources import publish_view, read_table, write_report
-from shelfwise.sources.runs import run_folder
+from shelfwise.sources.runs import write_run
 
 
 def _read(spark: SparkSession, location: str, *names: str) -> list[DataFrame]:
@@ -86,6 +86,7 @@ def monthly_category_units(spark: SparkSession, location: str, output: str | Non
     """Units per category and month of 2025, also written as a CSV report."""
     items, orders, products = _read(spark, location, "order_items", "shop_orders", "products")
     report = sales.monthly_category_units(items, orders, products)
+    report = cut_lineage(report)
     write_report(report, _target(spark, output, "monthly_category_units"), ["category", "month_number"])
     return report
 
@@ -150,6 +151,7 @@ def monthly_aov(spark: SparkSession, location: str, output: str | None = None) -
     items, orders = _read(spark, location, "order_items", "shop_orders")
     report = trends.monthly_aov(items, orders)
     # the report is already range-sorted by month; the part files keep that order
+    report = cut_lineage(report)
     write_report(report, _target(spark, output, "monthly_aov"))
     return report
 
@@ -199,6 +201,7 @@ def high_demand_high_return(spark: SparkSession, location: str, output: str | No
         spark, location, "order_items", "shop_orders", "products", "stores", "order_returns"
     )
     report = returns.high_demand_high_return(items, orders, products, stores, rets)
+    report = cut_lineage(report)
     write_report(
         report,
         _target(spark, output, "high_demand_high_return"),
@@ -322,8 +325,7 @@ def daily_event_counts(spark: SparkSession, location: str) -> DataFrame:
 def stitched_web_events(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Events with a resolved customer, also written as a Parquet table."""
     (events,) = _read(spark, location, "web_events")
-    folder = run_folder(_target(spark, output, "stitched_web_events"))
-    clickstream.stitched_web_events(events).write.mode("errorifexists").parquet(folder)
+    folder = write_run(clickstream.stitched_web_events(events), _target(spark, output, "stitched_web_events"))
     return spark.read.parquet(folder)
 
 
@@ -348,8 +350,7 @@ def cart_adds_by_brand(spark: SparkSession, location: str) -> DataFrame:
 def customer_activity_features(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """The customer feature table, also written as Parquet."""
     customers, events = _read(spark, location, "customers", "web_events")
-    folder = run_folder(_target(spark, output, "customer_activity_features"))
-    engagement.customer_activity_features(customers, events).write.mode("errorifexists").parquet(folder)
+    folder = write_run(engagement.customer_activity_features(customers, events), _target(spark, output, "customer_activity_features"))
     return spark.read.parquet(folder)
 
 
@@ -362,6 +363,7 @@ def lapsed_customers(spark: SparkSession, location: str, output: str | None = No
     """Lapsed customers, also written as a CSV report, most sessions first."""
     (events,) = _read(spark, location, "web_events")
     report = engagement.lapsed_customers(events)
+    report = cut_lineage(report)
     write_report(report, _target(spark, output, "lapsed_customers"), [F.desc("sessions"), F.asc("customer_id")])
     return report
 
@@ -374,6 +376,7 @@ def events_to_first_purchase(spark: SparkSession, location: str) -> DataFrame:
 def purchase_effort_quartiles(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Buyers in four equal groups by effort to first purchase, also written as a CSV report."""
     report = engagement.purchase_effort_quartiles(events_to_first_purchase(spark, location))
+    report = cut_lineage(report)
     write_report(report, _target(spark, output, "purchase_effort_quartiles"), ["bucket", "events_to_purchase", "customer_id"])
     return report
 

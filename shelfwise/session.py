@@ -8,6 +8,7 @@ checkpoint folder only when none is configured.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,16 @@ def output_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Set a scratch checkpoint folder only when the session has none (tests, laptops)."""
+    """Set a scratch checkpoint folder when a local session has none (tests, laptops).
+
+    On a cluster a folder on the driver's disk would be another one on every
+    executor, so there the missing setting stays an error.
+    """
     try:
         return checkpoint_dir(spark)
     except RuntimeError:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-ckpt-"))
         return checkpoint_dir(spark)
 

@@ -1,7 +1,7 @@
 """Declared schemas, table loading, ingest and report export."""
 
 from shelfwise.sources.schema import RETAIL_SCHEMAS, TABLE_NAMES
-from shelfwise.sources.tables import load_tables, read_table
+from shelfwise.sources.tables import load_tables, read_table, register_views
 from shelfwise.sources.export import publish_view, write_report
 
 __all__ = [
@@ -10,5 +10,6 @@ __all__ = [
     "load_tables",
     "publish_view",
     "read_table",
+    "register_views",
     "write_report",
 ]

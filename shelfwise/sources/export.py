@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from shelfwise.sources.runs import run_folder
+from shelfwise.sources.runs import write_run
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -32,13 +32,8 @@ def write_report(
     in order; no single task has to hold the whole report.
     """
     out = df.orderBy(*order_by) if order_by else df
-    folder = run_folder(path)
-    writer = out.write.mode("errorifexists")
-    if fmt == "csv":
-        # keep text exactly as computed: Spark trims CSV fields on write by default
-        writer.option("header", True).option("nullValue", null_text).option(
-            "ignoreLeadingWhiteSpace", False
-        ).option("ignoreTrailingWhiteSpace", False).csv(folder)
-    else:
-        writer.format(fmt).save(folder)
-    return folder
+    if fmt != "csv":
+        return write_run(out, path, fmt=fmt)
+    # keep text exactly as computed: Spark trims CSV fields on write by default
+    exact = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    return write_run(out, path, fmt="csv", header="true", nullValue=null_text, **exact)

@@ -2,18 +2,21 @@
 
 Every job run writes into a new folder ``<target>/run=<id>``, where ids
 sort in time order and are never reused, so no job ever deletes what is
-already at a target. Readers take the newest run that holds data: an
-interrupted run leaves only Spark's hidden staging files, which readers
-do not see, so a rerun after a stop simply becomes the newest run.
+already at a target. When its data is complete, the run is entered in the
+target's manifest, with its columns. Readers choose runs from the manifest
+alone: a run that stopped half-way is never read, and one that wrote no rows
+replaces the result before it like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 RUN = "run"
 
@@ -28,12 +31,28 @@ def run_folder(target: str, run_id: str | None = None) -> str:
     return f"{target.rstrip('/')}/{RUN}={run_id or new_run_id()}"
 
 
+def _manifest(target: str) -> str:
+    return f"{target.rstrip('/')}/_manifest"
+
+
+def write_run(df: DataFrame, target: str, run_id: str | None = None, fmt: str = "parquet", **options: str) -> str:
+    """Write ``df`` as a complete run under ``target`` and return the run's folder."""
+    run_id = run_id or new_run_id()
+    folder = run_folder(target, run_id)
+    df.write.format(fmt).options(**options).mode("errorifexists").save(folder)
+    entry = df.sparkSession.range(1).select(F.lit(run_id).alias(RUN), F.lit(df.schema.json()).alias("columns"))
+    entry.coalesce(1).write.mode("append").parquet(_manifest(target))
+    return folder
+
+
 def latest_run(spark: SparkSession, target: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The newest run written under ``target``, without the run column."""
-    reader = spark.read.format(fmt).options(**options)
-    runs = reader.load(target)
-    newest = runs.select(F.max(RUN)).first()[0]
-    return reader.load(f"{target.rstrip('/')}/{RUN}={newest}")
+    """The newest complete run under ``target``, which may have no rows. CSV columns are read as text."""
+    runs = spark.read.schema(f"{RUN} string, columns string").parquet(_manifest(target))
+    newest = runs.orderBy(F.desc(RUN)).first()
+    schema = StructType.fromJson(json.loads(newest["columns"]))
+    if fmt == "csv":
+        schema = StructType([StructField(f.name, StringType()) for f in schema])
+    return spark.read.format(fmt).options(**options).schema(schema).load(run_folder(target, newest[RUN]))
 
 
 # Versioned keyed tables: one full snapshot per version (an epoch or a batch id).

@@ -115,7 +115,8 @@ def test_pair_affinity_invariants(spark, location):
     assert bad.count() == 0 and pairs.count() > 0
 
 
-def test_pair_counts_exact_with_large_baskets(spark):
+def test_pair_counts_exact_with_large_baskets(spark, monkeypatch):
+    monkeypatch.setattr(affinity, "PIECE", 4)
     rng = random.Random(21)
     # made-up orders: many small baskets plus a few very large ones
     baskets = [(o, [rng.randint(1, 12) for _ in range(rng.choice([1, 2, 3]))]) for o in range(1, 120)]
@@ -125,20 +126,20 @@ def test_pair_counts_exact_with_large_baskets(spark):
     for _, products in baskets:
         for a, b in itertools.combinations(sorted(set(products)), 2):
             want[(a, b)] += 1
-    for max_basket, min_orders in ((1000, 3), (4, 3), (4, 6), (2, 5)):
+    for min_orders in (3, 5, 6):
         got = {
             (r.product_a, r.product_b): r.together
-            for r in affinity.co_purchase_counts(items, min_orders, max_basket).collect()
+            for r in affinity.co_purchase_counts(affinity.order_products(items), min_orders).collect()
         }
-        assert got == {k: v for k, v in want.items() if v >= min_orders}, (max_basket, min_orders)
-    # with few large orders, only candidate pairs from small orders are checked against them
+        assert got == {k: v for k, v in want.items() if v >= min_orders}, min_orders
+    # a single large order among small ones
     few = [(o, p) for o, p in baskets if o < 1000] + [(1000, list(range(1, 13)))]
     items = _items(spark, few)
     want = Counter()
     for _, products in few:
         for a, b in itertools.combinations(sorted(set(products)), 2):
             want[(a, b)] += 1
-    got = {(r.product_a, r.product_b): r.together for r in affinity.co_purchase_counts(items, 3, 4).collect()}
+    got = {(r.product_a, r.product_b): r.together for r in affinity.co_purchase_counts(affinity.order_products(items), 3).collect()}
     assert got == {k: v for k, v in want.items() if v >= 3}
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import itertools
 import random
+import types
 
+import pytest
 from pyspark.sql import functions as F
 
+from shelfwise import session
 from shelfwise.plans import ingest
 from shelfwise.plans.upsert import apply_order_batch, read_order_table
-from shelfwise.sources import read_table
-from shelfwise.sources.runs import latest_run
+from shelfwise.sources import read_table, register_views, write_report
+from shelfwise.sources.runs import latest_run, run_folder, write_run
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 ORDER_TABLE_SQL = """
@@ -73,3 +76,36 @@ def test_order_table_is_the_same_for_any_split_and_replay(spark, small_location,
             if i == 2:
                 apply_order_batch(spark, table, i, **kwargs)
         assert_same_rows(rows_of_spark(read_order_table(spark, table)), want)
+
+
+def test_newest_run_may_be_empty_and_must_be_complete(spark, tmp_path):
+    target = str(tmp_path / "report")
+    rows = spark.createDataFrame([(1, "a")], "id long, name string")
+    write_run(rows, target)
+    assert latest_run(spark, target).count() == 1
+    write_run(rows.limit(0), target)
+    assert latest_run(spark, target).count() == 0 and latest_run(spark, target).columns == ["id", "name"]
+    # a run that stopped before it was entered in the manifest
+    rows.write.parquet(run_folder(target))
+    assert latest_run(spark, target).count() == 0
+    for report in (rows, rows.limit(0)):
+        write_report(report, str(tmp_path / "csv"))
+        assert latest_run(spark, str(tmp_path / "csv"), "csv", header="true").count() == report.count()
+
+
+def test_tables_as_views_and_from_the_catalogue(spark, small_location, tmp_path):
+    stores = read_table(spark, small_location, "stores")
+    register_views({"stores": stores})
+    assert spark.table("stores").count() == stores.count()
+    spark.sql(f"CREATE DATABASE retail_under_test LOCATION '{tmp_path}'")
+    stores.write.mode("overwrite").saveAsTable("retail_under_test.stores")
+    assert read_table(spark, "catalog:retail_under_test", "stores").schema == stores.schema
+    spark.sql("DROP DATABASE retail_under_test CASCADE")
+
+
+def test_scratch_checkpoint_folder_only_for_local_sessions(monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda spark: (_ for _ in ()).throw(RuntimeError("spark.checkpoint.dir is not set")))
+    for master in ("yarn", "spark://host:7077", "local-cluster[2,1,1024]"):
+        cluster = types.SimpleNamespace(sparkContext=types.SimpleNamespace(master=master))
+        with pytest.raises(RuntimeError, match="not set"):
+            session.ensure_checkpoint_dir(cluster)
