@@ -189,7 +189,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
         needed.select(slot.alias("slot"))
         .groupBy(F.floor(F.col("slot") / 64).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, CAST(slot % 64 AS INT))")).alias("bits"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
     bits = np.zeros(FILTER_BITS // 64, np.uint64)
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
@@ -233,7 +233,7 @@ def similar_text_components(
         .agg(F.sum("seen").alias("seen"))
         .orderBy(F.desc("seen"), "shingle")
         .limit(FREQUENT)
-        .toPandas()
+        .toArrow().to_pandas()
     )
     frequent = top["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)

@@ -45,10 +45,10 @@ def _profiles(column: pa.Array) -> Iterator[np.ndarray]:
 
 def _separate(x: np.ndarray, y: np.ndarray, rounds: int = 100, penalty: float = 1e-3) -> np.ndarray:
     """Weights (the last is the bias) of a linear support vector machine with squared hinge loss."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    balance = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1))
-    curvature = 2 * np.linalg.norm((x * np.sqrt(balance)[:, None]).T @ (x * np.sqrt(balance)[:, None]), 2) + 2 * penalty
-    weights = ahead = np.zeros(x.shape[1])
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    balance = np.where(y > 0, 0.5 / max((y > 0).sum(), 1), 0.5 / max((y < 0).sum(), 1)).astype(np.float32)
+    curvature = 2 * np.linalg.norm((x * balance[:, None]).T @ x, 2) + 2 * penalty
+    weights = ahead = np.zeros(x.shape[1], np.float32)
     for k in range(rounds):
         short = np.maximum(0, 1 - y * (x @ ahead))
         step = ahead - (2 * penalty * ahead - 2 * x.T @ (balance * y * short)) / curvature
@@ -68,7 +68,7 @@ class LanguageModel:
         langs = np.array(languages, dtype=object)
         kin = np.array([families.get(lang, lang) for lang in languages], dtype=object)
         self.machines = {
-            pair: _separate(scaled[np.isin(labels, pair)], np.where(labels[np.isin(labels, pair)] == pair[0], 1.0, -1.0))
+            pair: _separate(scaled[np.isin(labels, pair)], np.where(labels[np.isin(labels, pair)] == pair[0], 1, -1).astype(np.float32))
             for labels, groups in ((kin, [list(self.members)]), (langs, list(self.members.values())))
             for group in groups
             for pair in combinations(group, 2)
@@ -103,7 +103,7 @@ def bounded_sample(rows: DataFrame, label: str, key: Column, most: int) -> DataF
 
 
 def fit_language_model(
-    labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000, families: dict[str, str] = FAMILIES
+    labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, families: dict[str, str] = FAMILIES
 ) -> LanguageModel | None:
     """Learn from about ``per_language`` texts of every language in ``labelled``.
 
@@ -121,10 +121,10 @@ def fit_language_model(
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["lang", "profile"])
 
     sample = bounded_sample(rows, "lang", F.col("text"), per_language).select("lang", F.explode(F.array("text", middle)).alias("text"))
-    got = sample.mapInArrow(run, "lang string, profile binary").toPandas().sort_values(["lang", "profile"])
+    got = sample.mapInArrow(run, "lang string, profile binary").toArrow().to_pandas().sort_values(["lang", "profile"])
     if got.empty:
         return None
-    profiles = np.frombuffer(b"".join(got["profile"]), np.float32).reshape(len(got), SLOTS).astype(np.float64)
+    profiles = np.frombuffer(b"".join(got["profile"]), np.float32).reshape(len(got), SLOTS)
     return LanguageModel(profiles, got["lang"].tolist(), families)
 
 

@@ -10,8 +10,10 @@ Tasks then look their own pieces up in the plan.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -34,24 +36,43 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 class WordEncoder(dict):
     """Little-endian 4-byte token ids of texts under a byte-level BPE tokenizer.
 
-    Such a tokenizer never joins a non-blank with a blank after it, so a text
-    can be cut there. Each different piece (blanks and the word after them) is
-    tokenised once and then looked up.
+    Such a tokenizer never joins a non-blank with a blank after it, nor a
+    letter with punctuation after it, so a text can be cut there. Each
+    different piece (blanks and the word after them) is tokenised once and
+    then looked up.
     """
 
-    _PIECES = re.compile(r"\s*\S+|\s+", re.ASCII)
+    _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+    _PIECES = re.compile(rf"\s*[{_LETTERS}]++(?=[\x00-/:-@\[-`{{-~]|\Z)|\s*\S+|\s+", re.ASCII)
+
+    _WORD = re.compile(rf"[ \n]?[{_LETTERS}]+")
 
     def __init__(self, tokenizer_file: str | None):
         from tokenizers import Tokenizer
 
         path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self._merger(os.path.splitext(path)[0] + ".tiktoken")
+
+    @staticmethod
+    def _merger(ranks_file: str):
+        """A faster encoder of single words, where the same vocabulary lies beside as a list of ranks."""
+        if not os.path.exists(ranks_file):
+            return None
+        from tiktoken import Encoding
+
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return Encoding("words", pat_str=r" ?\p{L}+|\s", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        found = self[piece] = np.array(ids, "<u4").tobytes()
+        if self.merge and self._WORD.fullmatch(piece):
+            ids = self.merge(piece)
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        found = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def encode(self, text: str | None) -> bytes:

@@ -122,7 +122,7 @@ def score_quality(
     is 0.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
-    sample = with_traits(bounded_sample(rows, "label", F.col("text"), per_label), ["label"], "text", quality_traits).toPandas()
+    sample = with_traits(bounded_sample(rows, "label", F.col("text"), per_label), ["label"], "text", quality_traits).toArrow().to_pandas()
     if sample.empty:
         return docs.select(F.col(id_col), F.lit(0.0).alias("score"))
     x, y = np.array(sample["traits"].tolist()), sample["label"].to_numpy(np.float64)
