@@ -6,11 +6,9 @@ and the latest delivery time. That state merges associatively (sums and
 maxima), so batches can arrive in any size and order, and shipments that
 arrive before their order wait in the table until it comes.
 
-Each merge writes a complete new snapshot under ``batch=<id>`` from the
-latest snapshot before it. Rerunning a batch after a stop rebuilds the
-same snapshot from the same predecessor as another attempt of that batch
-(nothing is deleted), so repeats change nothing. Snapshots are plain Parquet; a table format with MERGE
-would rewrite only the files a batch touches.
+A batch writes only its own orders' state (see ``shelfwise.sources.changes``);
+readers merge it with that of earlier batches. Repeating a batch changes
+nothing.
 """
 
 from __future__ import annotations
@@ -19,9 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
-from shelfwise.sources.runs import latest_snapshot, read_snapshots, snapshot_folder
-
-BATCH = "batch"
+from shelfwise.sources.changes import add_change, compact, read_changes
 
 STATE_SCHEMA = (
     "order_id bigint, _has_order boolean, customer_id bigint, store_id bigint, "
@@ -96,25 +92,14 @@ def apply_order_batch(
     orders: DataFrame | None = None,
     shipments: DataFrame | None = None,
 ) -> None:
-    """Merge one batch into the table as snapshot ``batch_id`` (ids must increase from run to run)."""
-    delta = order_batch_state(orders, shipments)
-    snaps = read_snapshots(spark, table_path, STATE_SCHEMA, BATCH)
-    if snaps is not None:
-        delta = latest_snapshot(snaps, BATCH, below=batch_id).unionByName(delta)
-    merged = merge_order_state(delta)
-    merged.write.mode("errorifexists").parquet(snapshot_folder(table_path, BATCH, batch_id))
+    """Merge one batch into the table (ids must increase from batch to batch; a repeated id replaces the first)."""
+    add_change(merge_order_state(order_batch_state(orders, shipments)), table_path, batch_id)
+    compact(spark, table_path, STATE_SCHEMA, merge_order_state)
 
 
 def read_order_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table: one row per known order from the latest snapshot."""
-    snaps = read_snapshots(spark, table_path, STATE_SCHEMA, BATCH)
-    if snaps is None:
-        return spark.createDataFrame(
-            [],
-            "order_id bigint, customer_id bigint, store_id bigint, order_datetime timestamp_ntz, "
-            "status string, shipments bigint, last_delivered_at timestamp_ntz",
-        )
-    current = latest_snapshot(snaps, BATCH)
+    """The current table: one row per known order."""
+    current = merge_order_state(read_changes(spark, table_path, STATE_SCHEMA))
     return current.filter("_has_order").select(
         "order_id",
         "customer_id",

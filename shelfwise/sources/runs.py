@@ -31,7 +31,7 @@ def run_folder(target: str, run_id: str | None = None) -> str:
     return f"{target.rstrip('/')}/{RUN}={run_id or new_run_id()}"
 
 
-def _manifest(target: str) -> str:
+def manifest_path(target: str) -> str:
     return f"{target.rstrip('/')}/_manifest"
 
 
@@ -41,51 +41,15 @@ def write_run(df: DataFrame, target: str, run_id: str | None = None, fmt: str =
     folder = run_folder(target, run_id)
     df.write.format(fmt).options(**options).mode("errorifexists").save(folder)
     entry = df.sparkSession.range(1).select(F.lit(run_id).alias(RUN), F.lit(df.schema.json()).alias("columns"))
-    entry.coalesce(1).write.mode("append").parquet(_manifest(target))
+    entry.coalesce(1).write.mode("append").parquet(manifest_path(target))
     return folder
 
 
 def latest_run(spark: SparkSession, target: str, fmt: str = "parquet", **options: str) -> DataFrame:
     """The newest complete run under ``target``, which may have no rows. CSV columns are read as text."""
-    runs = spark.read.schema(f"{RUN} string, columns string").parquet(_manifest(target))
+    runs = spark.read.schema(f"{RUN} string, columns string").parquet(manifest_path(target))
     newest = runs.orderBy(F.desc(RUN)).first()
     schema = StructType.fromJson(json.loads(newest["columns"]))
     if fmt == "csv":
         schema = StructType([StructField(f.name, StringType()) for f in schema])
     return spark.read.format(fmt).options(**options).schema(schema).load(run_folder(target, newest[RUN]))
-
-
-# Versioned keyed tables: one full snapshot per version (an epoch or a batch id).
-
-ATTEMPT = "attempt"
-
-
-def snapshot_folder(path: str, version_col: str, version: int) -> str:
-    """A new folder for one write of snapshot ``version``.
-
-    A replay of the same version writes another attempt next to the first
-    instead of deleting it; attempts of one version hold the same rows.
-    """
-    return f"{path.rstrip('/')}/{version_col}={version}/{ATTEMPT}={new_run_id()}"
-
-
-def read_snapshots(spark: SparkSession, path: str, schema: str, version_col: str) -> DataFrame | None:
-    """All snapshots under ``path`` with their version and attempt columns, or None if there are none."""
-    try:
-        return spark.read.schema(f"{schema}, {version_col} bigint, {ATTEMPT} string").parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def latest_snapshot(snaps: DataFrame, version_col: str, below: int | None = None) -> DataFrame:
-    """The newest snapshot (optionally only versions below ``below``), as plain rows."""
-    if below is not None:
-        snaps = snaps.filter(F.col(version_col) < below)
-    version = snaps.select(F.max(version_col)).first()[0]
-    if version is None:
-        return snaps.filter(F.lit(False)).drop(version_col, ATTEMPT)
-    of_version = snaps.filter(F.col(version_col) == version)
-    attempt = of_version.select(F.max(ATTEMPT)).first()[0]
-    return of_version.filter(F.col(ATTEMPT) == attempt).drop(version_col, ATTEMPT)

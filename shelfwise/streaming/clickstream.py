@@ -8,26 +8,22 @@ late it arrives, so that state grows with the number of distinct keys
 progress in a checkpoint folder and resumes from it after a stop.
 
 Results that change as late events arrive are keyed tables
-(``shelfwise.streaming.tables``): each micro-batch emits deltas and merges
-them into an epoch-versioned snapshot.
+(``shelfwise.sources.changes``): each micro-batch adds its own summed rows,
+and readers merge them.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shelfwise.operators.clickstream import CAMPAIGN_FUNNEL_SQL, FUNNEL_STAGES, session_key
+from shelfwise.operators.clickstream import CAMPAIGN_FUNNEL_SQL, FUNNEL_STAGES, campaign_funnel, session_campaign, session_key
 from shelfwise.operators.common import event_type
 from shelfwise.operators.engagement import payload_fields
+from shelfwise.sources.changes import add_change, compact, read_changes
 from shelfwise.sources.schema import RETAIL_SCHEMAS
-from shelfwise.streaming.tables import merge_into_snapshot, read_latest
 
 
 def event_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,6 +41,20 @@ def _run(writer, available_now: bool = True):
     return query
 
 
+def _keep_table(
+    rows: DataFrame, table_path: str, checkpoint_path: str, schema: str, merge: Callable[[DataFrame], DataFrame], available_now: bool
+):
+    """Add what every micro-batch of ``rows`` merges to, to a keyed table."""
+
+    def add_batch(batch: DataFrame, epoch: int) -> None:
+        add_change(merge(batch), table_path, epoch)
+
+    query = _run(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch), available_now)
+    if available_now:
+        compact(rows.sparkSession, table_path, schema, merge)
+    return query
+
+
 # Clean event table
 
 CLEAN_EVENT_COLUMNS = (
@@ -96,44 +106,15 @@ def web_events_stream_ingest(
 
 # Per-campaign funnel
 
-FUNNEL_COUNTS_SCHEMA = "campaign string, sessions bigint, views bigint, cart_adds bigint, checkouts bigint, purchases bigint"
-_DELTA_SCHEMA = FUNNEL_COUNTS_SCHEMA
-_DELTA_COLUMNS = ["campaign", "sessions", "views", "cart_adds", "checkouts", "purchases"]
-_SESSION_STATE_SCHEMA = "raw_campaign string, has_page_view int, has_add_to_cart int, has_checkout int, has_purchase int"
-
-
-def _campaign_of(raw: str | None) -> str:
-    text = raw if raw is not None else "unknown"
-    return text.strip(" ").split(",", 1)[0]
-
-
-def _session_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Update one session's campaign and stage flags; emit -1 for its old funnel row and +1 for the new one."""
-    old = tuple(state.get) if state.exists else None
-    raw = old[0] if old else None
-    seen = set()
-    for pdf in batches:
-        for value in pdf["utm_campaign"].dropna().tolist():
-            if value != "" and (raw is None or value < raw):
-                raw = value
-        seen.update(pdf["_type"].dropna().tolist())
-    flags = [max(old[i + 1] if old else 0, int(s in seen)) for i, s in enumerate(FUNNEL_STAGES)]
-    new = (raw, *flags)
-    if old == new:
-        return
-    rows = [[_campaign_of(raw), 1, *flags]]
-    if old is not None:
-        rows.append([_campaign_of(old[0]), -1, *[-int(f) for f in old[1:]]])
-    state.update(new)
-    yield pd.DataFrame(rows, columns=_DELTA_COLUMNS)
-
-
-def _sum_counts(df: DataFrame) -> DataFrame:
-    return df.groupBy("campaign").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("sessions", "views", "cart_adds", "checkouts", "purchases")]
-    )
+SESSIONS_SCHEMA = "session string, utm_campaign string, " + ", ".join(f"has_{s} int" for s in FUNNEL_STAGES)
+
+
+def _stage_flags() -> list[F.Column]:
+    return [F.max(f"has_{s}").alias(f"has_{s}") for s in FUNNEL_STAGES]
+
+
+def _merge_sessions(df: DataFrame) -> DataFrame:
+    return df.groupBy("session").agg(F.min("utm_campaign").alias("utm_campaign"), *_stage_flags())
 
 
 def streaming_campaign_funnel(
@@ -144,38 +125,24 @@ def streaming_campaign_funnel(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Keep per-campaign session funnel counts current as events arrive.
-
-    Each session's campaign and stage flags live in the state store, keyed
-    by session (no session holds more than one small state row). When a
-    late event changes a session, the job emits a retraction of its old
-    campaign row and an insertion of the new one; each micro-batch sums
-    those deltas per campaign and merges them into the counts table.
-    Repeated deliveries cannot change a session's state, so no separate
-    de-duplication is needed.
-    """
-    keyed = event_stream(spark, source, max_files_per_trigger).select(
-        session_key().alias("session"), "utm_campaign", event_type().alias("_type")
-    )
-    # ship the session function itself to the Python workers, so they need
-    # not have this package installed
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    deltas = keyed.groupBy("session").applyInPandasWithState(
-        _session_deltas, _DELTA_SCHEMA, _SESSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        merge_into_snapshot(_sum_counts(batch), table_path, epoch, FUNNEL_COUNTS_SCHEMA, _sum_counts)
+    """Keep every session's campaign and funnel stages current as events arrive.
 
-    writer = deltas.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(merge_batch)
-    return _run(writer, available_now)
+    A session's smallest campaign and its stages so far merge by minimum and
+    maximum. Each micro-batch therefore adds one small row per session it
+    has events of, and needs no state of earlier ones. A late event can move
+    its session to another campaign; repeated deliveries change nothing.
+    """
+    stages = [F.coalesce((event_type() == s).cast("int"), F.lit(0)).alias(f"has_{s}") for s in FUNNEL_STAGES]
+    campaign = F.when(F.col("utm_campaign") != "", F.col("utm_campaign")).alias("utm_campaign")
+    rows = event_stream(spark, source, max_files_per_trigger).select(session_key().alias("session"), campaign, *stages)
+    return _keep_table(rows, table_path, checkpoint_path, SESSIONS_SCHEMA, _merge_sessions, available_now)
 
 
 def read_campaign_funnel(spark: SparkSession, table_path: str) -> DataFrame:
-    """Current per-campaign counts: campaigns with at least one session."""
-    return read_latest(spark, table_path, FUNNEL_COUNTS_SCHEMA).filter(F.col("sessions") > 0).select(
-        "campaign", "views", "cart_adds", "checkouts", "purchases"
-    )
+    """Current counts of every campaign with at least one session."""
+    sessions = read_changes(spark, table_path, SESSIONS_SCHEMA).groupBy("session")
+    flags = sessions.agg(session_campaign().alias("campaign"), *_stage_flags())
+    return campaign_funnel(flags).select("campaign", "views", "cart_adds", "checkouts", "purchases")
 
 
 # Hourly counts
@@ -229,19 +196,11 @@ def streaming_hourly_event_counts(
         )
     )
 
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        merge_into_snapshot(_sum_hourly(batch), table_path, epoch, HOURLY_SCHEMA, _sum_hourly)
-
-    writer = (
-        events.unionByName(sessions)
-        .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(merge_batch)
-    )
-    return _run(writer, available_now)
+    return _keep_table(events.unionByName(sessions), table_path, checkpoint_path, HOURLY_SCHEMA, _sum_hourly, available_now)
 
 
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, HOURLY_SCHEMA)
+    return _sum_hourly(read_changes(spark, table_path, HOURLY_SCHEMA))
 
 
 # Customer last seen
@@ -293,19 +252,11 @@ def streaming_customer_last_seen(
         )
     )
 
-    def merge_batch(batch: DataFrame, epoch: int) -> None:
-        merge_into_snapshot(_merge_last_seen(batch), table_path, epoch, LAST_SEEN_SCHEMA, _merge_last_seen)
-
-    writer = (
-        events.unionByName(sessions)
-        .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(merge_batch)
-    )
-    return _run(writer, available_now)
+    return _keep_table(events.unionByName(sessions), table_path, checkpoint_path, LAST_SEEN_SCHEMA, _merge_last_seen, available_now)
 
 
 def read_customer_last_seen(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_latest(spark, table_path, LAST_SEEN_SCHEMA)
+    return _merge_last_seen(read_changes(spark, table_path, LAST_SEEN_SCHEMA))
 
 
 # SQL statements of the final tables: each equals a batch query over the whole table.

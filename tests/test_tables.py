@@ -13,6 +13,7 @@ from shelfwise import session
 from shelfwise.plans import ingest
 from shelfwise.plans.upsert import apply_order_batch, read_order_table
 from shelfwise.sources import read_table, register_views, write_report
+from shelfwise.sources import changes
 from shelfwise.sources.runs import latest_run, run_folder, write_run
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -93,6 +94,34 @@ def test_newest_run_may_be_empty_and_must_be_complete(spark, tmp_path):
         assert latest_run(spark, str(tmp_path / "csv"), "csv", header="true").count() == report.count()
 
 
+def test_changes_count_once_and_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "UNFOLDED", 2)
+    table, schema = str(tmp_path / "totals"), "key string, n bigint"
+
+    def add(version, *rows):
+        changes.add_change(spark.createDataFrame(rows, schema), table, version)
+
+    def merge(df):
+        return df.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def totals():
+        return sorted(rows_of_spark(merge(changes.read_changes(spark, table, schema))))
+
+    assert totals() == []
+    add(0, ("a", 1))
+    add(1, ("a", 2), ("b", 5))
+    add(1, ("a", 2), ("b", 5))  # repeated after a stop
+    # a change that stopped before it was entered in the manifest
+    spark.createDataFrame([("a", 100)], schema).write.parquet(run_folder(table))
+    assert totals() == [("a", 3), ("b", 5)]
+    add(2, ("b", 1))
+    changes.compact(spark, table, schema, merge)
+    assert changes.read_changes(spark, table, schema).count() == 2
+    add(2, ("b", 1))  # repeated after it was folded in
+    add(3, ("c", 1))
+    assert totals() == [("a", 3), ("b", 6), ("c", 1)]
+
+
 def test_tables_as_views_and_from_the_catalogue(spark, small_location, tmp_path):
     stores = read_table(spark, small_location, "stores")
     register_views({"stores": stores})
