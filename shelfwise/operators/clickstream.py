@@ -137,7 +137,6 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
     )
     tail = cut_lineage(
         join_spreading_hot_keys(later, viewed.withColumnRenamed("_reached", "_t1"), "session", "web_event_id")
-        .drop("web_event_id")
     )
     reached = viewed
     stages = [viewed.select("session", F.lit(1).alias("stage"))]
@@ -146,7 +145,7 @@ def ordered_session_funnel(events: DataFrame) -> DataFrame:
         if number == 2:
             candidates = of_stage.select("session", "_ts", F.col("_t1").alias("_reached"))
         else:
-            candidates = of_stage.select("session", "_ts").join(reached, "session")
+            candidates = join_spreading_hot_keys(of_stage.drop("_t1"), reached, "session", "web_event_id")
         reached = (
             candidates.filter(F.col("_ts") >= F.col("_reached"))
             .groupBy("session")
