@@ -245,3 +245,72 @@ def test_combo_sorts_numerically_and_missing_baseline(spark):
     assert (list(row.combo), row.combo_size) == ([2, 10], 2)
     scored = baskets.hero_bundle_scores(items, products, 1).first()
     assert (scored.combo, scored.solo_avg_basket, scored.uplift_pct, scored.score) == ("2,10", 0.0, None, None)
+
+
+def _three_orders(spark):
+    """Order 1 has two lines, a line returned twice and two parcels; order 2 is cancelled; order 3 has nothing."""
+    orders = make(spark, "shop_orders", [
+        order(1, customer=7, ts="2025-01-05 10:00:00", status=" Delivered"),
+        order(2, customer=7, ts="2025-01-01 10:00:00", status="CANCELLED"),
+        order(3, customer=7, ts="2025-02-01 00:00:00", status="created"),
+        order(4, customer=None),
+    ])
+    items = make(spark, "order_items", [line(10, 1, 1, 2, amount="20.00"), line(11, 1, 2, 1, amount="0.10"), line(12, 2, 1, 1, amount="99.00")])
+    returns = make(spark, "order_returns", [(10, 1, D("5.05")), (10, 1, D("5.05")), (11, 1, None), (12, 1, D("99.00"))])
+    return orders, items, returns
+
+
+def test_customer_summary_counts_repeated_returns_and_skips_cancelled_orders(spark):
+    orders, items, returns = _three_orders(spark)
+    customers = make(spark, "customers", [(7, "Lyon"), (8, None)])
+    got = sorted(tuple(r) for r in cohorts.customer_order_summary(customers, orders, items, returns).collect())
+    assert got == [
+        (7, 2, T("2025-01-05 10:00:00"), T("2025-02-01 00:00:00"), 20.1, 10.1, 10.0),
+        (8, 0, None, None, 0.0, 0.0, 0.0),
+    ]
+
+
+def test_fulfilment_status_is_undelivered_while_a_parcel_is(spark):
+    orders, items, returns = _three_orders(spark)
+    shipped, done = T("2025-01-06 00:00:00"), T("2025-01-08 00:00:00")
+    parcels = [(1, "a", D("1.00"), shipped, done), (1, "a", D("1.00"), done, None), (2, "a", D("1.00"), shipped, done)]
+    rows = fulfilment.order_fulfilment_status(orders, items, make(spark, "shipments", parcels), returns).collect()
+    assert sorted(tuple(r) for r in rows)[:3] == [
+        (1, "delivered", 2, 3, 20.1, 2, shipped, None, 3, 10.1),
+        (2, "cancelled", 1, 1, 99.0, 1, shipped, done, 1, 99.0),
+        (3, "created", 0, 0, 0.0, 0, None, None, 0, 0.0),
+    ]
+
+
+def test_rolling_revenue_spans_seven_calendar_days(spark):
+    days = ["2025-01-01 23:59:59", "2025-01-07 00:00:00", "2025-01-08 00:00:00"]
+    orders = make(spark, "shop_orders", [order(i, ts=day) for i, day in enumerate(days)] + [order(9, ts=days[0], status="cancelled")])
+    items = make(spark, "order_items", [line(0, 0, 1, amount="1.00"), line(1, 1, 1, amount="2.00"), line(2, 2, 1, amount="4.00"), line(3, 9, 1, amount="8.00")])
+    got = sorted(tuple(r) for r in trends.rolling_7day_revenue(orders, items).collect())
+    assert got == [(dt.date(2025, 1, 1), 1.0, 1.0), (dt.date(2025, 1, 7), 2.0, 3.0), (dt.date(2025, 1, 8), 4.0, 6.0)]
+
+
+def test_ordered_funnel_needs_each_stage_after_the_one_before(spark):
+    at = "2025-01-01 10:0{}:00".format
+    rows = [
+        # s: cart before the view does not count, the later one does; the purchase comes before the checkout
+        event(1, 1, "s", "add_to_cart", at(0), "x"), event(2, 1, "s", "page_view", at(1)), event(3, 1, "s", "add_to_cart", at(3)),
+        event(4, 1, "s", "purchase", at(4)), event(5, 1, "s", "checkout", at(5)),
+        # r: all stages at the same moment
+        *(event(6 + i, 2, "r", kind, at(2), "x") for i, kind in enumerate(["page_view", "add_to_cart", "checkout", " Purchase"])),
+        # events without a session are sessions of their own
+        event(10, 3, None, "page_view", at(1), "y"), event(11, 3, None, "add_to_cart", at(2), "y"), event(12, 3, "t", "page_view", None, "z"),
+    ]
+    got = sorted(tuple(r) for r in clickstream.ordered_session_funnel(make(spark, "web_events", rows)).collect())
+    assert got == [("x", 2, 2, 2, 1), ("y", 1, 0, 0, 0), ("z", 0, 0, 0, 0)]
+
+
+def test_stock_accumulates_over_months_with_movements(spark):
+    rows = [(1, 1, T("2025-01-31 23:00:00"), 5), (1, 1, T("2025-01-02 00:00:00"), 5), (1, 1, T("2025-03-01 00:00:00"), -12), (1, None, T("2025-03-01 00:00:00"), 7)]
+    got = sorted(tuple(r) for r in inventory.stock_on_hand(make(spark, "inventory_movements", rows)).collect())
+    assert got == [(1, 1, "2025-01", 10, 10), (1, 1, "2025-03", -12, -2)]
+
+
+def test_basket_sizes_count_a_product_once(spark):
+    items = make(spark, "order_items", [line(1, 1, 1), line(2, 1, 1), line(3, 2, 1), line(4, 3, 1), line(5, 3, 2)])
+    assert sorted(tuple(r) for r in baskets.basket_size_distribution(items).collect()) == [(1, 2, 66.67), (2, 1, 33.33)]
