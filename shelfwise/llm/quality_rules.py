@@ -142,15 +142,17 @@ def judge_quality(
     start = medians.select("*", *(F.lit(floors[i] if i == j else 0.0).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)))
     estimate = stored(start, "estimate")
     distance = _squared_distance(names)
+    # The tables of groups are stored before they are joined: with their size known, Spark sends small ones to
+    # the texts, and a source with very many texts is not gathered in one task.
     for _ in range(steps):
         measured = fit.join(estimate, keys).select(*keys, *names, distance.alias("distance"))
-        limits = measured.groupBy(*keys).agg(F.percentile_approx("distance", core_share).alias("limit"))
+        limits = stored(measured.groupBy(*keys).agg(F.percentile_approx("distance", core_share).alias("limit")), "limits")
         core = measured.join(limits, keys).where("distance <= limit")
         estimate = stored(_estimate(core, names, floors), "estimate")
     measured = fit.join(estimate, keys).select(*keys, distance.alias("distance"))
     # The core is tighter than its group. Its scale is corrected where typical distances come out too large.
     scale = measured.groupBy(*keys).agg(F.greatest(F.percentile_approx("distance", 0.5) / TYPICAL, F.lit(1.0)).alias("scale"))
-    judged = counted.join(estimate.join(scale, keys), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
+    judged = counted.join(stored(estimate.join(scale, keys), "estimate"), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"),
