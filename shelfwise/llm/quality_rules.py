@@ -1,9 +1,8 @@
 """Rejecting texts whose statistics are outliers among texts of their language and source.
 
 Means and covariances are easily spoilt by the very texts to be found. The
-minimum-covariance-determinant estimate takes them from the half or more of a
-group that lies closest together: distances are measured, the closest share is
-kept, both are estimated again from it, and so on. Texts are then judged by
+minimum-covariance-determinant estimate takes them from the half of a group
+that lies closest together: distances are measured, the closest half is kept, both are estimated again from it, and so on. Texts are then judged by
 their Mahalanobis distance from that core.
 """
 
@@ -110,7 +109,7 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
     source_col: str = "source",
-    core_share: float = 0.75,
+    core_share: float = 0.5,
     steps: int = 3,
     cutoff: float = CUTOFF,
 ) -> DataFrame:
@@ -121,7 +120,8 @@ def judge_quality(
     the words repeated), ``distance`` (squared; null if ``base_failed``) and
     ``kept``. Null languages and sources form groups of their own. Null and
     empty texts fail the base rules. A group of one text keeps it, as it has
-    nothing to differ from.
+    nothing to differ from. Outliers are found as long as they are fewer than
+    ``1 - core_share`` of their group, also when they are copies of each other.
     """
     names, keys = list(VECTOR), ["lang_key", "source_key"]
     source = docs.select(
@@ -142,10 +142,12 @@ def judge_quality(
     start = medians.select("*", *(F.lit(floors[i] if i == j else 0.0).alias(f"l_{i}_{j}") for i in range(len(names)) for j in range(i + 1)))
     estimate = stored(start, "estimate")
     distance = _squared_distance(names)
+    # Equal texts are equally far away. Told apart by a millionth, they cannot all enter a core that has room for some.
+    apart = 1 + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(1e6 * (1 << 20))
     # The tables of groups are stored before they are joined: with their size known, Spark sends small ones to
     # the texts, and a source with very many texts is not gathered in one task.
     for _ in range(steps):
-        measured = fit.join(estimate, keys).select(*keys, *names, distance.alias("distance"))
+        measured = fit.join(estimate, keys).select(*keys, *names, (distance * apart).alias("distance"))
         limits = stored(measured.groupBy(*keys).agg(F.percentile_approx("distance", core_share).alias("limit")), "limits")
         core = measured.join(limits, keys).where("distance <= limit")
         estimate = stored(_estimate(core, names, floors), "estimate")
