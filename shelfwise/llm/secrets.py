@@ -55,6 +55,15 @@ def random_stretch(value: str, window: int, least: float) -> tuple[int, int] | N
     return found
 
 
+def covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether the spans together leave nothing of that stretch."""
+    for first, last in sorted(s for s in spans if s[0] < end and start < s[1]):
+        if first > start:
+            return False
+        start = max(start, last)
+    return start >= end
+
+
 class SecretFinder:
     def __init__(self, allowed: list[str]):
         self.known = [(k, re.compile(p, re.ASCII | (re.I if k == "assign" else 0)), g, n) for k, (p, g, n) in KNOWN.items()]
@@ -73,7 +82,7 @@ class SecretFinder:
                 if self.allowed and self.allowed.fullmatch(m[0]):
                     continue
                 stretch = random_stretch(m[0], window, least)
-                if stretch and not any(s < m.end() and m.start() < e for s, _, _, e in found):
+                if stretch and not covered(m.start(), m.end(), [(s, e) for s, _, _, e in found]):
                     found.append((m.start(), order, "entropy", m.end()))
         return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
@@ -92,7 +101,8 @@ def find_secrets(docs: DataFrame, *, text_col: str = "text", allowed: list[str]
     """Add to ``docs`` the column ``into``: the secrets of every whole text.
 
     Each has a ``kind`` (``assign``, ``access``, ``hex`` or ``entropy``), a
-    ``start`` and an ``end`` (exclusive), counted in code points. With
+    ``start`` and an ``end`` (exclusive), counted in code points. Spans may
+    overlap: a random string with a known form inside has one of its own. With
     ``clean``, that column gets the text with its secrets blanked out; it may
     be the text column itself. Null texts have no secrets and stay null. A
     column that has one of these names already is replaced; all other columns
