@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .stored import stored
 
-#: Where a page names its canonical address or sends its reader on; the address is the first group.
+#: Where a page names canonical addresses or sends its reader on; the address is the first group.
 LINKS = [
     r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*\bhref=["']?([^"'\s>]+)""",
     r"""(?i)<link\b[^>]*\bhref=["']?([^"'\s>]+)[^>]*\brel=["']?canonical\b""",
-    r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=["']?([^"'\s>]+)""",
+    r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)""",
+    r"""(?i)<meta\b[^>]*\burl\s*=\s*["']?([^"'\s>]+)[^>]*\bhttp-equiv=["']?refresh\b""",
 ]
 
 
@@ -51,9 +52,33 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
-def _address(host: Column, path: Column) -> Column:
-    """One name for all spellings of an address: no scheme, query, fragment or closing slash."""
-    return F.concat(host, F.regexp_replace(path, "/+$", ""))
+def _address(url: Column) -> Column:
+    """One name for all spellings of an address: no scheme, fragment, dot segments or closing slash."""
+    path = path_of(url)
+    steps = F.aggregate(
+        F.split(path, "/"),
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == ".", done)
+        .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    plain = F.when(path.contains("/."), F.array_join(steps, "/")).otherwise(path)
+    query = F.regexp_extract(url, r"^(?s:.*?)://[^?#]*(\?[^#]+)", 1)
+    return F.when(host_of(url) != "", F.concat(host_of(url), F.regexp_replace(plain, "/+$", ""), F.when(query != "?", query).otherwise("")))
+
+
+def _resolved(target: Column, page: Column) -> Column:
+    """The whole address that ``target`` means on a page; null if it is none, as with ``mailto:``."""
+    site = F.regexp_extract(page, r"^((?s:.*?)://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(page), r"^((?s:.*)/)", 1)
+    return (
+        F.when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+        .when(target.startswith("/"), F.concat(site, target))
+        .when(target.startswith("?"), F.concat(site, path_of(page), target))
+        .when(~target.startswith("#"), F.concat(site, F.when(folder == "", "/").otherwise(folder), target))
+    )
 
 
 def filter_urls(
@@ -65,7 +90,9 @@ def filter_urls(
     becomes part of the query. The longest rule that fits a page decides. A
     page without one is blocked when it is connected, over canonical links,
     refreshes and known ``redirects(from_url, to_url)``, with a blocked
-    address and with no allowed one. All others are allowed.
+    address and with no allowed one. All others are allowed. All links of a
+    page count, relative ones from its own address. Addresses that differ in
+    their query are different pages.
 
     Returns one row per row of ``pages``: ``id_col``, ``host``, ``path``,
     ``rule`` (or null) and ``verdict``. A null address, or one without
@@ -73,26 +100,23 @@ def filter_urls(
     its page says.
     """
     url, html = F.col("url"), F.col("html")
+    found = [F.coalesce(F.regexp_extract_all(html, F.lit(pattern), F.lit(1)), F.array().cast("array<string>")) for pattern in LINKS]
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
-    target = F.coalesce(*(F.nullif(F.regexp_extract(html, pattern, 1), F.lit("")) for pattern in LINKS))
     judged = stored(
-        source.select("id", host_of(url).alias("host"), path_of(url).alias("path"), target.alias("target"))
-        .withColumn("address", _address(F.col("host"), F.col("path")))
+        source.select("id", "url", host_of(url).alias("host"), path_of(url).alias("path"), F.concat(*found).alias("targets"))
+        .withColumn("address", _address(url))
         .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)),
         "judged",
     )
-    absolute = F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target")).when(
-        F.col("target").startswith("/"), F.concat(F.lit("http://"), "host", "target")
-    ).otherwise(F.col("target"))
-    links = judged.where("host <> '' AND target IS NOT NULL").select(F.col("address").alias("a"), absolute.alias("to"))
+    # Inside an attribute, the & of a query is written as &amp;.
+    links = judged.where("host <> '' AND size(targets) > 0").select("url", F.explode("targets").alias("to")).withColumn("to", F.regexp_replace("to", "&amp;", "&"))
     if redirects is not None:
-        known = redirects.select(_address(host_of(F.col("from_url")), path_of(F.col("from_url"))).alias("a"), F.col("to_url").alias("to"))
-        links = links.union(known.where("a <> ''"))
-    links = links.select("a", _address(host_of(F.col("to")), path_of(F.col("to"))).alias("b")).where("b <> '' AND a <> b")
+        links = links.union(redirects.select("from_url", "to_url"))
+    links = links.select(_address(url).alias("a"), _address(_resolved(F.col("to"), url)).alias("b")).where("a <> b")
 
     aliases = connected_components(links)
-    host = F.substring_index("id", "/", 1)
-    path = F.concat(F.expr("substring(id, length(substring_index(id, '/', 1)) + 1)"), F.lit("/"))
+    host = F.regexp_extract("id", "^[^/?]*", 0)
+    path = F.concat(F.regexp_extract("id", "^[^/?]*([^?]*)", 1), F.lit("/"))
     ruled = aliases.withColumn("verdict", matching_rule(host, path, rules)["verdict"])
     spread = ruled.groupBy("component").agg(F.min("verdict").alias("inherited")).where("inherited = 'block'")
     blocked = aliases.join(spread, "component").select(F.col("id").alias("address"), "inherited")
