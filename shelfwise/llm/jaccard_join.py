@@ -14,6 +14,11 @@ forms few pairs:
   Sets found to be highly similar to it inherit its links, so the rest of the
   list is only compared across groups that are still apart.
 
+Connected groups are known then, and every link lies within one. The number of
+links of each text is counted there: a group's sets are dealt into tiles of
+bounded size, and for every two tiles the overlaps of all their sets come from
+one product of matrices, so no table of pairs is made.
+
 Which shingles count as rare only decides how much work is skipped: any order
 gives the same links. It comes from counts over all texts, kept for at most
 ``FREQUENT`` shingles, so the table sent to every task has a fixed bound.
@@ -47,6 +52,13 @@ COUNTED = 3_000_000
 #: Slots over which the shingles of a set are counted, one byte each.
 SLOTS = 256
 
+#: Sets and shingles in a tile, about; a task holds two tiles.
+TILE_SETS = 2048
+TILE_SHINGLES = 1 << 20
+
+#: Shingles in one product of matrices.
+COLUMNS = 2048
+
 #: Bits of the filter that picks the texts whose sets are needed.
 FILTER_BITS = 1 << 23
 
@@ -166,19 +178,19 @@ def _sets(width: int, bits: np.ndarray):
         for batch in batches:
             slots = batch.column(2).to_numpy()
             wanted = batch.filter(pa.array((bits[slots >> 6] >> (slots & 63).astype(np.uint64)) & np.uint64(1) == 1))
-            found = [x.view(np.int64) for x in shingle_sets(wanted.column(1), width)]
+            found = list(shingle_sets(wanted.column(1), width))
             ends = np.cumsum([0, *map(len, found)])
-            values = np.concatenate(found) if found else np.zeros(0, np.int64)
+            values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
             yield pa.record_batch(
-                [wanted.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
-                names=["id", "shingles"],
+                [wanted.column(0), pa.array(map(_signature, found), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
+                names=["id", "signature", "shingles"],
             )
 
     return run
 
 
-def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` of text ids whose sets overlap enough.
+def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Those of ``pairs(a, b)`` of text ids whose sets overlap enough, and the sets of all pairs.
 
     The ids are first folded into a bit filter of fixed size, so only texts
     that may be needed are cut into shingles again and sent on.
@@ -195,18 +207,68 @@ def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> Dat
     bits[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     kind = texts.schema["id"].dataType.simpleString()
     sets = texts.select("id", "text", slot.alias("slot")).mapInArrow(
-        _sets(width, bits), f"id {kind}, shingles array<bigint>"
+        _sets(width, bits), f"id {kind}, signature bigint, shingles array<bigint>"
     )
     sets = stored(sets, "sets")
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
     enough = (100 + percent) * shared >= percent * (F.size("left") + F.size("right"))
-    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b")
+    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b"), sets
+
+
+def _count_in_tiles(percent: int):
+    """Per set of two tiles (or of one), the texts of the other tile whose sets overlap enough."""
+
+    def run(table: pa.Table) -> pa.Table:
+        keys = np.stack([table[c].to_numpy() for c in ("signature", "n_shingles")])
+        table = table.take(np.unique(keys, axis=1, return_index=True)[1])
+        signatures, sizes, copies, tiles = (table[c].to_numpy() for c in ("signature", "n_shingles", "copies", "tile"))
+        low, high = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
+        if table["low"][0] != table["high"][0] and len(low) == len(tiles):
+            high = high[:0]
+        values = table["shingles"].combine_chunks().flatten().to_numpy()
+        _, column, seen = np.unique(values, return_inverse=True, return_counts=True)
+        # A shingle of one set alone is in no overlap.
+        common = seen > 1
+        owner, column = np.repeat(np.arange(len(sizes)), sizes)[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        order = np.argsort(column, kind="stable")
+        owner, column = owner[order], column[order]
+        shared = np.zeros((len(low), len(high)), np.float32)
+        for start in range(0, int(common.sum()), COLUMNS):
+            a, b = np.searchsorted(column, [start, start + COLUMNS])
+            has = np.zeros((len(sizes), min(COLUMNS, int(common.sum()) - start)), np.float32)
+            has[owner[a:b], column[a:b] - start] = 1
+            shared += has[low] @ has[high].T
+        linked = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[low][:, None] + sizes[high])
+        found = np.zeros(len(sizes), np.int64)
+        if table["low"][0] == table["high"][0]:
+            np.fill_diagonal(linked, False)
+        else:
+            found[high] = copies[low] @ linked
+        found[low] = linked @ copies[high]
+        return pa.table({"n_shingles": sizes, "signature": signatures, "near": found})
+
+    return run
+
+
+def _near_texts(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """For every set with links, how many texts have a different set that overlaps enough."""
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
+    groups = member.groupBy("component").agg(F.count("*").alias("n_sets"), tiles.alias("tiles")).where("n_sets > 1")
+    placed = member.join(groups, "component").withColumn("tile", F.pmod(F.xxhash64("signature"), "tiles").cast("int"))
+    dealt = (
+        sets.select(F.size("shingles").cast("bigint").alias("n_shingles"), "signature", "shingles")
+        .join(placed, ["n_shingles", "signature"])
+        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
+        .select("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "n_shingles", "signature", "copies", "shingles")
+    )
+    counted = dealt.groupBy("component", "low", "high").applyInArrow(_count_in_tiles(percent), "n_shingles bigint, signature bigint, near bigint")
+    return counted.groupBy("n_shingles", "signature").agg(F.sum("near").alias("near"))
 
 
 def similar_text_components(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80, count_links: bool = False
 ) -> DataFrame:
     """Group texts that are connected by links of at least ``percent`` Jaccard similarity.
 
@@ -216,7 +278,8 @@ def similar_text_components(
     whole sequence as its only shingle. Null, empty and blank texts have no
     shingles and are linked with nothing, so they keep their own id. Rows
     with a repeated id are all returned; null ids are never a component's id
-    unless it has no other. Other columns of ``docs`` are not read.
+    unless it has no other. With ``count_links``, ``n_links`` is added: how many
+    other rows a text is linked with, copies included. Other columns of ``docs`` are not read.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -260,7 +323,7 @@ def similar_text_components(
         return F.expr(f"{100 + percent} * least({n1} - {p1}, {n2} - {p2}) >= {percent} * ({n1} + {n2})")
 
     classes = stored(
-        per_text.where("n_shingles > 0").groupBy("n_shingles", "signature").agg(F.min("id").alias("id")), "classes"
+        per_text.where("n_shingles > 0").groupBy("n_shingles", "signature").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "classes"
     )
     by_signature = classes.select("signature", "id")
     spreads = described.where("spread IS NOT NULL").select("id", "spread", F.col("n_shingles").alias("size"))
@@ -290,7 +353,8 @@ def similar_text_components(
         ),
         "pairs",
     )
-    links = stored(_linked(texts, to_first, width, percent), "links")
+    links, sets = _linked(texts, to_first, width, percent)
+    links = stored(links, "links")
     found = connected_components(links)
 
     grouped = by_signature.join(found, "id", "left").select(
@@ -313,11 +377,16 @@ def similar_text_components(
         .distinct()
     )
     rest = stored(with_ids(across).join(to_first, ["a", "b"], "left_anti"), "pairs")
-    components = connected_components(links.union(_linked(texts, rest, width, percent)))
+    more_links, more_sets = _linked(texts, rest, width, percent)
+    components = connected_components(links.union(more_links))
 
     member = classes.join(components, "id", "left").select(
-        "n_shingles", "signature", F.coalesce("component", "id").alias("component")
-    )
-    return per_text.join(member, ["n_shingles", "signature"], "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
+        "n_shingles", "signature", "copies", F.coalesce("component", "id").alias("component")
     )
+    result = [F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")]
+    if count_links:
+        member = stored(member, "members")
+        near = _near_texts(member, sets.union(more_sets), percent)
+        member = member.join(near, ["n_shingles", "signature"], "left")
+        result.append(F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)).alias("n_links"))
+    return per_text.join(member, ["n_shingles", "signature"], "left").select(*result)

@@ -65,8 +65,8 @@ def page_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Groups of documents connected by 80 percent or more of shared five-word shingles."""
-    return similar_text_components(_table(spark, location, "documents"))
+    """Groups of documents connected by 80 percent or more of shared five-word shingles, and each one's number of links."""
+    return similar_text_components(_table(spark, location, "documents"), count_links=True)
 
 
 def toxicity_of_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from shelfwise.llm import jaccard_join
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.decontamination import benchmark_overlap
 from shelfwise.llm.jaccard_join import similar_text_components
@@ -61,8 +62,25 @@ def test_similar_texts_match_brute_force(spark):
     assert len(links) >= 8
 
 
+@pytest.mark.parametrize("tile", [2048, 7])
+def test_links_within_groups_match_brute_force(spark, monkeypatch, tile):
+    monkeypatch.setattr(jaccard_join, "TILE_SETS", tile)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(80)]
+    near = [" ".join(f"x{rng.randrange(9)}" if i in at else w for i, w in enumerate(base)) for at in (rng.sample(range(80), rng.randint(0, 3)) for _ in range(40))]
+    texts = [*_made_up_texts(), *near, *near[:5]]
+    sets = [_shingles(t) for t in texts]
+    linked = lambda a, b: a and 100 * len(a & b) >= 80 * len(a | b)
+    want = {i: sum(i != j and bool(linked(a, b)) for j, b in enumerate(sets)) for i, a in enumerate(sets)}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = similar_text_components(docs, count_links=True).collect()
+    assert {r["doc_id"]: r["n_links"] for r in got} == want
+    assert len({want[i] for i in range(len(texts) - 45, len(texts))}) > 5
+
+
 def test_similar_texts_of_nothing(spark):
-    assert similar_text_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    nothing = spark.createDataFrame([], "doc_id long, text string")
+    assert similar_text_components(nothing).count() == similar_text_components(nothing, count_links=True).count() == 0
 
 
 @pytest.mark.parametrize("links", [[], [(1, 1)], [(i + 1, i) for i in range(40)], [(99, i) for i in range(30)] + [(200, 201), (None, 5)]])
