@@ -25,8 +25,15 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Set ``lang`` to the language each text is written in; texts in none are dropped."""
-    found = identify_language(docs, fit_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    """Set ``lang`` to the language each text is written in; texts in none are dropped.
+
+    Languages are learned from the documents that name theirs. If none does,
+    all texts with letters are kept and ``lang`` stays as it is.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
     known = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
     return docs.join(known, "doc_id").select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
