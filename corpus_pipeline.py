@@ -19,9 +19,13 @@ from shelfwise.llm.secrets import find_secrets
 from shelfwise.llm.stored import stored
 
 
-def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``; rows without an id cannot be traced and go."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+#: Name of the column that tells rows apart while a stage runs.
+ROW = "_row"
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Rows are known by a hash of id and text, as ids may be null or repeated."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -33,21 +37,26 @@ def identify_languages(spark: SparkSession, docs: DataFrame, location: str) -> D
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(docs, model).where(F.col("lang_pred") != UNDETERMINED)
-    known = found.groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
-    return docs.join(known, "doc_id").select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    found = identify_language(_with_row(docs), model, id_col=ROW).where(F.col("lang_pred") != UNDETERMINED)
+    known = found.groupBy(ROW).agg(F.min("lang_pred").alias("lang_pred"))
+    return _with_row(docs).join(known, ROW).select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = similar_text_components(docs)
-    return _keep(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of every group of near duplicates; any id goes before none."""
+    rows = _with_row(docs)
+    groups = similar_text_components(rows, id_col=ROW).select(ROW, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    kept = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(first.alias(ROW))
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
     items = spark.read.parquet(f"{location}/benchmark.parquet")
-    return _keep(docs, benchmark_overlap(docs, items).where("n_hit = 0"))
+    rows = _with_row(docs)
+    clean = benchmark_overlap(rows, items, id_col=ROW).where("n_hit = 0")
+    return rows.join(clean.select(ROW).distinct(), ROW, "left_semi").select(*docs.columns)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -44,6 +44,14 @@ def test_stages_keep_unlabelled_documents(spark, unlabelled, place, stage, kept)
         assert rows[3]["text"] == "my [SECRET] is here" and rows[5]["text"] is None
 
 
+def test_null_and_repeated_ids_lose_no_documents(spark, place):
+    texts = [(None, "the first text has no id"), (None, "nor has this other one"), (7, "two texts share"), (7, "an id by mistake"), (8, "The first text has no ID")]
+    docs = spark.createDataFrame([(i, t, "en", None, None) for i, t in texts], SCHEMA)
+    found = lambda stage: sorted(r["text"] for r in stage(spark, docs, place).collect())
+    assert found(corpus_pipeline.identify_languages) == found(corpus_pipeline.drop_benchmark_passages) == sorted(t for _, t in texts)
+    assert found(corpus_pipeline.drop_similar) == sorted(t for _, t in texts[1:])
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_unlabelled_documents_are_packed(spark, unlabelled, place):
     assert {r["doc_id"] for r in corpus_pipeline.pack(spark, unlabelled, place).collect()} == set(range(6))
