@@ -72,8 +72,7 @@ def similar_documents(spark: SparkSession, location: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, location: str) -> DataFrame:
     """Toxicity score of every document; a fifth of the labels is kept from learning."""
     docs, held = _table(spark, location, "documents").select("doc_id", "text"), _fold(5) == 0
-    labelled = docs.where(~held).join(_table(spark, location, "labels").select("doc_id", "toxic"), "doc_id")
-    scored = score_toxicity(docs, labelled)
+    scored = score_toxicity(docs, _table(spark, location, "labels").where(~held))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -85,8 +84,7 @@ def tokens_of_documents(spark: SparkSession, location: str) -> DataFrame:
 def quality_of_documents(spark: SparkSession, location: str) -> DataFrame:
     """Quality score of every document; a quarter of the labels is kept from learning."""
     docs, held = _table(spark, location, "documents").select("doc_id", "text"), _fold(4) == 2
-    labelled = docs.where(~held).join(_table(spark, location, "labels").select("doc_id", "quality"), "doc_id")
-    scored = score_quality(docs, labelled)
+    scored = score_quality(docs, _table(spark, location, "labels").where(~held))
     return scored.select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -13,9 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .stored import stored
 from .words import text_bytes
 
 #: Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
@@ -30,6 +31,9 @@ SLOTS = 1024
 
 UNDETERMINED = "und"
 
+#: Languages whose shares every task may hold.
+MOST_LANGUAGES = 10_000
+
 _LOWER = np.arange(256, dtype=np.int32)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -95,23 +99,24 @@ class LanguageModel:
         return language, float(sure * surely)
 
 
-def bounded_sample(rows: DataFrame, label: str, key: Column, most: int) -> DataFrame:
-    """About ``most`` rows of every label (all, if it has fewer), picked by a hash of ``key``."""
-    share = rows.groupBy(label).agg((F.lit(float(most)) / F.count("*")).alias("share"))
-    picked = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return rows.join(share, label).where(picked).drop("share")
+def _shares(rows: DataFrame, most: int) -> DataFrame:
+    """Per language the share of its rows that gives ``most`` of them; sent to every task if the languages are few."""
+    share = stored(rows.groupBy("lang").agg((F.lit(float(most)) / F.count("*")).alias("share")), "shares")
+    return F.broadcast(share) if share.count() <= MOST_LANGUAGES else share
 
 
 def fit_language_model(
-    labelled: DataFrame, *, text_col: str = "text", lang_col: str = "lang", per_language: int = 400, families: dict[str, str] = FAMILIES
+    labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 400, families: dict[str, str] = FAMILIES
 ) -> LanguageModel | None:
-    """Learn from about ``per_language`` texts of every language in ``labelled``.
+    """Learn from about ``per_language`` texts of every language in ``labelled``, picked by a hash of ``id_col`` and text.
 
     Short runs of words of the same texts are learned from as well, so that
     short texts are told apart too. Rows without text or language are left
     out; without any rows there is no model.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = labelled.select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(id_col, text_col, F.lit(17)), F.lit(1_000_000)).alias("draw")
+    ).where("text IS NOT NULL AND lang IS NOT NULL")
     words = F.split("text", " ")
     middle = F.array_join(F.slice(words, F.floor(F.size(words) / 2).cast("int") + 1, 6), " ")
 
@@ -120,7 +125,8 @@ def fit_language_model(
             found = [p.astype(np.float32).tobytes() for p in _profiles(batch.column(1))]
             yield pa.record_batch([batch.column(0), pa.array(found, pa.binary())], names=["lang", "profile"])
 
-    sample = bounded_sample(rows, "lang", F.col("text"), per_language).select("lang", F.explode(F.array("text", middle)).alias("text"))
+    picked = rows.join(_shares(rows, per_language), "lang").where("draw < share * 1000000")
+    sample = picked.select("lang", F.explode(F.array("text", middle)).alias("text"))
     got = sample.mapInArrow(run, "lang string, profile binary").toArrow().to_pandas().sort_values(["lang", "profile"])
     if got.empty:
         return None

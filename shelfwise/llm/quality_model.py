@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .language import bounded_sample
+from .samples import labelled_sample
 from .traits import byte_kinds, with_traits
 
 _WORDS = re.compile(r"\S+")
@@ -60,28 +60,29 @@ def _leaves(gain: np.ndarray, weight: np.ndarray, depth: int, out: np.ndarray, f
 class AdditiveModel:
     """Tables over binned traits, and over pairs of coarser bins."""
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, *, bins: int = 32, coarse: int = 8, pairs: int = 6, rounds: int = 60, rate: float = 0.15):
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray, *, bins: int = 32, coarse: int = 8, pairs: int = 6, rounds: int = 60, rate: float = 0.15):
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
         self.coarse = [np.unique(np.quantile(c, np.linspace(0, 1, coarse + 1)[1:-1])) for c in x.T]
         self.width = coarse
-        share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+        weight = weight / weight.mean()
+        share = np.clip(np.average(y, weights=weight), 1e-3, 1 - 1e-3)
         self.base = float(np.log(share / (1 - share)))
         self.tables = [np.zeros(len(e) + 1) for e in self.edges]
         self.pairs: dict[tuple[int, int], np.ndarray] = {}
         places, total = self._places(x), np.full(len(y), self.base)
         for _ in range(rounds):
             for table, at in zip(self.tables, places):
-                total += self._boost(table, at, y, total, 2, rate)
+                total += self._boost(table, at, y, weight, total, 2, rate)
         found = {}
         for a, b in combinations(range(x.shape[1]), 2):
-            gain, weight = self._sums(self._cell(x, a, b), y, total, coarse * coarse)
-            found[a, b] = float((gain**2 / (weight + 5)).sum())
+            gain, mass = self._sums(self._cell(x, a, b), y, weight, total, coarse * coarse)
+            found[a, b] = float((gain**2 / (mass + 5)).sum())
         for pair in sorted(found, key=lambda p: (-found[p], p))[:pairs]:
             self.pairs[pair] = np.zeros(coarse * coarse)
         cells = {pair: self._cell(x, *pair) for pair in self.pairs}
         for _ in range(rounds // 2):
             for pair, table in self.pairs.items():
-                total += self._boost(table, cells[pair], y, total, 3, rate)
+                total += self._boost(table, cells[pair], y, weight, total, 3, rate)
 
     def _places(self, x: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(e, c, "right") for e, c in zip(self.edges, x.T)]
@@ -90,13 +91,13 @@ class AdditiveModel:
         return np.searchsorted(self.coarse[a], x[:, a], "right") * self.width + np.searchsorted(self.coarse[b], x[:, b], "right")
 
     @staticmethod
-    def _sums(at: np.ndarray, y: np.ndarray, total: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    def _sums(at: np.ndarray, y: np.ndarray, weight: np.ndarray, total: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         p = 1 / (1 + np.exp(-total))
-        return np.bincount(at, y - p, size), np.bincount(at, p * (1 - p), size)
+        return np.bincount(at, weight * (y - p), size), np.bincount(at, weight * p * (1 - p), size)
 
-    def _boost(self, table: np.ndarray, at: np.ndarray, y: np.ndarray, total: np.ndarray, depth: int, rate: float) -> np.ndarray:
+    def _boost(self, table: np.ndarray, at: np.ndarray, y: np.ndarray, weight: np.ndarray, total: np.ndarray, depth: int, rate: float) -> np.ndarray:
         step = np.zeros(len(table))
-        _leaves(*self._sums(at, y, total, len(table)), depth, step)
+        _leaves(*self._sums(at, y, weight, total, len(table)), depth, step)
         table += rate * step
         return rate * step[at]
 
@@ -110,22 +111,21 @@ class AdditiveModel:
 
 
 def score_quality(
-    docs: DataFrame, labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", per_label: int = 8000
+    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", per_label: int = 8000
 ) -> DataFrame:
     """Score every whole text from 0 to 1; higher is likelier good.
 
-    The model is learned from the traits of about ``per_label`` texts of each
-    label (0 or 1) of ``labelled``, which has ``text_col`` and ``label_col``;
-    both labels weigh as much as they are found in that sample. Returns one
-    row per row of ``docs`` with ``id_col`` and ``score``. Null and empty
-    texts are scored as texts without words. Without any examples every score
-    is 0.
+    The model is learned from the texts of at most ``per_label`` ids of each
+    label (0 or 1) in ``labels``, which has ``id_col`` and ``label_col``; they
+    are weighted to stand for all labelled ones. Returns one row per row of
+    ``docs`` with ``id_col`` and ``score``. Null and empty texts are scored as
+    texts without words. Without any examples every score is 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
-    sample = with_traits(bounded_sample(rows, "label", F.col("text"), per_label), ["label"], "text", quality_traits).toArrow().to_pandas()
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col, per_label)
+    sample = with_traits(sample, ["label", "weight"], "text", quality_traits).toArrow().to_pandas()
     if sample.empty:
         return docs.select(F.col(id_col), F.lit(0.0).alias("score"))
-    x, y = np.array(sample["traits"].tolist()), sample["label"].to_numpy(np.float64)
+    x, y, weight = np.array(sample["traits"].tolist()), sample["label"].to_numpy(np.float64), sample["weight"].to_numpy()
     order = np.lexsort((*x.T, y))
-    model = AdditiveModel(x[order], y[order])
+    model = AdditiveModel(x[order], y[order], weight[order])
     return with_traits(docs, [id_col], text_col, quality_traits, model.score)

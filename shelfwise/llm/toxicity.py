@@ -9,7 +9,6 @@ trees' output into a probability.
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -18,7 +17,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .language import bounded_sample
+from .samples import labelled_sample
 from .stored import stored
 from .traits import LETTERS, byte_kinds, with_traits
 
@@ -45,17 +44,23 @@ class Lexicon:
         self.words, self.stems = words, stems
 
     @classmethod
-    def learn(cls, texts: list[tuple[str, int]], ratio: float = 20.0, least: int = 3) -> Lexicon:
-        kinds: list[frozenset[str]] = []
-        size = Counter(label for _, label in texts)
-        for cut in (lambda w: w, lambda w: w[:STEM] if len(w) > STEM else ""):
-            seen = {0: Counter(), 1: Counter()}
-            for text, label in texts:
-                seen[label].update({cut(w) for w in LETTERS.findall(text.lower())})
-            kinds.append(frozenset(
-                w for w, n in seen[1].items() if w and n >= least and n / size[1] > ratio * (seen[0][w] + 2) / (size[0] + 2)
-            ))
-        return cls(*kinds)
+    def learn(cls, examples: DataFrame, ratio: float = 20.0, least: int = 3) -> Lexicon:
+        """Compare in how many texts of ``examples(text, label)`` of either label every word and stem is found."""
+        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
+        stems = F.array_distinct(F.transform(F.filter("words", lambda w: F.length(w) > STEM), lambda w: F.left(w, F.lit(STEM))))
+        size = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+        found = (
+            examples.select("label", words.alias("words"))
+            .select("label", F.explode(F.concat(
+                F.transform("words", lambda w: F.struct(F.lit(False).alias("stem"), w.alias("word"))),
+                F.transform(stems, lambda w: F.struct(F.lit(True).alias("stem"), w.alias("word"))),
+            )).alias("at"))
+            .groupBy("at").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("other"))
+            .where(F.col("toxic") >= least)
+            .where(F.col("toxic") / size.get(1, 1) > ratio * (F.col("other") + 2) / (size.get(0, 0) + 2))
+            .select("at.*").collect()
+        )
+        return cls(*(frozenset(r["word"] for r in found if r["stem"] == stem) for stem in (False, True)))
 
     def marks(self, word: str) -> bool:
         return word in self.words or (len(word) > STEM and word[:STEM] in self.stems)
@@ -82,31 +87,29 @@ class Lexicon:
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 6000
+    docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", per_label: int = 6000
 ) -> DataFrame:
     """Score every whole text from 0 to 1; higher is likelier toxic.
 
-    Learns from about ``per_label`` texts of each label (0 or 1) of
-    ``labelled``, which has ``text_col`` and ``label_col``. Two thirds of them
-    teach the lexicon and the trees, the rest the calibration. Returns one row
-    per row of ``docs`` with ``id_col`` and ``score``. Null and empty texts
-    are scored as texts without words. With examples of one label only (or
-    none) every score is the share of toxic examples, or 0.
+    Learns from the texts of at most ``per_label`` ids of each label (0 or 1)
+    in ``labels``, which has ``id_col`` and ``label_col``; they are weighted to
+    stand for all labelled ones. Two thirds of them teach the lexicon and the
+    trees, the rest the calibration. Returns one row per row of ``docs`` with
+    ``id_col`` and ``score``. Null and empty texts are scored as texts without
+    words. With examples of one label only (or none) every score is the share
+    of toxic examples, or 0.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text IS NOT NULL AND label IN (0, 1)")
     sample = stored(
-        bounded_sample(rows, "label", F.col("text"), per_label).withColumn("teaches", F.pmod(F.xxhash64("text", F.lit(3)), F.lit(3)) > 0), "sample"
+        labelled_sample(docs, labels, id_col, text_col, label_col, per_label).withColumn("teaches", F.pmod(F.xxhash64("text", F.lit(3)), F.lit(3)) > 0), "sample"
     )
-    taught = [(r[0], r[1]) for r in sample.where("teaches").select("text", "label").toLocalIterator()]
-    known = {label for _, label in taught}
+    known = {r["label"] for r in sample.where("teaches").select("label").distinct().collect()}
     if len(known) < 2:
         return docs.select(F.col(id_col), F.lit(float(max(known, default=0))).alias("score"))
-    lexicon = Lexicon.learn(sorted(taught))
-    del taught
+    lexicon = Lexicon.learn(sample.where("teaches").select("text", "label"))
 
-    examples = stored(with_traits(sample, ["label", "teaches"], "text", lexicon.traits), "examples")
+    examples = stored(with_traits(sample, ["label", "weight", "teaches"], "text", lexicon.traits), "examples")
     examples = examples.withColumn("features", array_to_vector("traits"))
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(examples.where("teaches"))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=3, stepSize=0.3, seed=7).fit(examples.where("teaches"))
 
     def margins(table: DataFrame) -> DataFrame:
         return trees.transform(table).withColumn("margin", vector_to_array("probability")[1])
@@ -114,7 +117,7 @@ def score_toxicity(
     held = margins(examples.where("NOT teaches"))
     if held.select("label").distinct().count() < 2:
         held = margins(examples)
-    curve = IsotonicRegression(labelCol="label", featuresCol="margin").fit(held.select("label", "margin"))
+    curve = IsotonicRegression(labelCol="label", featuresCol="margin", weightCol="weight").fit(held.select("label", "margin", "weight"))
     scored = margins(with_traits(docs, [id_col], text_col, lexicon.traits).withColumn("features", array_to_vector("traits")))
     # Isotonic curves have flat ends; a little of the margin keeps the order of scores within them.
     calibrated = curve.transform(scored.select(id_col, "margin"))
