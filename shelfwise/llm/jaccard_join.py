@@ -14,14 +14,16 @@ forms few pairs:
   Sets found to be highly similar to it inherit its links, so the rest of the
   list is only compared across groups that are still apart.
 
-Connected groups are known then, and every link lies within one. The number of
-links of each text is counted there: a group's sets are dealt into tiles of
-bounded size, and for every two tiles the overlaps of all their sets come from
-one product of matrices, so no table of pairs is made.
+Connected groups are known then, and every link lies within one. How many links
+each text has is derived there from one leading set of the group, the one with
+most links: its overlaps with the others say for almost every two of them that
+they are linked, or cannot be. Such links are counted by adding up ranks, not
+pair by pair. Only sets that differ much from the leader are compared with
+those for which that leaves the answer open.
 
 Which shingles count as rare only decides how much work is skipped: any order
-gives the same links. It comes from counts over all texts, kept for at most
-``FREQUENT`` shingles, so the table sent to every task has a fixed bound.
+gives the same links. It comes from a fixed number of counters over which the
+shingles of all texts are counted, so what every task is sent never grows.
 """
 
 from __future__ import annotations
@@ -39,20 +41,17 @@ from .components import connected_components
 from .stored import stored
 from .words import mix, shingle_sets
 
-#: Frequent shingles whose order is kept exactly (16 bytes each in every task).
-FREQUENT = 1 << 18
-
-#: A shingle is frequent in a stretch of texts when this share of them have it, and at least MIN_SEEN.
-FREQUENT_SHARE = 0.0005
-MIN_SEEN = 4
+#: Counters over which the shingles of all texts are counted (2 bytes each in every task), and how many make a row.
+COUNTERS = 1 << 22
+ROW_OF_COUNTERS = 1 << 11
 
 #: Shingles counted at a time in a task.
-COUNTED = 3_000_000
+COUNTED = 1_000_000
 
 #: Slots over which the shingles of a set are counted, one byte each.
 SLOTS = 256
 
-#: Sets and shingles in a tile, about; a task holds two tiles.
+#: Sets and shingles in a tile of a large group, about; a task holds two tiles.
 TILE_SETS = 2048
 TILE_SHINGLES = 1 << 20
 
@@ -90,23 +89,15 @@ def _may_overlap(percent: int):
     return judge
 
 
-def _describe(width: int):
-    """Per text its set's size and signature, and counts of shingles that are frequent nearby."""
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        values, seen = np.unique(np.concatenate(held), return_counts=True)
-        often = seen >= max(MIN_SEEN, math.ceil(FREQUENT_SHARE * len(held)))
-        n = int(often.sum())
-        return pa.record_batch(
-            [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(values[often].view(np.int64)), pa.array(seen[often])],
-            names=["id", "n_shingles", "signature", "spread", "shingle", "seen"],
-        )
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(20)).astype(np.int64) & (COUNTERS - 1)
 
-    kind = pa.int64()
+
+def _describe(width: int):
+    """Per text its set's size and signature, and then the task's counters in as few bytes as they need."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal kind
-        held, size = [], 0
+        kind, held, size, seen = pa.int64(), [], 0, np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             kind = batch.column(0).type
             sizes, signatures, spreads = [], [], []
@@ -114,36 +105,48 @@ def _describe(width: int):
                 sizes.append(len(shingles))
                 spreads.append(_spread(shingles))
                 signatures.append(_signature(shingles))
-                held.append(shingles)
+                held.append(_counter(shingles))
                 size += len(shingles)
                 if size >= COUNTED:
-                    yield counted(held)
+                    seen += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.uint32)
                     held, size = [], 0
             n = batch.num_rows
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(spreads, pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())],
-                names=["id", "n_shingles", "signature", "spread", "shingle", "seen"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), pa.array(spreads, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["id", "n_shingles", "signature", "spread", "part", "seen"],
             )
         if held:
-            yield counted(held)
+            seen += np.bincount(np.concatenate(held), minlength=COUNTERS).astype(np.uint32)
+        parts = seen.reshape(-1, ROW_OF_COUNTERS)
+        used = np.flatnonzero(parts.any(axis=1))
+        for some in np.array_split(used, len(used) // 256 + 1):
+            counts = [parts[i].astype(np.min_scalar_type(parts[i].max())).tobytes() for i in some]
+            n = len(counts)
+            yield pa.record_batch(
+                [pa.nulls(n, kind), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()), pa.array(some, pa.int32()), pa.array(counts, pa.binary())],
+                names=["id", "n_shingles", "signature", "spread", "part", "seen"],
+            )
 
     return run
 
 
-def _index(width: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the counters of all tasks; the result is their order of magnitude, finely graded."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, seen in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            counts = np.frombuffer(seen, f"<u{len(seen) // ROW_OF_COUNTERS}")
+            total[part] = total.get(part, 0) + counts.astype(np.int64)
+    graded = [np.round(1024 * np.log2(1 + x)).astype("<u2").tobytes() for x in total.values()]
+    yield pa.record_batch([pa.array(list(total), pa.int32()), pa.array(graded, pa.binary())], names=["part", "seen"])
+
+
+def _index(width: int, percent: int, ranks: np.ndarray):
     """The rarest shingles of every different set of a task, with their positions."""
 
     def rarest(shingles: np.ndarray) -> np.ndarray:
         wanted = len(shingles) - (percent * len(shingles) + 99) // 100 + 1
-        if not len(frequent):
-            return shingles[:wanted]
-        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
-        common = frequent[at] == shingles
-        rare = shingles[~common]
-        if len(rare) < wanted:
-            often = shingles[common]
-            rare = np.concatenate((rare, often[np.argsort(ranks[at[common]], kind="stable")]))
-        return rare[:wanted]
+        return shingles[np.argsort(ranks[_counter(shingles)], kind="stable")[:wanted]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         met = set()
@@ -217,54 +220,112 @@ def _linked(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> tup
     return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b"), sets
 
 
-def _count_in_tiles(percent: int):
-    """Per set of two tiles (or of one), the texts of the other tile whose sets overlap enough."""
+def _count_open(percent: int):
+    """Compare loose sets with the sets of one tile wherever their overlaps with the leader leave it open.
+
+    Returns how many texts each set is found to be linked with. A link of two
+    loose sets is counted for the first only, as the other finds it too.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        keys = np.stack([table[c].to_numpy() for c in ("signature", "n_shingles")])
-        table = table.take(np.unique(keys, axis=1, return_index=True)[1])
-        signatures, sizes, copies, tiles = (table[c].to_numpy() for c in ("signature", "n_shingles", "copies", "tile"))
-        low, high = np.flatnonzero(tiles == tiles.min()), np.flatnonzero(tiles == tiles.max())
-        if table["low"][0] != table["high"][0] and len(low) == len(tiles):
-            high = high[:0]
+        signatures, sizes, copies, common, surplus = (table[c].to_numpy() for c in ("signature", "n_shingles", "copies", "common", "surplus"))
+        needed, asks = table["needed"][0].as_py(), table["asks"].to_numpy()
+        low, high = np.flatnonzero(asks), np.flatnonzero(~asks)
+        both = sizes[low][:, None] + sizes[high]
+        own = sizes - common
+        most = np.minimum(common[low][:, None], common[high]) + np.minimum(own[low][:, None], own[high])
+        still = (surplus[low][:, None] + surplus[high] < needed) & ((100 + percent) * most >= percent * both)
+        still &= (signatures[low][:, None] != signatures[high]) | (sizes[low][:, None] != sizes[high])
         values = table["shingles"].combine_chunks().flatten().to_numpy()
+        in_question = np.zeros(len(sizes), bool)
+        in_question[low], in_question[high] = still.any(axis=1), still.any(axis=0)
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        owner, values = owner[in_question[owner]], values[in_question[owner]]
         _, column, seen = np.unique(values, return_inverse=True, return_counts=True)
         # A shingle of one set alone is in no overlap.
-        common = seen > 1
-        owner, column = np.repeat(np.arange(len(sizes)), sizes)[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+        several = seen > 1
+        owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
         order = np.argsort(column, kind="stable")
         owner, column = owner[order], column[order]
-        shared = np.zeros((len(low), len(high)), np.float32)
-        for start in range(0, int(common.sum()), COLUMNS):
+        shared = np.zeros(still.shape, np.float32)
+        for start in range(0, int(several.sum()), COLUMNS):
             a, b = np.searchsorted(column, [start, start + COLUMNS])
-            has = np.zeros((len(sizes), min(COLUMNS, int(common.sum()) - start)), np.float32)
+            has = np.zeros((len(sizes), min(COLUMNS, int(several.sum()) - start)), np.float32)
             has[owner[a:b], column[a:b] - start] = 1
             shared += has[low] @ has[high].T
-        linked = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[low][:, None] + sizes[high])
+        linked = still & ((100 + percent) * shared.astype(np.int64) >= percent * both)
         found = np.zeros(len(sizes), np.int64)
-        if table["low"][0] == table["high"][0]:
-            np.fill_diagonal(linked, False)
-        else:
-            found[high] = copies[low] @ linked
         found[low] = linked @ copies[high]
+        found[high] = np.where(2 * surplus[high] < needed, 0, copies[low] @ linked)
         return pa.table({"n_shingles": sizes, "signature": signatures, "near": found})
 
     return run
 
 
-def _near_texts(member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """For every set with links, how many texts have a different set that overlaps enough."""
+def _near_texts(member: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """For every set with links, how many texts have a different set that overlaps enough.
+
+    With ``common`` shingles of a set also in its group's leader L, two sets
+    share at least common + common' - |L|. That makes them linked if their
+    ``surplus`` adds up to ``needed``, so such links are counted by rank.
+    """
+    most = 100 + percent
     tiles = F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int")
-    groups = member.groupBy("component").agg(F.count("*").alias("n_sets"), tiles.alias("tiles")).where("n_sets > 1")
-    placed = member.join(groups, "component").withColumn("tile", F.pmod(F.xxhash64("signature"), "tiles").cast("int"))
-    dealt = (
-        sets.select(F.size("shingles").cast("bigint").alias("n_shingles"), "signature", "shingles")
+    groups = member.groupBy("component").agg(F.count("*").alias("n_sets"), tiles.alias("tiles")).where("n_sets > 1").drop("n_sets")
+    known = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").count()
+    one_each = sets.groupBy(F.size("shingles").cast("bigint").alias("n_shingles"), "signature").agg(F.first("shingles").alias("shingles"))
+    placed = stored(
+        one_each.join(
+            member.join(groups, "component").join(known, "id", "left").drop("id").withColumn("tile", F.pmod(F.xxhash64("signature"), "tiles").cast("int")),
+            ["n_shingles", "signature"],
+        ),
+        "groups",
+    )
+    leader = placed.groupBy("component").agg(F.max(F.struct("count", "n_shingles", "signature")).alias("lead"))
+    leaders = (
+        leader.select("lead.n_shingles", "lead.signature")
         .join(placed, ["n_shingles", "signature"])
-        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .select("component", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "n_shingles", "signature", "copies", "shingles")
+        .select("component", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("shingles").alias("leading"))
+    )
+    seen = stored(
+        placed.join(leaders, ["component", "tile"])
+        .withColumn("common", F.size(F.array_intersect("shingles", "leading")).cast("bigint"))
+        .withColumn("surplus", most * F.col("common") - percent * F.col("n_shingles"))
+        .withColumn("needed", most * F.size("leading").cast("bigint"))
+        .drop("leading", "count"),
+        "compared",
+    )
+
+    ranked = (
+        seen.select("component", "tiles", F.explode(F.array(
+            F.struct(F.col("surplus").alias("value"), "copies"), F.struct((F.col("needed") - F.col("surplus")).alias("value"), F.lit(0).cast("bigint").alias("copies"))
+        )).alias("at"))
+        .groupBy("component", "tiles", "at.value").agg(F.sum("at.copies").alias("copies"))
+        .withColumn("reached", F.sum("copies").over(Window.partitionBy("component").orderBy(F.desc("value"))))
+        .select("component", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), "value", "reached")
     )
-    counted = dealt.groupBy("component", "low", "high").applyInArrow(_count_in_tiles(percent), "n_shingles bigint, signature bigint, near bigint")
-    return counted.groupBy("n_shingles", "signature").agg(F.sum("near").alias("near"))
+    itself = F.when(2 * F.col("surplus") >= F.col("needed"), F.col("copies")).otherwise(0)
+    by_rank = (
+        seen.drop("shingles").withColumn("value", F.col("needed") - F.col("surplus"))
+        .join(ranked, ["component", "tile", "value"])
+        .select("n_shingles", "signature", (F.col("reached") - itself).alias("near"))
+    )
+
+    loose = F.col("asks") & (2 * F.col("surplus") < F.col("needed"))
+    far = seen.where("2 * surplus < needed").groupBy("component").agg(tiles.alias("rows"), F.min("surplus").alias("least"), F.first("tiles").alias("tiles"))
+    dealt = (
+        seen.join(far.select("component", "rows", "least", F.explode(F.expr("sequence(0, tiles - 1)")).alias("tile")), ["component", "tile"])
+        .where("surplus + least < needed")
+        .withColumn("asks", F.explode(F.array(F.lit(True), F.lit(False))))
+        .where(loose | ~F.col("asks"))
+        .withColumn("row", F.pmod(F.xxhash64("signature", F.lit(1)), "rows").cast("int"))
+        .withColumn("other", F.explode(F.expr("sequence(0, IF(asks, tiles, rows) - 1)")))
+        .withColumn("low", F.when(F.col("asks"), F.col("row")).otherwise(F.col("other")))
+        .withColumn("high", F.when(F.col("asks"), F.col("other")).otherwise(F.col("tile")))
+        .select("component", "low", "high", "asks", "needed", "surplus", "common", "n_shingles", "signature", "copies", "shingles")
+    )
+    compared = dealt.groupBy("component", "low", "high").applyInArrow(_count_open(percent), "n_shingles bigint, signature bigint, near bigint")
+    return by_rank.union(compared).groupBy("n_shingles", "signature").agg(F.sum("near").alias("near"))
 
 
 def similar_text_components(
@@ -285,25 +346,18 @@ def similar_text_components(
     kind = texts.schema["id"].dataType.simpleString()
     described = stored(
         texts.mapInArrow(
-            _describe(width), f"id {kind}, n_shingles bigint, signature bigint, spread binary, shingle bigint, seen bigint"
+            _describe(width), f"id {kind}, n_shingles bigint, signature bigint, spread binary, part int, seen binary"
         ),
         "described",
     )
-    per_text = described.where("shingle IS NULL").select("id", "n_shingles", "signature")
-    top = (
-        described.where("shingle IS NOT NULL")
-        .groupBy("shingle")
-        .agg(F.sum("seen").alias("seen"))
-        .orderBy(F.desc("seen"), "shingle")
-        .limit(FREQUENT)
-        .toArrow().to_pandas()
-    )
-    frequent = top["shingle"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    ranks = np.arange(len(top))[::-1][order]
+    per_text = described.where("part IS NULL").select("id", "n_shingles", "signature")
+    counted = described.where("part IS NOT NULL").select("part", "seen").repartition("part").mapInArrow(_add_up, "part int, seen binary")
+    ranks = np.zeros(COUNTERS, "<u2")
+    for part, seen in counted.toLocalIterator():
+        ranks[part * ROW_OF_COUNTERS : (part + 1) * ROW_OF_COUNTERS] = np.frombuffer(seen, "<u2")
 
     postings = texts.select("text").mapInArrow(
-        _index(width, percent, frequent[order], ranks), "shingle bigint, signature bigint, n int, position int"
+        _index(width, percent, ranks), "shingle bigint, signature bigint, n int, position int"
     )
     # Sets whose sizes differ too much for a link are in different blocks or in neighbouring ones.
     block = F.floor(F.log(F.col("n")) / math.log(100 / percent)) if percent < 100 else F.col("n")
@@ -378,15 +432,16 @@ def similar_text_components(
     )
     rest = stored(with_ids(across).join(to_first, ["a", "b"], "left_anti"), "pairs")
     more_links, more_sets = _linked(texts, rest, width, percent)
-    components = connected_components(links.union(more_links))
+    links = stored(links.union(more_links), "links")
+    components = connected_components(links)
 
     member = classes.join(components, "id", "left").select(
-        "n_shingles", "signature", "copies", F.coalesce("component", "id").alias("component")
+        "id", "n_shingles", "signature", "copies", F.coalesce("component", "id").alias("component")
     )
     result = [F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")]
     if count_links:
         member = stored(member, "members")
-        near = _near_texts(member, sets.union(more_sets), percent)
+        near = _near_texts(member, sets.union(more_sets), links, percent)
         member = member.join(near, ["n_shingles", "signature"], "left")
         result.append(F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)).alias("n_links"))
-    return per_text.join(member, ["n_shingles", "signature"], "left").select(*result)
+    return per_text.join(member.drop("id"), ["n_shingles", "signature"], "left").select(*result)
