@@ -52,7 +52,7 @@ COUNTED = 1_000_000
 SLOTS = 256
 
 #: Sets and shingles in a tile of a large group, about; a task holds two tiles.
-TILE_SETS = 2048
+TILE_SETS = 1024
 TILE_SHINGLES = 1 << 20
 
 #: Shingles in one product of matrices.

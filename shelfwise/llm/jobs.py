@@ -18,7 +18,9 @@ from .packing import pack_sequences
 from .quality_model import score_quality
 from .quality_rules import judge_quality
 from .secrets import KNOWN, find_secrets, span_text
+from .simhash import near_duplicate_groups
 from .token_counts import count_tokens
+from .tokenizer_alignment import align_tokenizers, with_agreement
 from .toxicity import score_toxicity
 from .url_filter import Rule, filter_urls
 
@@ -105,3 +107,16 @@ def benchmark_passages(spark: SparkSession, location: str) -> DataFrame:
 def packed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Where every document's tokens lie in training sequences of 2,048 tokens."""
     return pack_sequences(_table(spark, location, "documents"), keep_ids=False)
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, and how usual that is in all of them."""
+    aligned = align_tokenizers(_table(spark, location, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    found = with_agreement(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_by_fingerprint(spark: SparkSession, location: str) -> DataFrame:
+    """SimHash of every document, and the groups of near duplicates that it shows."""
+    return near_duplicate_groups(_table(spark, location, "documents"))
