@@ -9,8 +9,10 @@ are a group that means the same under either tokenizer.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,94 +30,93 @@ DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 #: Stands for a blank in the piece vocabulary.
 BLANK = "▁"
 
-#: Words whose ids a task remembers at a time, for each tokenizer.
+#: Words whose pieces a task remembers at a time.
 REMEMBERED = 400_000
 
+#: How byte-level BPE tokenizers split a text.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 #: A group with more pairs than this is counted by its different ids first.
 MANY_PAIRS = 4096
 
 #: Different pairs of ids of a corpus that every task may hold (about 100 MB).
 MOST_PAIRS = 1_000_000
 
-#: Characters that both tokenizers' word rules take for white space.
-_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-
-class _Encoder(dict):
-    """Token ids (4 bytes each) of every word with the white space before it, each different one encoded once.
+class ByteEncoder:
+    """Token ids (4 bytes each) under a byte-level BPE tokenizer, which can spell any text.
 
-    ``lossy`` holds the words whose tokens do not spell them exactly;
     ``sizes`` is the number of bytes that each token stands for.
     """
 
-    words: re.Pattern
-    sizes: np.ndarray
-
-    def __init__(self):
-        super().__init__()
-        self.lossy: set[str] = set()
-
-    def _ids(self, word: str) -> tuple[list[int], bool]:
-        raise NotImplementedError
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids, exact = self._ids(word)
-        if not exact:
-            self.lossy.add(word)
-        found = self[word] = np.array(ids, "<i4").tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes | None:
-        """The ids of a whole text, or None if they do not spell it."""
-        words = self.words.findall(text)
-        ids = b"".join(map(self.__getitem__, words))
-        return None if self.lossy and not self.lossy.isdisjoint(words) else ids
-
-
-class ByteEncoder(_Encoder):
-    """A byte-level BPE tokenizer, which never joins a word with white space after it."""
-
-    words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+    #: Texts with runs this long are left to the tokenizer, whose time does not grow with their square.
+    _LONG = re.compile(r"\S{1000}|\s{1000}")
 
     def __init__(self, tokenizer_file: str | None):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_BYTE_TOKENIZER))
+        path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_BYTE_TOKENIZER)
+        self.tokenizer = Tokenizer.from_file(path)
         # The names of special tokens are ordinary text here.
         self.tokenizer.encode_special_tokens = True
+        self.merge = self._merger(os.path.splitext(path)[0] + ".tiktoken")
         vocabulary = self.tokenizer.get_vocab()
+        # Every character of a token's name stands for one byte.
         self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.sizes[i] = len(token)
 
-    def _ids(self, word: str) -> tuple[list[int], bool]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return ids, self.tokenizer.decode(ids, skip_special_tokens=False) == word
+    @staticmethod
+    def _merger(ranks_file: str):
+        """A faster encoder, where the same vocabulary lies beside as a list of ranks."""
+        if not os.path.exists(ranks_file):
+            return None
+        from tiktoken import Encoding
+
+        with open(ranks_file, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        return Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
+    def encode(self, text: str) -> bytes:
+        if self.merge and not self._LONG.search(text):
+            return array("i", self.merge(text)).tobytes()
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-class PieceEncoder(_Encoder):
-    """A SentencePiece model that puts a blank before each text; no piece of it goes on after a word's end."""
 
-    words = re.compile(" *[^ ]+| +")
+class PieceEncoder(dict):
+    """Token ids (4 bytes each) under a SentencePiece model that puts a blank before each text.
+
+    No piece goes on after a word's end, so every different word, with the
+    blanks before it, is encoded once. ``lossy`` holds those that their pieces
+    do not spell exactly.
+    """
+
+    _WORDS = re.compile(" *[^ ]+| +")
 
     def __init__(self, model_file: str | None):
         import sentencepiece
 
         super().__init__()
+        self.lossy: set[str] = set()
         self.model = sentencepiece.SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECE_MODEL))
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any(BLANK in p.lstrip(BLANK) for p in pieces):
-            self.words = re.compile(".+", re.DOTALL)
+        self.words = re.compile(".+", re.DOTALL) if any(BLANK in p.lstrip(BLANK) for p in pieces) else self._WORDS
         self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
         self.sizes = np.array([len(b) for b in self.bytes], np.int64)
 
-    def _ids(self, word: str) -> tuple[list[int], bool]:
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of whole texts that begin with a blank; None for a text that they do not spell."""
+        found = [self.words.findall(text) for text in texts]
+        met = set().union(*found)
+        if len(self) + len(met) > REMEMBERED:
+            self.clear()
+        new = list(met.difference(self))
         # The model adds the first blank itself, but none to an empty text.
-        ids = self.model.encode(word[1:]) if word != " " else [self.model.piece_to_id(BLANK)]
-        return ids, b"".join(self.bytes[i] for i in ids) == word.encode()
+        for word, ids in zip(new, self.model.encode([word[1:] for word in new], num_threads=1)):
+            ids = ids or [self.model.piece_to_id(BLANK)]
+            self[word] = array("i", ids).tobytes()
+            if b"".join(map(self.bytes.__getitem__, ids)) != word.encode():
+                self.lossy.add(word)
+        return [b"".join(map(self.__getitem__, words)) if self.lossy.isdisjoint(words) else None for words in found]
 
 
 def _closing(doc_a: np.ndarray, sizes_a: np.ndarray, doc_b: np.ndarray, sizes_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,10 +189,8 @@ def align_tokenizers(
         for batch in batches:
             texts = batch.column(1)
             for first, last in blocks(text_bytes(texts)[1]):
-                coded = []
-                for text in texts[first:last].to_pylist():
-                    ids = (one.encode(" " + text), two.encode(" " + text)) if text else (None, None)
-                    coded.append((b"", b"") if None in ids else ids)
+                whole = [" " + text if text else "" for text in texts[first:last].to_pylist()]
+                coded = [(b"", b"") if pieces is None else (one.encode(text), pieces) for text, pieces in zip(whole, two.encode(whole))]
                 yield from_block(batch.column(0)[first:last], coded, one.sizes, two.sizes, marked, size)
 
     def from_block(keys: pa.Array, coded: list[tuple[bytes, bytes]], sizes_a: np.ndarray, sizes_b: np.ndarray, marked: np.ndarray, size: int) -> pa.RecordBatch:
