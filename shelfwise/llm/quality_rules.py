@@ -59,12 +59,11 @@ def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
         " i -> shiftrightunsigned(hashes[i] ^ shiftleft(hashes[i + 1], 1) ^ shiftleft(hashes[i + 2], 2), 2)) END"
     )
     runs = hashed.select("*", run.alias("runs")).drop("hashes")
-    # Only texts with a repeated run go on: hash and place share a number, so sorting brings equal runs together.
-    placed = F.expr("transform(runs, (h, i) -> h - h % n_words + i)")
+    # Only texts with a repeated run go on: sorted by hash and place, equal runs are neighbours.
+    placed = F.transform("runs", lambda h, i: F.struct(h.alias("run"), i.alias("place")))
     again = runs.select("*", F.when(F.size(F.array_distinct("runs")) < F.size("runs"), F.sort_array(placed)).alias("sorted")).drop("runs")
     repeated = F.expr(
-        "sort_array(transform(filter(sorted, (x, i) -> x div n_words = get(sorted, i - 1) div n_words"
-        " OR x div n_words = get(sorted, i + 1) div n_words), x -> x % n_words))"
+        "sort_array(transform(filter(sorted, (x, i) -> x.run = get(sorted, i - 1).run OR x.run = get(sorted, i + 1).run), x -> CAST(x.place AS BIGINT)))"
     )
     covered = F.expr(
         "aggregate(places, named_struct('n', 0L, 'end', 0L),"
@@ -117,8 +116,7 @@ def judge_quality(
 
     Returns one row per row of ``docs``: ``id_col``, the counts of
     ``text_statistics``, ``base_failed`` (under 50 words, or more than half of
-    the words repeated), ``distance`` (squared; null if ``base_failed``) and
-    ``kept``. Null languages and sources form groups of their own. Null and
+    the words repeated), ``kept`` and ``distance`` (squared; null if ``base_failed``). Null languages and sources form groups of their own. Null and
     empty texts fail the base rules. A group of one text keeps it, as it has
     nothing to differ from. Outliers are found as long as they are fewer than
     ``1 - core_share`` of their group, also when they are copies of each other.
@@ -156,6 +154,6 @@ def judge_quality(
     scale = measured.groupBy(*keys).agg(F.greatest(F.percentile_approx("distance", 0.5) / TYPICAL, F.lit(1.0)).alias("scale"))
     judged = counted.join(stored(estimate.join(scale, keys), "estimate"), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
     return judged.select(
-        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
-        (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"),
+        F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance",
     )

@@ -52,8 +52,8 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
-def _address(url: Column) -> Column:
-    """One name for all spellings of an address: no scheme, fragment, dot segments or closing slash."""
+def _plain_path(url: Column) -> Column:
+    """The path that an address means, without dot segments."""
     path = path_of(url)
     steps = F.aggregate(
         F.split(path, "/"),
@@ -62,9 +62,13 @@ def _address(url: Column) -> Column:
         .when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
         .otherwise(F.concat(done, F.array(step))),
     )
-    plain = F.when(path.contains("/."), F.array_join(steps, "/")).otherwise(path)
+    return F.when(path.contains("/."), F.array_join(steps, "/")).otherwise(path)
+
+
+def _address(url: Column) -> Column:
+    """One name for all spellings of an address: no scheme, fragment, dot segments or closing slash."""
     query = F.regexp_extract(url, r"^(?s:.*?)://[^?#]*(\?[^#]+)", 1)
-    return F.when(host_of(url) != "", F.concat(host_of(url), F.regexp_replace(plain, "/+$", ""), F.when(query != "?", query).otherwise("")))
+    return F.when(host_of(url) != "", F.concat(host_of(url), F.regexp_replace(_plain_path(url), "/+$", ""), F.when(query != "?", query).otherwise("")))
 
 
 def _resolved(target: Column, page: Column) -> Column:
@@ -112,13 +116,15 @@ def filter_urls(
     links = judged.where("host <> '' AND size(targets) > 0").select("url", F.explode("targets").alias("to")).withColumn("to", F.regexp_replace("to", "&amp;", "&"))
     if redirects is not None:
         links = links.union(redirects.select("from_url", "to_url"))
-    links = links.select(_address(url).alias("a"), _address(_resolved(F.col("to"), url)).alias("b")).where("a <> b")
-
-    aliases = connected_components(links)
-    host = F.regexp_extract("id", "^[^/?]*", 0)
-    path = F.concat(F.regexp_extract("id", "^[^/?]*([^?]*)", 1), F.lit("/"))
-    ruled = aliases.withColumn("verdict", matching_rule(host, path, rules)["verdict"])
-    spread = ruled.groupBy("component").agg(F.min("verdict").alias("inherited")).where("inherited = 'block'")
+    links = links.select("url", _resolved(F.col("to"), url).alias("to"))
+    aliases = connected_components(links.select(_address(url).alias("a"), _address(F.col("to")).alias("b")).where("a <> b"))
+    # Rules are matched with each address as it is written, as a closing slash can decide whether one fits.
+    ruled = (
+        links.select(F.explode(F.array("url", "to")).alias("url"))
+        .select(_address(url).alias("id"), matching_rule(host_of(url), _plain_path(url), rules)["verdict"].alias("verdict"))
+        .where("verdict IS NOT NULL").distinct()
+    )
+    spread = aliases.join(ruled, "id").groupBy("component").agg(F.min("verdict").alias("inherited")).where("inherited = 'block'")
     blocked = aliases.join(spread, "component").select(F.col("id").alias("address"), "inherited")
     return judged.join(blocked, "address", "left").select(
         F.col("id").alias(id_col), "host", "path", "found.rule", F.coalesce("found.verdict", "inherited", F.lit("allow")).alias("verdict")
