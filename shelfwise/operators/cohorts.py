@@ -10,12 +10,14 @@ tasks (``join_spreading_hot_keys``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, half_up_whole, money, month_key, percent_text
 from shelfwise.functions.sqltext import LIVE, half_up, half_up_whole as sql_whole
-from shelfwise.operators.common import join_spreading_hot_keys, live_orders, time_order_key, with_equal_buckets
+from shelfwise.operators.common import join_spreading_hot_keys, live_orders, orders_excluding, time_order_key, with_equal_buckets
 from shelfwise.operators.fulfilment import returns_by_line
 from shelfwise.operators.trends import order_totals
 
@@ -35,13 +37,14 @@ def repeat_purchase_cohorts(
     orders: DataFrame,
     bounds: tuple[int, ...] = (30, 60, 90),
     include_single: bool = False,
+    exclude_statuses: Sequence[str] = (),
 ) -> DataFrame:
     """First and second order per customer, the calendar days between them and the cohort.
 
     Orders of any status with a customer are ranked by time (NULL first),
     then order id. ``include_single=True`` also lists one-order customers.
     """
-    known = orders.filter(F.col("customer_id").isNotNull()).select(
+    known = orders_excluding(orders, exclude_statuses).filter(F.col("customer_id").isNotNull()).select(
         "customer_id", "order_id", time_order_key("order_datetime", "order_id").alias("_key")
     )
     first = known.groupBy("customer_id").agg(F.min("_key").alias("_first"))

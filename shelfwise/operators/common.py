@@ -6,6 +6,9 @@ Order populations, as the reports define them:
 - fulfilled: status is neither ``cancelled`` nor ``created``;
 - all: no status filter.
 
+Reports take the statuses to leave out as ``exclude_statuses``; their default
+is the population that the report is usually read for.
+
 A NULL status is neither live nor fulfilled.
 """
 
@@ -23,9 +26,14 @@ LIVE_EXCLUDED = ("cancelled",)
 FULFILLED_EXCLUDED = ("cancelled", "created")
 
 
-def orders_excluding(orders: DataFrame, excluded: Sequence[str]) -> DataFrame:
+def in_population(excluded: Sequence[str]) -> Column:
+    """Whether an order's status is known and none of ``excluded``; with none excluded, every order is in."""
     status = code("status")
-    return orders.filter(status.isNotNull() & ~status.isin(*excluded))
+    return status.isNotNull() & ~status.isin(*excluded) if excluded else F.lit(True)
+
+
+def orders_excluding(orders: DataFrame, excluded: Sequence[str]) -> DataFrame:
+    return orders.filter(in_population(excluded)) if excluded else orders
 
 
 def live_orders(orders: DataFrame) -> DataFrame:

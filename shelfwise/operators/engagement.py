@@ -20,16 +20,23 @@ from shelfwise.operators.common import (
     with_equal_buckets,
 )
 
-PAYLOAD_SCHEMA = "product_id STRING, quantity STRING"
+PAYLOAD_SCHEMA = "documents ARRAY<STRUCT<product_id: STRING, quantity: STRING>>, complete INT"
+
+
+def enclosed(json_col: str = "event_json") -> Column:
+    """The JSON text inside a larger document, so that a parser cannot stop before the text's end."""
+    return F.concat(F.lit('{"documents":['), F.col(json_col), F.lit('],"complete":1}'))
 
 
 def payload_fields(json_col: str = "event_json") -> tuple[Column, Column]:
     """``product_id`` and ``quantity`` of the JSON payload as whole numbers, else NULL.
 
     The document is parsed once; fields are read as text so a JSON number
-    and numeric text agree. A malformed document gives NULL for both.
+    and numeric text agree. A malformed document gives NULL for both, and so
+    does one with other text after it.
     """
-    p = F.from_json(F.col(json_col), PAYLOAD_SCHEMA)
+    whole = F.from_json(enclosed(json_col), PAYLOAD_SCHEMA)
+    p = F.when((whole["complete"] == 1) & (F.size(whole["documents"]) == 1), whole["documents"][0])
     return whole_number(p["product_id"]), whole_number(p["quantity"])
 
 

@@ -6,16 +6,18 @@ appear twice. Reports that count shipment rows count every row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code, half_up_ratio, half_up_whole, money, month_key
 from shelfwise.functions.sqltext import FULFILLED, half_up, half_up_whole as sql_whole
-from shelfwise.operators.common import FULFILLED_EXCLUDED, fulfilled_orders
+from shelfwise.operators.common import FULFILLED_EXCLUDED, orders_excluding
 
 
-def _fulfilled_shipments(shipments: DataFrame, orders: DataFrame) -> DataFrame:
-    keys = fulfilled_orders(orders).select("order_id")
+def _fulfilled_shipments(shipments: DataFrame, orders: DataFrame, exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED) -> DataFrame:
+    keys = orders_excluding(orders, exclude_statuses).select("order_id")
     return shipments.join(keys, "order_id", "left_semi")
 
 
@@ -24,10 +26,10 @@ def lead_days() -> F.Column:
     return F.datediff(F.to_date("delivered_at"), F.to_date("shipped_at"))
 
 
-def carrier_summary(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def carrier_summary(shipments: DataFrame, orders: DataFrame, exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED) -> DataFrame:
     """Shipment rows and mean shipping cost per carrier, fulfilled orders only."""
     return (
-        _fulfilled_shipments(shipments, orders)
+        _fulfilled_shipments(shipments, orders, exclude_statuses)
         .groupBy(code("carrier").alias("carrier"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -51,14 +53,14 @@ GROUP BY 1
 """
 
 
-def carrier_lead_time_split(shipments: DataFrame, orders: DataFrame) -> DataFrame:
+def carrier_lead_time_split(shipments: DataFrame, orders: DataFrame, exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED) -> DataFrame:
     """Per carrier, whole-percent shares of delivered shipments slower and faster than the overall mean lead time.
 
     The overall mean is a scalar subquery over the same population, so no
     join or broadcast is needed to compare each row with it.
     """
     pop = (
-        _fulfilled_shipments(shipments, orders)
+        _fulfilled_shipments(shipments, orders, exclude_statuses)
         .filter(F.col("delivered_at").isNotNull())
         .select(code("carrier").alias("carrier"), lead_days().alias("lead"))
     )
@@ -140,6 +142,7 @@ def costliest_orders(
     products: DataFrame,
     shipments: DataFrame,
     n: int = 20,
+    exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED,
 ) -> DataFrame:
     """The ``n`` fulfilled orders with the highest cost to serve.
 
@@ -150,7 +153,7 @@ def costliest_orders(
     item cost per order and shipment rows per (order, cost) are each
     aggregated and then joined on the order.
     """
-    lines = items.join(fulfilled_orders(orders).select("order_id"), "order_id", "left_semi").join(
+    lines = items.join(orders_excluding(orders, exclude_statuses).select("order_id"), "order_id", "left_semi").join(
         products.select("product_id", "unit_cost"), "product_id"
     )
     item_cost = lines.groupBy("order_id").agg(
@@ -299,3 +302,85 @@ SELECT o.order_id, lower(trim(o.status)) AS status,
 FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id
 LEFT JOIN s ON o.order_id = s.order_id LEFT JOIN r ON o.order_id = r.order_id
 """
+
+
+def carrier_delivery_sla(shipments: DataFrame, orders: DataFrame, promised_days: int = 5, exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED) -> DataFrame:
+    """Share of delivered shipments that arrive within ``promised_days`` calendar days, per carrier and shipping month."""
+    delivered = _fulfilled_shipments(shipments, orders, exclude_statuses).filter("shipped_at IS NOT NULL AND delivered_at IS NOT NULL")
+    return (
+        delivered.groupBy(code("carrier").alias("carrier"), month_key("shipped_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("delivered"), F.sum((lead_days() <= promised_days).cast("long")).alias("on_time"))
+        .withColumn("on_time_pct", half_up_ratio(F.col("on_time") * 100, F.col("delivered"), 2))
+    )
+
+
+CARRIER_DELIVERY_SLA_SQL = f"""
+WITH d AS (
+  SELECT lower(trim(s.carrier)) AS carrier, strftime(s.shipped_at, '%Y-%m') AS month,
+         date_diff('day', CAST(s.shipped_at AS DATE), CAST(s.delivered_at AS DATE)) <= 5 AS on_time
+  FROM shipments s
+  WHERE s.shipped_at IS NOT NULL AND s.delivered_at IS NOT NULL
+    AND s.order_id IN (SELECT order_id FROM shop_orders WHERE {FULFILLED})),
+c AS (SELECT carrier, month, count(*) AS delivered, count(*) FILTER (WHERE on_time) AS on_time FROM d GROUP BY 1, 2)
+SELECT *, {half_up("on_time * 100", "delivered")} AS on_time_pct FROM c
+"""
+
+
+def store_profit_and_loss(
+    items: DataFrame, orders: DataFrame, products: DataFrame, shipments: DataFrame, returns: DataFrame,
+    exclude_statuses: Sequence[str] = FULFILLED_EXCLUDED,
+) -> DataFrame:
+    """Revenue, refunds, item cost, shipping cost and profit per store and order month.
+
+    Refunds are summed per line, and lines and shipments per order, before
+    they meet, so a line returned twice or an order in two parcels counts each
+    amount once. Units without a known cost are reported, not costed.
+    """
+    refunds = returns.groupBy("order_item_id").agg(F.sum("refund_amount").alias("refunds"))
+    lines = (
+        items.join(products.select("product_id", "unit_cost"), "product_id", "left").join(refunds, "order_item_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.sum("line_amount").alias("revenue"),
+            F.sum("refunds").alias("refunds"),
+            F.sum(F.col("unit_cost") * F.col("quantity")).alias("item_cost"),
+            F.sum(F.when(F.col("unit_cost").isNull(), F.col("quantity"))).alias("uncosted_units"),
+        )
+    )
+    shipping = shipments.groupBy("order_id").agg(F.sum("shipping_cost").alias("shipping_cost"))
+    amounts = ("revenue", "refunds", "item_cost", "shipping_cost")
+    totals = (
+        orders_excluding(orders, exclude_statuses).join(lines, "order_id", "left").join(shipping, "order_id", "left")
+        .groupBy("store_id", month_key("order_datetime").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in amounts),
+            F.coalesce(F.sum("uncosted_units"), F.lit(0)).alias("uncosted_units"),
+        )
+    )
+    profit = F.col("revenue") - F.col("refunds") - F.col("item_cost") - F.col("shipping_cost")
+    exact = {c: F.col(c).cast("double").alias(c) for c in amounts}
+    return totals.select(
+        "store_id", "month", "orders", exact["revenue"], exact["refunds"], exact["item_cost"], "uncosted_units", exact["shipping_cost"], profit.cast("double").alias("profit")
+    )
+
+
+STORE_PROFIT_AND_LOSS_SQL = f"""
+WITH r AS (SELECT order_item_id, sum(refund_amount) AS refunds FROM order_returns GROUP BY 1),
+l AS (
+  SELECT i.order_id, sum(i.line_amount) AS revenue, sum(r.refunds) AS refunds, sum(p.unit_cost * i.quantity) AS item_cost,
+         sum(i.quantity) FILTER (WHERE p.unit_cost IS NULL) AS uncosted
+  FROM order_items i LEFT JOIN products p ON i.product_id = p.product_id LEFT JOIN r ON i.order_item_id = r.order_item_id
+  GROUP BY 1),
+s AS (SELECT order_id, sum(shipping_cost) AS shipping FROM shipments GROUP BY 1),
+t AS (
+  SELECT o.store_id, strftime(o.order_datetime, '%Y-%m') AS month, count(*) AS orders, coalesce(sum(revenue), 0) AS revenue,
+         coalesce(sum(refunds), 0) AS refunds, coalesce(sum(item_cost), 0) AS item_cost,
+         CAST(coalesce(sum(uncosted), 0) AS BIGINT) AS uncosted_units, coalesce(sum(shipping), 0) AS shipping_cost
+  FROM shop_orders o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN s ON o.order_id = s.order_id
+  WHERE {FULFILLED} GROUP BY 1, 2)
+SELECT store_id, month, orders, CAST(revenue AS DOUBLE) AS revenue, CAST(refunds AS DOUBLE) AS refunds, CAST(item_cost AS DOUBLE) AS item_cost,
+       uncosted_units, CAST(shipping_cost AS DOUBLE) AS shipping_cost,
+       CAST(revenue - refunds - item_cost - shipping_cost AS DOUBLE) AS profit
+FROM t
+"""

@@ -6,10 +6,13 @@ are taken per (store, product) over at most one row per month.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import month_key
+from shelfwise.operators.common import orders_excluding
 
 KEYS = ["store_id", "product_id", "month"]
 
@@ -28,9 +31,9 @@ FROM inventory_movements GROUP BY 1, 2, 3
 """
 
 
-def monthly_store_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units sold per store, product and month over orders of any status."""
-    dated = orders.select("order_id", "store_id", month_key("order_datetime").alias("month"))
+def monthly_store_sales(items: DataFrame, orders: DataFrame, exclude_statuses: Sequence[str] = ()) -> DataFrame:
+    """Units sold per store, product and month, by default over orders of any status."""
+    dated = orders_excluding(orders, exclude_statuses).select("order_id", "store_id", month_key("order_datetime").alias("month"))
     return (
         items.select("order_id", "product_id", "quantity")
         .join(dated, "order_id")

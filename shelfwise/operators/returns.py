@@ -7,21 +7,24 @@ return row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, money, month_key
 from shelfwise.functions.sqltext import LIVE, half_up
-from shelfwise.operators.common import live_orders
+from shelfwise.operators.common import LIVE_EXCLUDED, live_orders, orders_excluding
 from shelfwise.operators.fulfilment import returns_by_line
 
 
-def _live_lines(items: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
-    return items.join(live_orders(orders).select("order_id", *order_cols), "order_id")
+def _live_lines(items: DataFrame, orders: DataFrame, *order_cols: str, exclude_statuses: Sequence[str] = LIVE_EXCLUDED) -> DataFrame:
+    return items.join(orders_excluding(orders, exclude_statuses).select("order_id", *order_cols), "order_id")
 
 
 def category_return_impact(
-    items: DataFrame, orders: DataFrame, products: DataFrame, returns: DataFrame
+    items: DataFrame, orders: DataFrame, products: DataFrame, returns: DataFrame,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Units sold and returned, return rate and refunds per category.
 
@@ -29,7 +32,7 @@ def category_return_impact(
     Missing return measures are 0; the refund per unit is NULL without
     returned units. Sorted by return rate, highest first.
     """
-    lines = _live_lines(items, orders).select("order_item_id", "product_id", "quantity")
+    lines = _live_lines(items, orders, exclude_statuses=exclude_statuses).select("order_item_id", "product_id", "quantity")
     sold = (
         lines.groupBy("product_id")
         .agg(F.sum("quantity").alias("units_sold"))
@@ -101,12 +104,13 @@ FROM sold s LEFT JOIN ret r ON s.category = r.category
 
 
 def _store_product_lines(
-    items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame
+    items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Live lines whose store and product are both known, with the order's store."""
     known_stores = stores.select("store_id")
     return (
-        _live_lines(items, orders, "store_id")
+        _live_lines(items, orders, "store_id", exclude_statuses=exclude_statuses)
         .join(known_stores, "store_id", "left_semi")
         .join(products.select("product_id"), "product_id", "left_semi")
     )
@@ -129,14 +133,15 @@ def _with_store_share(df: DataFrame, measure: str, stores: DataFrame, products:
 
 
 def store_demand_share(
-    items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame
+    items: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Each product's share of its store's units sold.
 
     The store total is a window over the aggregated (store, product) rows,
     at most one per catalogue product in each store.
     """
-    sold = _store_product_lines(items, orders, products, stores).groupBy(
+    sold = _store_product_lines(items, orders, products, stores, exclude_statuses).groupBy(
         "store_id", "product_id"
     ).agg(F.sum("quantity").alias("units_sold"))
     return _with_store_share(sold, "units_sold", stores, products)
@@ -161,9 +166,10 @@ def store_return_share(
     products: DataFrame,
     stores: DataFrame,
     returns: DataFrame,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Each product's share of its store's returned units; a return belongs to its order's store."""
-    lines = _store_product_lines(items, orders, products, stores).select(
+    lines = _store_product_lines(items, orders, products, stores, exclude_statuses).select(
         "order_item_id", "store_id", "product_id"
     )
     returned = (
@@ -195,9 +201,10 @@ def store_product_sales_returns(
     products: DataFrame,
     stores: DataFrame,
     returns: DataFrame,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Units sold and returned (0 if none) per store and product, live orders."""
-    lines = _store_product_lines(items, orders, products, stores).select(
+    lines = _store_product_lines(items, orders, products, stores, exclude_statuses).select(
         "order_item_id", "store_id", "product_id", "quantity"
     )
     sold = lines.groupBy("store_id", "product_id").agg(F.sum("quantity").alias("units_sold"))
@@ -220,6 +227,7 @@ def high_demand_high_return(
     returns: DataFrame,
     min_sold: int | None = None,
     min_returned: int | None = None,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Store products strictly above their store's mean on both units sold and units returned.
 
@@ -227,7 +235,7 @@ def high_demand_high_return(
     place of the store's mean. The means are compared exactly, as ``x * n > sum``, from window totals
     over the store's aggregated rows. Sorted by store, then return rate.
     """
-    sr = store_product_sales_returns(items, orders, products, stores, returns)
+    sr = store_product_sales_returns(items, orders, products, stores, returns, exclude_statuses)
     w = Window.partitionBy("store_id")
     totals = sr.select(
         "*",

@@ -8,23 +8,25 @@ seller on a tenth of all lines therefore never lands in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions import half_up_ratio, local_time, money
-from shelfwise.functions.sqltext import LIVE, half_up
-from shelfwise.operators.common import live_orders
+from shelfwise.functions import half_up_ratio, local_time, money, month_key
+from shelfwise.functions.sqltext import FULFILLED, LIVE, half_up
+from shelfwise.operators.common import FULFILLED_EXCLUDED, LIVE_EXCLUDED, in_population, live_orders, orders_excluding
 
 
-def live_lines(items: DataFrame, orders: DataFrame, *order_cols: str) -> DataFrame:
-    """Lines of live orders, carrying the requested order columns."""
-    live = live_orders(orders).select("order_id", *order_cols)
+def live_lines(items: DataFrame, orders: DataFrame, *order_cols: str, exclude_statuses: Sequence[str] = LIVE_EXCLUDED) -> DataFrame:
+    """Lines of live orders (or another population), carrying the requested order columns."""
+    live = orders_excluding(orders, exclude_statuses).select("order_id", *order_cols)
     return items.join(live, "order_id")
 
 
-def category_sales(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def category_sales(items: DataFrame, orders: DataFrame, products: DataFrame, exclude_statuses: Sequence[str] = LIVE_EXCLUDED) -> DataFrame:
     """Charged sales per category over live orders (NULL category is its own row)."""
-    per_product = live_lines(items, orders).groupBy("product_id").agg(
+    per_product = live_lines(items, orders, exclude_statuses=exclude_statuses).groupBy("product_id").agg(
         F.sum("line_amount").alias("sales")
     )
     return (
@@ -45,7 +47,8 @@ GROUP BY p.category
 
 
 def top_products_per_category(
-    items: DataFrame, orders: DataFrame, products: DataFrame, n: int = 5
+    items: DataFrame, orders: DataFrame, products: DataFrame, n: int = 5,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Up to ``n`` best-selling (name, brand) groups per category by units.
 
@@ -54,7 +57,7 @@ def top_products_per_category(
     rows (one per name and brand), and Spark limits each group before the
     shuffle.
     """
-    per_product = live_lines(items, orders).groupBy("product_id").agg(
+    per_product = live_lines(items, orders, exclude_statuses=exclude_statuses).groupBy("product_id").agg(
         F.sum("quantity").alias("units")
     )
     grouped = (
@@ -92,7 +95,8 @@ def _year_range(year: int):
 
 
 def monthly_category_units(
-    items: DataFrame, orders: DataFrame, products: DataFrame, year: int = 2025
+    items: DataFrame, orders: DataFrame, products: DataFrame, year: int = 2025,
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Units per category and calendar month of one year, over live orders.
 
@@ -100,7 +104,7 @@ def monthly_category_units(
     row groups, rather than ``year(ts) = y``, which it cannot.
     """
     start, end = _year_range(year)
-    dated = live_orders(orders).filter(
+    dated = orders_excluding(orders, exclude_statuses).filter(
         (F.col("order_datetime") >= start) & (F.col("order_datetime") < end)
     ).select("order_id", F.month("order_datetime").alias("month_number"))
     per_product = items.join(dated, "order_id").groupBy("product_id", "month_number").agg(
@@ -215,3 +219,59 @@ SELECT category, month_number, CAST(u24 AS BIGINT) AS units_2024, CAST(u25 AS BI
        {half_up("(u25 - u24) * 100", "u24", 2)} AS change_pct
 FROM m
 """
+
+
+def sales_cube(items: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders and revenue per store city, category and month with all subtotals, under three order populations.
+
+    A totalled dimension is NULL and has its flag set; NULL is also a group of
+    its own. Distinct orders do not add up over categories, so each order's
+    first category stands for the whole order where categories are totalled.
+    All other sums add up, and the subtotals are made from one small table of
+    cells rather than from the lines.
+    """
+    populations = {"all": (), "live": LIVE_EXCLUDED, "fulfilled": FULFILLED_EXCLUDED}
+    known = orders.select(
+        "order_id", "store_id", month_key("order_datetime").alias("month"), *(in_population(x).alias(name) for name, x in populations.items())
+    )
+    per_order = (
+        items.select("order_id", "product_id", "line_amount")
+        .join(products.select("product_id", "category"), "product_id", "left")
+        .join(known, "order_id")
+        .groupBy("order_id", "store_id", "month", *populations, "category")
+        .agg(F.sum("line_amount").alias("revenue"))
+        # an order has few categories, so this window stays small
+        .withColumn("first", F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1)
+    )
+    cells = per_order.groupBy("store_id", "category", "month").agg(
+        *(F.sum(F.col(p).cast("long")).alias(f"parts_{p}") for p in populations),
+        *(F.sum((F.col(p) & F.col("first")).cast("long")).alias(f"orders_{p}") for p in populations),
+        *(F.sum(F.when(F.col(p), F.col("revenue"))).alias(f"revenue_{p}") for p in populations),
+    )
+    flags = {c: F.grouping(c).cast("int") for c in ("city", "category", "month")}
+    return (
+        cells.join(stores.select("store_id", "city"), "store_id", "left")
+        .cube(*flags)
+        .agg(
+            *(flag.alias(f"{c}_total") for c, flag in flags.items()),
+            *(F.when(flags["category"] == 1, F.sum(f"orders_{p}")).otherwise(F.sum(f"parts_{p}")).alias(f"orders_{p}") for p in populations),
+            *(F.coalesce(money(F.sum(f"revenue_{p}")), F.lit(0.0)).alias(f"revenue_{p}") for p in populations),
+        )
+        .select(*flags, *(f"{c}_total" for c in flags), *(f"orders_{p}" for p in populations), *(f"revenue_{p}" for p in populations))
+    )
+
+
+SALES_CUBE_SQL = f"""
+WITH l AS (
+  SELECT s.city, p.category, strftime(o.order_datetime, '%Y-%m') AS month, o.order_id, i.line_amount AS amount,
+         coalesce({LIVE}, false) AS live, coalesce({FULFILLED}, false) AS fulfilled
+  FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  LEFT JOIN stores s ON o.store_id = s.store_id LEFT JOIN products p ON i.product_id = p.product_id)
+SELECT city, category, month, CAST(grouping(city) AS INTEGER) AS city_total,
+       CAST(grouping(category) AS INTEGER) AS category_total, CAST(grouping(month) AS INTEGER) AS month_total,
+       count(DISTINCT order_id) AS orders_all, count(DISTINCT order_id) FILTER (WHERE live) AS orders_live,
+       count(DISTINCT order_id) FILTER (WHERE fulfilled) AS orders_fulfilled,
+       CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue_all, CAST(coalesce(sum(amount) FILTER (WHERE live), 0) AS DOUBLE) AS revenue_live,
+       CAST(coalesce(sum(amount) FILTER (WHERE fulfilled), 0) AS DOUBLE) AS revenue_fulfilled
+FROM l GROUP BY CUBE (city, category, month)
+"""

@@ -25,18 +25,39 @@ from shelfwise.operators.engagement import payload_fields
 PERCENTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
+def distinct_estimate(col: str, lg_k: int = 14) -> Column:
+    """Aggregate: estimated distinct non-NULL values. Each gets a mark, as sketches ignore empty text."""
+    marked = F.concat(F.lit("="), F.col(col).cast("string"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_k)), F.lit(0)).cast("double")
+
+
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: its place, type, rows, NULLs and estimated distinct values.
+
+    All columns are counted in one pass, with a sketch of fixed size each.
+    """
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for i, field in enumerate(table.schema):
+        counts += [F.count(F.col(f"`{field.name}`")).alias(f"known_{i}"), distinct_estimate(f"`{field.name}`").alias(f"distinct_{i}")]
+    columns = [
+        F.struct(
+            F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), F.lit(i + 1).alias("position"), F.lit(field.dataType.simpleString()).alias("data_type"),
+            F.col("rows").alias("row_count"), (F.col("rows") - F.col(f"known_{i}")).alias("null_count"), F.col(f"distinct_{i}").alias("distinct_est"),
+        )
+        for i, field in enumerate(table.schema)
+    ]
+    return table.agg(*counts).select(F.inline(F.array(*columns)))
+
+
 def approx_daily_uniques(events: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct known customers and sessions per calendar day from HLL sketches.
 
     A day without any known customer (or session) reports 0.
     """
-    def estimate(col: str) -> Column:
-        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
-
     return (
         events.filter(F.col("event_datetime").isNotNull())
         .groupBy(F.to_date("event_datetime").alias("event_date"))
-        .agg(estimate("customer_id").alias("customers_est"), estimate("session_id").alias("sessions_est"))
+        .agg(distinct_estimate("customer_id", lg_k).alias("customers_est"), distinct_estimate("session_id", lg_k).alias("sessions_est"))
     )
 
 

@@ -6,12 +6,14 @@ join to orders carries one row per order rather than one per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions import half_up_ratio, half_up_whole, local_time, money, month_key, month_label
 from shelfwise.functions.sqltext import LIVE, half_up, half_up_whole as sql_whole
-from shelfwise.operators.common import live_orders
+from shelfwise.operators.common import LIVE_EXCLUDED, live_orders, orders_excluding
 from shelfwise.operators.fulfilment import returns_by_line
 
 
@@ -33,6 +35,7 @@ def monthly_growth(
     orders: DataFrame,
     start: str = "2024-09-01",
     end: str = "2025-09-01",
+    exclude_statuses: Sequence[str] = LIVE_EXCLUDED,
 ) -> DataFrame:
     """Monthly units and revenue in ``[start, end)`` with month-over-month change.
 
@@ -40,7 +43,7 @@ def monthly_growth(
     change of revenue compares the rounded revenues. The window that finds
     it runs over one row per month of the range.
     """
-    dated = live_orders(orders).filter(
+    dated = orders_excluding(orders, exclude_statuses).filter(
         (F.col("order_datetime") >= _ts(start)) & (F.col("order_datetime") < _ts(end))
     ).select("order_id", F.trunc("order_datetime", "month").alias("_month"))
     monthly = (
@@ -86,14 +89,14 @@ FROM p ORDER BY m0
 """
 
 
-def monthly_aov(items: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_aov(items: DataFrame, orders: DataFrame, exclude_statuses: Sequence[str] = LIVE_EXCLUDED) -> DataFrame:
     """Average order value per calendar month of live orders, over all history.
 
     Orders without lines do not count; orders with no time form a NULL month.
     Rows come back in month order.
     """
     per_order = order_totals(items).join(
-        live_orders(orders).select("order_id", "order_datetime"), "order_id"
+        orders_excluding(orders, exclude_statuses).select("order_id", "order_datetime"), "order_id"
     )
     monthly = per_order.groupBy(F.trunc("order_datetime", "month").alias("_month")).agg(
         F.sum("revenue").alias("_revenue"), F.count(F.lit(1)).alias("_orders")

@@ -11,12 +11,16 @@ result without deleting anything.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import code
 from shelfwise.operators.common import unique_events
+from shelfwise.operators.sketches import column_profile
 from shelfwise.session import cut_lineage, output_dir
+from shelfwise.sources.catalogue import publish_folder, publish_table
 from shelfwise.sources.runs import new_run_id, write_run
 from shelfwise.sources import TABLE_NAMES, load_tables
 
@@ -58,13 +62,14 @@ def quarantine_reason(name: str, df: DataFrame, tables: dict[str, DataFrame]) ->
 
 
 def ingest_retail_tables(
-    spark: SparkSession, location: str, output: str | None = None
+    spark: SparkSession, location: str, output: str | None = None, database: str = "retail_clean"
 ) -> DataFrame:
     """Write clean and quarantined tables under ``output`` and return row counts per table.
 
     Layout: ``<output>/clean/<table>/run=<id>`` and
     ``<output>/quarantine/<table>/run=<id>`` (Parquet; quarantined rows keep
-    their columns plus ``reason``). A
+    their columns plus ``reason``). The clean tables are published as
+    ``<database>.<table>``, where any reader finds the newest run only. A
     repeated clickstream delivery is counted only as a repeat, never as
     quarantined.
     """
@@ -86,6 +91,7 @@ def ingest_retail_tables(
             f"{root}/quarantine/{name}",
             run_id,
         )
+        publish_folder(spark, clean_path, spark.read.parquet(clean_path), database, name)
         read = raw[name].select(F.count(F.lit(1))).scalar()
         written = spark.read.parquet(clean_path).select(F.count(F.lit(1))).scalar()
         quarantined = spark.read.parquet(quarantine_path).select(F.count(F.lit(1))).scalar()
@@ -104,6 +110,15 @@ def ingest_retail_tables(
     return result
 
 
+def retail_catalog_profile(spark: SparkSession, location: str, output: str | None = None, database: str = "retail_raw") -> DataFrame:
+    """Publish the nine raw tables in a database, then profile every column as read back by name."""
+    root = output or f"{output_dir(spark)}/{database}"
+    for name, table in load_tables(spark, location).items():
+        publish_table(table, database, name, f"{root}/{name}")
+    profiles = [column_profile(spark.table(f"{database}.{name}"), name) for name in TABLE_NAMES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def _plain(name: str) -> str:
     return f"SELECT '{name}' AS table_name, count(*) AS rows_read, 0 AS rows_repeated, 0 AS rows_quarantined, count(*) AS rows_written FROM {name}"
 

@@ -23,6 +23,7 @@ from shelfwise.operators import (
     engagement,
     fulfilment,
     inventory,
+    journeys,
     returns,
     sales,
     sketches,
@@ -457,3 +458,27 @@ def approx_events_to_purchase_quantiles(spark: SparkSession, location: str) -> D
 def approx_top_viewed_products(spark: SparkSession, location: str) -> DataFrame:
     (events,) = _read(spark, location, "web_events")
     return sketches.approx_top_viewed_products(events)
+
+
+# Across subjects
+
+
+def sales_cube(spark: SparkSession, location: str) -> DataFrame:
+    items, orders, stores, products = _read(spark, location, "order_items", "shop_orders", "stores", "products")
+    return sales.sales_cube(items, orders, stores, products)
+
+
+def store_profit_and_loss(spark: SparkSession, location: str) -> DataFrame:
+    return fulfilment.store_profit_and_loss(*_read(spark, location, "order_items", "shop_orders", "products", "shipments", "order_returns"))
+
+
+def carrier_delivery_sla(spark: SparkSession, location: str) -> DataFrame:
+    return fulfilment.carrier_delivery_sla(*_read(spark, location, "shipments", "shop_orders"))
+
+
+def campaign_revenue_attribution(spark: SparkSession, location: str) -> DataFrame:
+    return journeys.campaign_revenue_attribution(*_read(spark, location, "order_items", "shop_orders", "web_events"))
+
+
+def search_term_conversion(spark: SparkSession, location: str) -> DataFrame:
+    return journeys.search_term_conversion(*_read(spark, location, "web_events"))

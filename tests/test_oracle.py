@@ -15,6 +15,7 @@ from shelfwise.operators import (
     engagement,
     fulfilment,
     inventory,
+    journeys,
     returns,
     sales,
     trends,
@@ -85,6 +86,11 @@ CASES = [
     (reports.hero_bundle_scores, baskets.HERO_BUNDLE_SCORES_SQL),
     (reports.basket_size_distribution, baskets.BASKET_SIZE_DISTRIBUTION_SQL),
     (reports.product_pair_affinity, affinity.PRODUCT_PAIR_AFFINITY_SQL),
+    (reports.sales_cube, sales.SALES_CUBE_SQL),
+    (reports.store_profit_and_loss, fulfilment.STORE_PROFIT_AND_LOSS_SQL),
+    (reports.carrier_delivery_sla, fulfilment.CARRIER_DELIVERY_SLA_SQL),
+    (reports.campaign_revenue_attribution, journeys.CAMPAIGN_REVENUE_ATTRIBUTION_SQL),
+    (reports.search_term_conversion, journeys.SEARCH_TERM_CONVERSION_SQL),
     (ingest.ingest_retail_tables, ingest.INGEST_RETAIL_TABLES_SQL),
     (streams.web_events_stream_ingest, streaming.WEB_EVENTS_STREAM_INGEST_SQL),
     (streams.streaming_campaign_funnel, streaming.STREAMING_CAMPAIGN_FUNNEL_SQL),
