@@ -31,6 +31,10 @@ CUTOFF = 40.0
 TYPICAL = 3.357
 
 
+#: Groups of language and source whose estimates every task may hold (about 200 bytes each).
+MOST_GROUPS = 100_000
+
+
 def text_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add exact counts over every whole text; null counts as empty.
 
@@ -101,6 +105,11 @@ def _estimate(core: DataFrame, names: list[str], floors: list[float]) -> DataFra
     return found
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """A stored table of groups, sent to all tasks if it is small, so that texts of one source stay where they are."""
+    return F.broadcast(groups) if groups.count() <= MOST_GROUPS else groups
+
+
 def judge_quality(
     docs: DataFrame,
     *,
@@ -142,17 +151,15 @@ def judge_quality(
     distance = _squared_distance(names)
     # Equal texts are equally far away. Told apart by a millionth, they cannot all enter a core that has room for some.
     apart = 1 + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / F.lit(1e6 * (1 << 20))
-    # The tables of groups are stored before they are joined: with their size known, Spark sends small ones to
-    # the texts, and a source with very many texts is not gathered in one task.
     for _ in range(steps):
-        measured = fit.join(estimate, keys).select(*keys, *names, (distance * apart).alias("distance"))
+        measured = fit.join(_sent(estimate), keys).select(*keys, *names, (distance * apart).alias("distance"))
         limits = stored(measured.groupBy(*keys).agg(F.percentile_approx("distance", core_share).alias("limit")), "limits")
-        core = measured.join(limits, keys).where("distance <= limit")
+        core = measured.join(_sent(limits), keys).where("distance <= limit")
         estimate = stored(_estimate(core, names, floors), "estimate")
-    measured = fit.join(estimate, keys).select(*keys, distance.alias("distance"))
+    measured = fit.join(_sent(estimate), keys).select(*keys, distance.alias("distance"))
     # The core is tighter than its group. Its scale is corrected where typical distances come out too large.
     scale = measured.groupBy(*keys).agg(F.greatest(F.percentile_approx("distance", 0.5) / TYPICAL, F.lit(1.0)).alias("scale"))
-    judged = counted.join(stored(estimate.join(scale, keys), "estimate"), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
+    judged = counted.join(_sent(stored(estimate.join(scale, keys), "estimate")), keys, "left").withColumn("distance", F.when(~F.col("base_failed"), distance / F.col("scale")))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("distance") <= cutoff)).alias("kept"), "distance",
