@@ -24,6 +24,7 @@ from shelfwise.operators import (
     fulfilment,
     inventory,
     journeys,
+    recommendations,
     returns,
     sales,
     sketches,
@@ -482,3 +483,7 @@ def campaign_revenue_attribution(spark: SparkSession, location: str) -> DataFram
 
 def search_term_conversion(spark: SparkSession, location: str) -> DataFrame:
     return journeys.search_term_conversion(*_read(spark, location, "web_events"))
+
+
+def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
+    return recommendations.product_recommendations(*_read(spark, location, "order_items", "shop_orders", "products"))
