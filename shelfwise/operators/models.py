@@ -7,6 +7,9 @@ cluster. Every model learns only from data before its scoring period.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -379,3 +382,31 @@ def monthly_demand_forecast(
         F.col("units_lag1").alias("last_month_units"),
     )
     return model, forecast
+
+
+def store_stockout_risk(orders: DataFrame, items: DataFrame, movements: DataFrame, months: Sequence[str] = ("2025-07", "2025-08")) -> DataFrame:
+    """Stock on hand at the end of each of ``months`` against the units forecast for the month after it.
+
+    Both come from tables cut at the end of the month, so a past month shows
+    what was known then and the next month's sales can judge it. Covers every
+    store and product with a stock movement up to then. One without sales or
+    movements in the last three months has a forecast of 0, and so have all
+    while there is less than two months of history to learn from.
+    """
+    risks = []
+    for month in months:
+        year, number = (int(x) for x in month.split("-"))
+        following = f"{year + number // 12}-{number % 12 + 1:02d}"
+        end = local_time(f"{following}-01")
+        past_orders, past_movements = orders.where(F.col("order_datetime") < end), movements.where(F.col("movement_datetime") < end)
+        stock = past_movements.where("product_id IS NOT NULL").groupBy("store_id", "product_id").agg(F.sum("quantity_delta").cast("long").alias("stock_on_hand"))
+        if monthly_demand_history(past_orders, items, past_movements).select("m").distinct().limit(2).count() == 2:
+            _, forecast = monthly_demand_forecast(past_orders, items, past_movements, month=following)
+            stock = stock.join(forecast.select("store_id", "product_id", "forecast_units"), ["store_id", "product_id"], "left").fillna(0.0, ["forecast_units"])
+        else:
+            stock = stock.withColumn("forecast_units", F.lit(0.0))
+        risks.append(stock.withColumn("month", F.lit(month)))
+    missing = F.col("forecast_units") - F.col("stock_on_hand")
+    return reduce(DataFrame.unionByName, risks).select(
+        "store_id", "product_id", "month", "stock_on_hand", "forecast_units", (missing > 0).alias("at_risk"), F.greatest(missing, F.lit(0.0)).alias("shortfall")
+    )

@@ -53,3 +53,9 @@ def monthly_demand_forecast(spark: SparkSession, location: str, output: str | No
     )
     model, forecast = models.monthly_demand_forecast(orders, items, movements)
     return _save(spark, model, forecast, _root(spark, output, "monthly_demand_forecast"))
+
+
+def store_stockout_risk(spark: SparkSession, location: str) -> DataFrame:
+    """Store products that may run out in the next month, now and one month ago."""
+    orders, items, movements = (read_table(spark, location, n) for n in ("shop_orders", "order_items", "inventory_movements"))
+    return models.store_stockout_risk(orders, items, movements)

@@ -8,7 +8,7 @@ from shelfwise.plans import jobs
 from shelfwise.sources.schema import RETAIL_SCHEMAS
 
 MODEL_JOBS = {"purchase_propensity_model", "return_risk_model", "customer_kmeans_segments", "monthly_demand_forecast"}
-FIXED_ROWS = {"shipment_anomalies": 6, "ingest_retail_tables": 9, "active_product_share": 1, "avg_line_value": 1}
+FIXED_ROWS = {"shipment_anomalies": 6, "ingest_retail_tables": 9, "retail_catalog_profile": 42, "active_product_share": 1, "avg_line_value": 1}
 
 
 @pytest.fixture(scope="module")

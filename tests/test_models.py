@@ -88,3 +88,23 @@ def test_segments_are_separated(spark, location):
         model.transform(logged).withColumn("segment", F.col("segment").cast("double"))
     )
     assert silhouette > 0.2
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_stockout_forecast_beats_last_month(spark, scale):
+    from shelfwise.sources import read_table
+
+    rows = models.store_stockout_risk(spark, data_dir(scale)).toPandas()
+    assert not rows.duplicated(["store_id", "product_id", "month"]).any() and (rows["forecast_units"] >= 0).all()
+    assert (rows["at_risk"] == (rows["stock_on_hand"] < rows["forecast_units"])).all()
+    assert ((rows["shortfall"] - (rows["forecast_units"] - rows["stock_on_hand"]).clip(lower=0)).abs() < 1e-9).all()
+    moves, items, orders = (read_table(spark, data_dir(scale), n) for n in ("inventory_movements", "order_items", "shop_orders"))
+    known = moves.where("product_id IS NOT NULL AND movement_datetime < '2025-09-01'").groupBy("store_id", "product_id").agg(F.sum("quantity_delta").alias("n"))
+    stock = {(r[0], r[1]): r[2] for r in known.collect()}
+    assert {(r.store_id, r.product_id): r.stock_on_hand for r in rows[rows["month"] == "2025-08"].itertuples()} == stock
+    sold = items.join(orders, "order_id").groupBy("store_id", "product_id", F.date_format("order_datetime", "yyyy-MM").alias("m")).agg(F.sum("quantity").alias("n"))
+    units = {tuple(r[:3]): r[3] for r in sold.where("m IN ('2025-07', '2025-08')").collect()}
+    judged = rows[rows["month"] == "2025-07"]
+    errors = [(f - units.get((s, p, "2025-08"), 0)) ** 2 for s, p, f in zip(judged["store_id"], judged["product_id"], judged["forecast_units"])]
+    naive = [(units.get((s, p, "2025-07"), 0) - units.get((s, p, "2025-08"), 0)) ** 2 for s, p in zip(judged["store_id"], judged["product_id"])]
+    assert sum(errors) <= sum(naive)
