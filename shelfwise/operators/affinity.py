@@ -31,29 +31,32 @@ def _orders_per_product(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _two_sides(held: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a self-join on ``group`` and ``_piece`` that lets the products of each group meet.
+
+    One side of a group is dealt into pieces of about ``PIECE`` products and the
+    other side goes to each piece, so the pairs of a very large group are formed
+    by many tasks; counts are combined there before they are shuffled.
+    """
+    pieces = F.floor(F.count(F.lit(1)).over(Window.partitionBy(group)) / PIECE).cast("int") + 1
+    cut = held.withColumn("_pieces", pieces)
+    dealt = cut.withColumn("_piece", F.pmod(F.hash("product_id"), F.col("_pieces")))
+    repeated = cut.withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return dealt.drop("_pieces"), repeated.drop("_pieces")
+
+
 def co_purchase_counts(pairs: DataFrame, min_orders: int = 3) -> DataFrame:
     """Orders holding both products, for every pair held together by at least ``min_orders`` orders.
 
     ``pairs`` are distinct (order, product) pairs. Products in fewer than
     ``min_orders`` orders cannot be in such a pair and are dropped first. The
-    rest meet in a self-join on the order. One side of an order is dealt into
-    pieces of about ``PIECE`` products and the other side goes to each piece,
-    so the pairs of a very large order are formed by many tasks; counts are
-    combined there before they are shuffled.
+    rest meet in a self-join on the order.
     """
     common = _orders_per_product(pairs).filter(F.col("n") >= min_orders).select("product_id")
-    pieces = F.floor(F.count(F.lit(1)).over(Window.partitionBy("order_id")) / PIECE).cast("int") + 1
-    held = pairs.join(common, "product_id", "left_semi").withColumn("_pieces", pieces)
-    a = held.select(
-        "order_id", F.col("product_id").alias("product_a"), F.pmod(F.hash("product_id"), F.col("_pieces")).alias("_piece")
-    )
-    b = held.select(
-        "order_id",
-        F.col("product_id").alias("product_b"),
-        F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"),
-    )
+    a, b = _two_sides(pairs.join(common, "product_id", "left_semi").select("order_id", "product_id"), "order_id")
     return (
-        a.join(b, ["order_id", "_piece"])
+        a.withColumnRenamed("product_id", "product_a")
+        .join(b.withColumnRenamed("product_id", "product_b"), ["order_id", "_piece"])
         .filter(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("together"))
@@ -103,6 +106,58 @@ FROM t, n, pp pa, pp pb WHERE pa.product_id = t.product_a AND pb.product_id = t.
 """
 
 
+def next_purchase_affinity(items: DataFrame, orders: DataFrame, min_customers: int = 3, min_support_per_mille: int = 5) -> DataFrame:
+    """Pairs of products of which customers buy the second in a later order than the first.
+
+    A customer supports a pair if their first order of the one is earlier than
+    their last order of the other, so two times per customer and product tell
+    all. Both may be the same product. Kept are pairs that at least
+    ``min_customers`` customers and ``min_support_per_mille`` / 1000 of all
+    support; rarer products cannot be in one and are dropped before customers'
+    products meet.
+    """
+    dated = orders.where("customer_id IS NOT NULL AND order_datetime IS NOT NULL").select("order_id", "customer_id", "order_datetime")
+    held = cut_lineage(
+        items.select("order_id", "product_id").join(dated, "order_id").groupBy("customer_id", "product_id")
+        .agg(F.min("order_datetime").alias("first_at"), F.max("order_datetime").alias("last_at"))
+    )
+    total = held.select(F.count_distinct("customer_id")).first()[0]
+    need = max(min_customers, min_order_count(total, min_support_per_mille))
+    buyers = _orders_per_product(held).where(F.col("n") >= need)
+    first, later = _two_sides(held.join(buyers.select("product_id"), "product_id", "left_semi"), "customer_id")
+    pairs = (
+        first.select("customer_id", "_piece", F.col("product_id").alias("first_product"), "first_at")
+        .join(later.select("customer_id", "_piece", F.col("product_id").alias("next_product"), F.col("last_at").alias("next_at")), ["customer_id", "_piece"])
+        .where("first_at < next_at")
+        .groupBy("first_product", "next_product").agg(F.count(F.lit(1)).alias("customers"))
+        .where(F.col("customers") >= need)
+    )
+    both = F.col("customers").cast("double")
+    return (
+        pairs.join(buyers.select(F.col("product_id").alias("first_product"), F.col("n").alias("_first")), "first_product")
+        .join(buyers.select(F.col("product_id").alias("next_product"), F.col("n").alias("_next")), "next_product")
+        .select(
+            "first_product", "next_product", "customers", (both / F.lit(total)).alias("support"), (both / F.col("_first")).alias("confidence"),
+            (both * F.lit(total) / (F.col("_first").cast("double") * F.col("_next"))).alias("lift"),
+        )
+    )
+
+
+NEXT_PURCHASE_AFFINITY_SQL = """
+WITH h AS (
+  SELECT DISTINCT o.customer_id, i.product_id, o.order_datetime AS at FROM order_items i JOIN shop_orders o ON i.order_id = o.order_id
+  WHERE o.customer_id IS NOT NULL AND o.order_datetime IS NOT NULL),
+n AS (SELECT count(DISTINCT customer_id) AS n FROM h),
+p AS (SELECT product_id, count(DISTINCT customer_id) AS c FROM h GROUP BY 1),
+t AS (
+  SELECT a.product_id AS a, b.product_id AS b, count(DISTINCT a.customer_id) AS c
+  FROM h a JOIN h b ON a.customer_id = b.customer_id AND a.at < b.at GROUP BY 1, 2)
+SELECT a AS first_product, b AS next_product, t.c AS customers, t.c / CAST(n.n AS DOUBLE) AS support, t.c / CAST(pa.c AS DOUBLE) AS confidence,
+       CAST(t.c AS DOUBLE) * n.n / (CAST(pa.c AS DOUBLE) * pb.c) AS lift
+FROM t, n, p pa, p pb WHERE pa.product_id = a AND pb.product_id = b AND t.c >= 3 AND t.c * 1000 >= n.n * 5
+"""
+
+
 def min_order_count(n_orders: int, min_support_per_mille: int = 2) -> int:
     """Smallest whole count c with c >= (per_mille / 1000) x n, compared exactly."""
     return -(-n_orders * min_support_per_mille // 1000)

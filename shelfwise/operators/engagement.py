@@ -70,14 +70,14 @@ def cart_adds_by_brand(events: DataFrame, products: DataFrame) -> DataFrame:
 _WHOLE_SQL = "CASE WHEN regexp_full_match(trim({x}), '-?[0-9]+') THEN TRY_CAST(trim({x}) AS BIGINT) END"
 
 
-def _json_whole_sql(field: str) -> str:
+def json_whole_sql(field: str) -> str:
     x = f"(CASE WHEN json_valid(event_json) THEN json_extract_string(event_json, '$.{field}') END)"
     return _WHOLE_SQL.format(x=x)
 
 
 CART_ADDS_BY_BRAND_SQL = f"""
 WITH a AS (
-  SELECT {_json_whole_sql("product_id")} AS pid, {_json_whole_sql("quantity")} AS q
+  SELECT {json_whole_sql("product_id")} AS pid, {json_whole_sql("quantity")} AS q
   FROM {UNIQUE_EVENTS} u WHERE lower(trim(event_type)) = 'add_to_cart')
 SELECT coalesce(p.brand, 'unknown') AS brand, count(*) AS cart_adds,
        CAST(sum(CASE WHEN a.q IS NULL OR a.q < 0 THEN 1 ELSE a.q END) AS BIGINT) AS units

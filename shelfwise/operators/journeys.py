@@ -15,7 +15,7 @@ from shelfwise.functions import half_up_ratio, money
 from shelfwise.functions.sqltext import LIVE, UNIQUE_EVENTS, half_up
 from shelfwise.operators.clickstream import SESSION_STAGE_FLAGS_SQL, session_campaign, session_key
 from shelfwise.operators.common import LIVE_EXCLUDED, event_type, orders_excluding, unique_events
-from shelfwise.operators.engagement import enclosed
+from shelfwise.operators.engagement import json_whole_sql, enclosed, payload_fields
 
 
 def campaign_revenue_attribution(
@@ -116,3 +116,43 @@ c AS (
   FROM f LEFT JOIN g ON f.session_id = g.session_id GROUP BY 1)
 SELECT *, {half_up("cart_sessions * 100", "sessions")} AS cart_pct, {half_up("purchase_sessions * 100", "sessions")} AS purchase_pct FROM c
 """
+
+
+def abandoned_carts(events: DataFrame) -> DataFrame:
+    """Products left in the carts of sessions without a purchase, and the customer to remind.
+
+    Units are those added minus those removed, in any order; a missing or
+    unreadable quantity counts as 1. Cart events are summed per session and
+    product before they meet the sessions, of which one row each is left.
+    """
+    kind = event_type()
+    sessions = (
+        events.groupBy(session_key().alias("session_id"))
+        .agg(F.min("customer_id").alias("customer_id"), F.max("event_datetime").alias("last_event_at"), *(F.max(F.coalesce(kind == k, F.lit(False))).alias(k) for k in ("add_to_cart", "purchase")))
+        .where("add_to_cart AND NOT purchase")
+    )
+    product, quantity = payload_fields()
+    units = F.when(quantity.isNull() | (quantity < 0), F.lit(1)).otherwise(quantity)
+    left = (
+        unique_events(events.where(kind.isin("add_to_cart", "remove_from_cart")))
+        .select(session_key().alias("session_id"), product.alias("product_id"), F.when(kind == "add_to_cart", units).otherwise(-units).alias("units"))
+        .where("product_id IS NOT NULL")
+        .groupBy("session_id", "product_id").agg(F.sum("units").alias("units"))
+        .where("units > 0")
+    )
+    return left.join(sessions, "session_id").select("session_id", "product_id", "customer_id", "units", "last_event_at")
+
+
+ABANDONED_CARTS_SQL = f"""
+WITH e AS (
+  SELECT *, coalesce(session_id, 'null_session_' || CAST(web_event_id AS VARCHAR)) AS session, lower(trim(event_type)) AS kind,
+         {json_whole_sql("product_id")} AS pid, {json_whole_sql("quantity")} AS q FROM {UNIQUE_EVENTS} u),
+s AS (
+  SELECT session, min(customer_id) AS customer_id, max(event_datetime) AS last_event_at FROM e GROUP BY 1
+  HAVING bool_or(kind = 'add_to_cart') AND NOT coalesce(bool_or(kind = 'purchase'), false)),
+u AS (
+  SELECT session, pid, sum((CASE WHEN kind = 'add_to_cart' THEN 1 ELSE -1 END) * (CASE WHEN q IS NULL OR q < 0 THEN 1 ELSE q END)) AS units
+  FROM e WHERE kind IN ('add_to_cart', 'remove_from_cart') AND pid IS NOT NULL GROUP BY 1, 2)
+SELECT s.session AS session_id, pid AS product_id, customer_id, CAST(units AS BIGINT) AS units, last_event_at
+FROM u JOIN s ON u.session = s.session WHERE units > 0
+"""

@@ -11,18 +11,22 @@ result without deleting anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from shelfwise.functions import code
 from shelfwise.operators.common import unique_events
 from shelfwise.operators.sketches import column_profile
 from shelfwise.session import cut_lineage, output_dir
 from shelfwise.sources.catalogue import publish_folder, publish_table
+from shelfwise.sources.csv_tables import mark_unreadable, quarantined_rows, read_csv_text, readable_rows
 from shelfwise.sources.runs import new_run_id, write_run
-from shelfwise.sources import TABLE_NAMES, load_tables
+from shelfwise.sources import RETAIL_SCHEMAS, TABLE_NAMES, load_tables
+from shelfwise.sources.tables import table_path
 
 
 # tables whose marking shuffles: event de-duplication, the returns-to-lines anti-join
@@ -119,6 +123,49 @@ def retail_catalog_profile(spark: SparkSession, location: str, output: str | Non
     return reduce(DataFrame.unionByName, profiles)
 
 
+def _per_column(rows: DataFrame, name: str, measures: dict[str, Callable[[StructField], Column]]) -> DataFrame:
+    """One row per column of the table ``name`` with sums over ``rows``, which are read once."""
+    sums = [
+        F.struct(F.lit(f.name).alias("column_name"), *(F.coalesce(F.sum(of(f)), F.lit(0)).alias(m) for m, of in measures.items()))
+        for f in RETAIL_SCHEMAS[name]
+    ]
+    return rows.agg(F.array(*sums).alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns"))
+
+
+def load_csv_exports(spark: SparkSession, location: str, output: str | None = None, database: str = "retail_imported") -> DataFrame:
+    """Load CSV exports ``<location>/<table>.csv`` of the nine raw tables; returns what was read, per column.
+
+    A row with a field that is no value of its column's type, or with the wrong
+    number of fields, goes to ``<output>/quarantine/<table>`` as it was written,
+    with the reason. All others are loaded unchanged and published as
+    ``<database>.<table>``. ``unreadable`` counts a column's faulty fields;
+    NULLs, empty texts and characters are those of the loaded rows.
+    """
+    root = output or f"{output_dir(spark)}/csv_exports"
+    run_id = new_run_id()
+    one, none = F.lit(1), F.lit(0)
+    measures = {
+        "rows_loaded": lambda f: one,
+        "null_count": lambda f: F.col(f.name).isNull().cast("int"),
+        "empty_count": lambda f: (F.col(f.name) == "").cast("int") if f.dataType == StringType() else none,
+        "characters": lambda f: F.length(f.name) if f.dataType == StringType() else none,
+    }
+    faults = {"rows_set_aside": lambda f: one, "unreadable": lambda f: F.array_contains("unreadable", f.name).cast("int")}
+    parts = []
+    for name, schema in RETAIL_SCHEMAS.items():
+        marked = mark_unreadable(read_csv_text(spark, table_path(location, name, "csv"), schema), schema)
+        loaded = write_run(readable_rows(marked, schema), f"{root}/loaded/{name}", run_id)
+        aside = write_run(quarantined_rows(marked), f"{root}/quarantine/{name}", run_id)
+        table = publish_folder(spark, loaded, spark.read.parquet(loaded), database, name)
+        parts += [_per_column(table, name, measures), _per_column(spark.read.parquet(aside), name, faults)]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    totals = both.groupBy("table_name", "column_name").agg(*(F.sum(m).alias(m) for m in [*measures, *faults]))
+    return totals.select(
+        "table_name", "column_name", (F.col("rows_loaded") + F.col("rows_set_aside")).alias("rows_read"),
+        "rows_loaded", "unreadable", "null_count", "empty_count", "characters",
+    )
+
+
 def _plain(name: str) -> str:
     return f"SELECT '{name}' AS table_name, count(*) AS rows_read, 0 AS rows_repeated, 0 AS rows_quarantined, count(*) AS rows_written FROM {name}"
 

@@ -22,6 +22,7 @@ from shelfwise.operators import (
     cohorts,
     engagement,
     fulfilment,
+    history,
     inventory,
     journeys,
     recommendations,
@@ -444,6 +445,10 @@ def product_copurchase_components(spark: SparkSession, location: str) -> DataFra
     return affinity.product_copurchase_components(items)
 
 
+def next_purchase_affinity(spark: SparkSession, location: str) -> DataFrame:
+    return affinity.next_purchase_affinity(*_read(spark, location, "order_items", "shop_orders"))
+
+
 # Sketches
 
 
@@ -487,3 +492,13 @@ def search_term_conversion(spark: SparkSession, location: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, location: str) -> DataFrame:
     return recommendations.product_recommendations(*_read(spark, location, "order_items", "shop_orders", "products"))
+
+
+def abandoned_carts(spark: SparkSession, location: str) -> DataFrame:
+    return journeys.abandoned_carts(*_read(spark, location, "web_events"))
+
+
+def order_time_features(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """The training table of orders and what was known before them, also written as Parquet."""
+    features = history.order_time_features(*_read(spark, location, "order_items", "shop_orders", "web_events"))
+    return spark.read.parquet(write_run(features, _target(spark, output, "order_time_features")))

@@ -1,4 +1,4 @@
-"""Runnable streaming jobs over a location's clickstream table.
+"""Runnable streaming jobs over the tables of a location.
 
 Each job processes everything available (``availableNow``) and returns the
 result table. Its checkpoint and table live under the session's output
@@ -15,11 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.session import output_dir
 from shelfwise.sources.tables import table_path
 from shelfwise.streaming import clickstream as st
+from shelfwise.streaming import store_revenue
 
 
-def _paths(spark: SparkSession, location: str, name: str, output: str | None) -> tuple[str, str, str]:
+def _root(spark: SparkSession, location: str, name: str) -> str:
     digest = hashlib.sha1(location.encode()).hexdigest()[:12]
-    root = output or f"{output_dir(spark)}/streams/{name}/{digest}"
+    return f"{output_dir(spark)}/streams/{name}/{digest}"
+
+
+def _paths(spark: SparkSession, location: str, name: str, output: str | None) -> tuple[str, str, str]:
+    root = output or _root(spark, location, name)
     return stream_source(location, "web_events"), f"{root}/table", f"{root}/checkpoint"
 
 
@@ -56,3 +61,10 @@ def streaming_customer_last_seen(spark: SparkSession, location: str, output: str
     source, table, ckpt = _paths(spark, location, "streaming_customer_last_seen", output)
     st.streaming_customer_last_seen(spark, source, table, ckpt)
     return st.read_customer_last_seen(spark, table)
+
+
+def streaming_store_revenue(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    root = output or _root(spark, location, "streaming_store_revenue")
+    sources = {name: stream_source(location, name) for name in store_revenue.TABLES}
+    store_revenue.streaming_store_revenue(spark, sources, f"{root}/table", f"{root}/checkpoint")
+    return store_revenue.read_store_revenue(spark, f"{root}/table")

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.sources.runs import run_folder
 
 
-def publish_folder(spark: SparkSession, folder: str, columns: DataFrame, database: str, name: str) -> DataFrame:
-    """Let the table ``database.name`` show the Parquet files of ``folder``, which have the columns of ``columns``.
+def publish_folder(
+    spark: SparkSession, folder: str, columns: DataFrame, database: str, name: str, fmt: str = "parquet", **options: str
+) -> DataFrame:
+    """Let the table ``database.name`` show the files of ``folder``, which have the columns of ``columns``.
 
     A table of that name that keeps its own files, and was thus not published
     this way, is an error.
@@ -29,7 +31,7 @@ def publish_folder(spark: SparkSession, folder: str, columns: DataFrame, databas
             return spark.table(table)
         # This forgets the definition only; the files of an external table stay.
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=columns.schema)
+    spark.catalog.createTable(f"{database}.{name}", path=folder, source=fmt, schema=columns.schema, **options)
     return spark.table(table)
 
 

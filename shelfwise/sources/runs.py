@@ -45,11 +45,16 @@ def write_run(df: DataFrame, target: str, run_id: str | None = None, fmt: str =
     return folder
 
 
-def latest_run(spark: SparkSession, target: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """The newest complete run under ``target``, which may have no rows. CSV columns are read as text."""
+def newest_run(spark: SparkSession, target: str) -> tuple[str, StructType]:
+    """Folder and columns of the newest complete run under ``target``."""
     runs = spark.read.schema(f"{RUN} string, columns string").parquet(manifest_path(target))
     newest = runs.orderBy(F.desc(RUN)).first()
-    schema = StructType.fromJson(json.loads(newest["columns"]))
+    return run_folder(target, newest[RUN]), StructType.fromJson(json.loads(newest["columns"]))
+
+
+def latest_run(spark: SparkSession, target: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """The newest complete run under ``target``, which may have no rows. CSV columns are read as text."""
+    folder, schema = newest_run(spark, target)
     if fmt == "csv":
         schema = StructType([StructField(f.name, StringType()) for f in schema])
-    return spark.read.format(fmt).options(**options).schema(schema).load(run_folder(target, newest[RUN]))
+    return spark.read.format(fmt).options(**options).schema(schema).load(folder)

@@ -41,7 +41,7 @@ def _run(writer, available_now: bool = True):
     return query
 
 
-def _keep_table(
+def keep_table(
     rows: DataFrame, table_path: str, checkpoint_path: str, schema: str, merge: Callable[[DataFrame], DataFrame], available_now: bool
 ):
     """Add what every micro-batch of ``rows`` merges to, to a keyed table."""
@@ -135,7 +135,7 @@ def streaming_campaign_funnel(
     stages = [F.coalesce((event_type() == s).cast("int"), F.lit(0)).alias(f"has_{s}") for s in FUNNEL_STAGES]
     campaign = F.when(F.col("utm_campaign") != "", F.col("utm_campaign")).alias("utm_campaign")
     rows = event_stream(spark, source, max_files_per_trigger).select(session_key().alias("session"), campaign, *stages)
-    return _keep_table(rows, table_path, checkpoint_path, SESSIONS_SCHEMA, _merge_sessions, available_now)
+    return keep_table(rows, table_path, checkpoint_path, SESSIONS_SCHEMA, _merge_sessions, available_now)
 
 
 def read_campaign_funnel(spark: SparkSession, table_path: str) -> DataFrame:
@@ -196,7 +196,7 @@ def streaming_hourly_event_counts(
         )
     )
 
-    return _keep_table(events.unionByName(sessions), table_path, checkpoint_path, HOURLY_SCHEMA, _sum_hourly, available_now)
+    return keep_table(events.unionByName(sessions), table_path, checkpoint_path, HOURLY_SCHEMA, _sum_hourly, available_now)
 
 
 def read_hourly_event_counts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -252,7 +252,7 @@ def streaming_customer_last_seen(
         )
     )
 
-    return _keep_table(events.unionByName(sessions), table_path, checkpoint_path, LAST_SEEN_SCHEMA, _merge_last_seen, available_now)
+    return keep_table(events.unionByName(sessions), table_path, checkpoint_path, LAST_SEEN_SCHEMA, _merge_last_seen, available_now)
 
 
 def read_customer_last_seen(spark: SparkSession, table_path: str) -> DataFrame:

@@ -14,14 +14,16 @@ from shelfwise.operators import (
     cohorts,
     engagement,
     fulfilment,
+    history,
     inventory,
     journeys,
     returns,
     sales,
     trends,
 )
-from shelfwise.plans import ingest, reports, streams
+from shelfwise.plans import ingest, report_set, reports, streams
 from shelfwise.streaming import clickstream as streaming
+from shelfwise.streaming import store_revenue
 from tests.conftest import assert_same_rows, duck_over, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -91,6 +93,11 @@ CASES = [
     (reports.carrier_delivery_sla, fulfilment.CARRIER_DELIVERY_SLA_SQL),
     (reports.campaign_revenue_attribution, journeys.CAMPAIGN_REVENUE_ATTRIBUTION_SQL),
     (reports.search_term_conversion, journeys.SEARCH_TERM_CONVERSION_SQL),
+    (reports.abandoned_carts, journeys.ABANDONED_CARTS_SQL),
+    (reports.next_purchase_affinity, affinity.NEXT_PURCHASE_AFFINITY_SQL),
+    (reports.order_time_features, history.ORDER_TIME_FEATURES_SQL),
+    (report_set.publish_report_set, report_set.PUBLISH_REPORT_SET_SQL),
+    (streams.streaming_store_revenue, store_revenue.STREAMING_STORE_REVENUE_SQL),
     (ingest.ingest_retail_tables, ingest.INGEST_RETAIL_TABLES_SQL),
     (streams.web_events_stream_ingest, streaming.WEB_EVENTS_STREAM_INGEST_SQL),
     (streams.streaming_campaign_funnel, streaming.STREAMING_CAMPAIGN_FUNNEL_SQL),
