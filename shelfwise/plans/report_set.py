@@ -59,7 +59,7 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
-def publish_views(spark: SparkSession, location: str, database: str) -> None:
+def publish_views(spark: SparkSession, database: str, location: str) -> None:
     """Define the five views in ``database`` over the raw tables of ``location``, in place of earlier definitions."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     if location.startswith(CATALOG):
@@ -78,7 +78,7 @@ def publish_report_set(spark: SparkSession, location: str, output: str | None =
     Running the job again replaces every view and points every export's table
     at its new files; nothing is appended.
     """
-    publish_views(spark, location, database)
+    publish_views(spark, database, location)
     root = output or f"{output_dir(spark)}/{database}"
     kinds = dict.fromkeys(VIEWS, "view")
     for job in EXPORTS:

@@ -13,7 +13,7 @@ def test_views_equal_their_reports_and_follow_the_tables(spark, small_location,
     location = str(tmp_path)
     for name, table in load_tables(spark, small_location, report_set.RAW).items():
         table.write.parquet(f"{location}/{name}.parquet")
-    report_set.publish_views(spark, location, DATABASE)
+    report_set.publish_views(spark, DATABASE, location)
     other = spark.newSession()
     for name in report_set.VIEWS:
         view, report = other.table(f"{DATABASE}.{name}"), getattr(reports, name)(spark, location)
