@@ -437,7 +437,8 @@ def frequent_itemsets(spark: SparkSession, location: str) -> DataFrame:
 def association_rules(spark: SparkSession, location: str) -> DataFrame:
     (items,) = _read(spark, location, "order_items")
     orders = items.select(F.count_distinct("order_id")).scalar()
-    return affinity.association_rules(affinity.frequent_itemsets(items), orders)
+    # the sets are read three times, so they are mined once and stored
+    return affinity.association_rules(cut_lineage(affinity.frequent_itemsets(items)), orders)
 
 
 def product_copurchase_components(spark: SparkSession, location: str) -> DataFrame:
