@@ -45,10 +45,9 @@ def _gram(first: int, size: int) -> Column:
 
 
 def _fingerprints(table: DataFrame, gram: int, span: int, short: list[int]) -> DataFrame:
-    """Replace ``words`` by one row per position ``at``, with its kept hash (``print``) or null.
+    """Replace ``words`` by one row per kept hash (``print``).
 
-    A row with ``at`` -1 comes first and stands for the text itself. Word
-    hashes ignore the case of all letters. That can only bring more texts
+    Word hashes ignore the case of all letters. That can only bring more texts
     together, and the exact comparison that follows tells them apart.
 
     Everything after the explode is plain column arithmetic, which Spark
@@ -58,7 +57,8 @@ def _fingerprints(table: DataFrame, gram: int, span: int, short: list[int]) -> D
     n = F.size("hashes")
     rows = (
         table.select(*kept, F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("hashes"))
-        .select("*", n.cast("bigint").alias("n_words"), F.explode(F.sequence(F.lit(-1), n - 1)).alias("at"))
+        .where(n > 0)
+        .select("*", n.alias("n_words"), F.explode(F.sequence(F.lit(0), n - 1)).alias("at"))
         .select(
             *kept,
             "n_words",
@@ -70,12 +70,10 @@ def _fingerprints(table: DataFrame, gram: int, span: int, short: list[int]) -> D
     grams = [_gram(k, gram) for k in range(span - gram + 2)]
     fresh = (F.col("at") == 0) | (F.least(*grams[1:]) != F.least(*grams[:-1]))
     winnowed = F.when(F.col("at").between(0, F.col("n_words") - span) & fresh, F.least(*grams[1:]))
-    if not short:
-        return rows.select(*kept, "at", "n_words", winnowed.alias("print"))
     # A short item is one run of its own length, which winnowing could skip.
     whole = [F.when(F.col("at").between(0, F.col("n_words") - size), F.col(f"short{size}")) for size in short]
-    several = rows.select(*kept, "at", "n_words", F.posexplode(F.array(winnowed, *whole)).alias("kind", "print"))
-    return several.where("at >= 0 OR kind = 0").drop("kind")
+    prints = F.explode(F.array(winnowed, *whole)) if short else winnowed
+    return rows.select(*kept, prints.alias("print")).where("print IS NOT NULL")
 
 
 def _runs(table: DataFrame, lengths: list[int]) -> DataFrame:
@@ -121,20 +119,17 @@ def benchmark_overlap(
     )
     short = sorted(r[0] for r in tests.where(F.size("words") < span).select(F.size("words")).distinct().collect())
     wanted = stored(
-        _fingerprints(tests.select("words"), gram, span, short)
-        .where("print IS NOT NULL")
-        .select("print", F.lit(True).alias("met"))
-        .distinct(),
+        _fingerprints(tests.select("words"), gram, span, short).distinct(),
         "wanted",
     )
 
     # Rows are known by a hash of id and text, as ids may be null or repeated.
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     source = source.withColumn("row", F.xxhash64("id", "text"))
-    prints = _fingerprints(source.select("id", "row", _words(F.col("text")).alias("words")), gram, span, short)
-    scanned = stored(prints.join(wanted, "print", "left").where("at = -1 OR met").select("id", "row", "at", "n_words"), "scanned")
+    prints = _fingerprints(source.select("row", _words(F.col("text")).alias("words")), gram, span, short)
+    met = stored(prints.join(wanted, "print").select("row").distinct(), "met")
 
-    near = source.join(scanned.where("at >= 0").select("row").distinct(), "row", "left_semi")
+    near = source.join(met, "row", "left_semi")
     near = near.select("row", _words(_lowered("text")).alias("words"))
     exact = [span, *short]
     asked = _runs(tests.withColumn("size", F.size("words")), exact).where((F.col("length") == span) | (F.col("size") == F.col("length")))
@@ -158,7 +153,7 @@ def benchmark_overlap(
         ),
         lambda at: at["hit"],
     )
-    texts = scanned.where("at = -1").select("id", "row", "n_words")
+    texts = source.select("id", "row", F.size(_words(F.col("text"))).cast("bigint").alias("n_words"))
     return texts.join(hits.select("row", covered.alias("n_hit"), "items"), "row", "left").select(
         F.col("id").alias(id_col),
         "n_words",
