@@ -52,6 +52,17 @@ def test_null_and_repeated_ids_lose_no_documents(spark, place):
     assert found(corpus_pipeline.drop_similar) == sorted(t for _, t in texts[1:])
 
 
+def test_stages_keep_columns_of_any_name(spark, place):
+    names = ["_row", "lang_pred", "secrets", "_secrets", "component_id", "n_hit"]
+    texts = ["a plain text about nothing", f"so {PASSAGE}", "my password=hunter22 is here"]  # the password is made up
+    docs = spark.createDataFrame([(i, t, "en", None, None, *names) for i, t in enumerate(texts)], SCHEMA + "".join(f", {n} string" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, place)
+        assert docs.columns[5:] == names
+    rows = docs.orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"], *r[5:]) for r in rows] == [(i, "en", *names) for i in (0, 2)] and rows[1]["text"] == "my [SECRET] is here"
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_unlabelled_documents_are_packed(spark, unlabelled, place):
     assert {r["doc_id"] for r in corpus_pipeline.pack(spark, unlabelled, place).collect()} == set(range(6))
