@@ -19,13 +19,18 @@ from shelfwise.llm.secrets import find_secrets
 from shelfwise.llm.stored import stored
 
 
-#: Name of the column that tells rows apart while a stage runs.
-ROW = "_row"
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
-def _with_row(docs: DataFrame) -> DataFrame:
-    """Rows are known by a hash of id and text, as ids may be null or repeated."""
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+def _with_row(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a column that tells rows apart: a hash of id and text, as ids may be null or repeated."""
+    row = _unused(docs, "_row")
+    return docs.withColumn(row, F.xxhash64("doc_id", "text")), row
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -37,32 +42,35 @@ def identify_languages(spark: SparkSession, docs: DataFrame, location: str) -> D
     model = fit_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(_with_row(docs), model, id_col=ROW).where(F.col("lang_pred") != UNDETERMINED)
-    known = found.groupBy(ROW).agg(F.min("lang_pred").alias("lang_pred"))
-    return _with_row(docs).join(known, ROW).select(*(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    rows, row = _with_row(docs)
+    new = _unused(docs, "_new_lang")
+    found = identify_language(rows, model, id_col=row).where(F.col("lang_pred") != UNDETERMINED)
+    known = found.groupBy(row).agg(F.min("lang_pred").alias(new))
+    return rows.join(known, row).withColumn("lang", F.col(new)).drop(row, new)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates; any id goes before none."""
-    rows = _with_row(docs)
-    groups = similar_text_components(rows, id_col=ROW).select(ROW, "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
-    kept = rows.select("doc_id", ROW).join(groups, ROW).groupBy("component_id").agg(first.alias(ROW))
-    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).select(*docs.columns)
+    rows, row = _with_row(docs)
+    groups = similar_text_components(rows, id_col=row).select(row, "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = rows.select("doc_id", row).join(groups, row).groupBy("component_id").agg(first.alias(row))
+    return rows.join(kept.select(row), row, "left_semi").dropDuplicates([row]).drop(row)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
     items = spark.read.parquet(f"{location}/benchmark.parquet")
-    rows = _with_row(docs)
-    clean = benchmark_overlap(rows, items, id_col=ROW).where("n_hit = 0")
-    return rows.join(clean.select(ROW).distinct(), ROW, "left_semi").select(*docs.columns)
+    rows, row = _with_row(docs)
+    clean = benchmark_overlap(rows, items, id_col=row).where("n_hit = 0")
+    return rows.join(clean.select(row).distinct(), row, "left_semi").drop(row)
 
 
 def blank_secrets(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Keep every document, with its secrets blanked out."""
-    cleaned = find_secrets(docs, clean="text")
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    spans = _unused(docs, "_secrets")
+    cleaned = find_secrets(docs, into=spans, clean="text").drop(spans)
+    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
