@@ -8,7 +8,8 @@ arrive before their order wait in the table until it comes.
 
 A batch writes only its own orders' state (see ``shelfwise.sources.changes``);
 readers merge it with that of earlier batches. Repeating a batch changes
-nothing.
+nothing. Of an order that several batches bring, the latest batch decides the
+attributes.
 """
 
 from __future__ import annotations
@@ -20,20 +21,21 @@ from shelfwise.functions import code
 from shelfwise.sources.changes import add_change, compact, read_changes
 
 STATE_SCHEMA = (
-    "order_id bigint, _has_order boolean, customer_id bigint, store_id bigint, "
+    "order_id bigint, _has_order boolean, _batch bigint, customer_id bigint, store_id bigint, "
     "order_datetime timestamp_ntz, status string, shipments bigint, _undelivered bigint, "
     "_last_delivered timestamp_ntz"
 )
 
 
-def order_batch_state(orders: DataFrame | None, shipments: DataFrame | None) -> DataFrame:
-    """Per-order state contributed by one batch of order rows and shipment rows."""
+def order_batch_state(orders: DataFrame | None, shipments: DataFrame | None, batch_id: int) -> DataFrame:
+    """Per-order state contributed by batch ``batch_id`` of order rows and shipment rows."""
     parts = []
     if orders is not None:
         parts.append(
             orders.select(
                 "order_id",
                 F.lit(True).alias("_has_order"),
+                F.lit(batch_id).cast("long").alias("_batch"),
                 "customer_id",
                 "store_id",
                 "order_datetime",
@@ -47,6 +49,7 @@ def order_batch_state(orders: DataFrame | None, shipments: DataFrame | None) ->
         parts.append(
             shipments.groupBy("order_id").agg(
                 F.lit(False).alias("_has_order"),
+                F.lit(None).cast("long").alias("_batch"),
                 F.lit(None).cast("long").alias("customer_id"),
                 F.lit(None).cast("long").alias("store_id"),
                 F.lit(None).cast("timestamp_ntz").alias("order_datetime"),
@@ -63,8 +66,8 @@ def order_batch_state(orders: DataFrame | None, shipments: DataFrame | None) ->
 
 
 def merge_order_state(state: DataFrame) -> DataFrame:
-    """Combine state rows per order: order attributes from the order row, shipment measures summed."""
-    attrs = F.struct("customer_id", "store_id", "order_datetime", "status")
+    """Combine state rows per order: order attributes from its latest batch, shipment measures summed."""
+    attrs = F.struct("_batch", "customer_id", "store_id", "order_datetime", "status")
     merged = state.groupBy("order_id").agg(
         F.max("_has_order").alias("_has_order"),
         F.max(F.when(F.col("_has_order"), attrs)).alias("_attrs"),
@@ -75,6 +78,7 @@ def merge_order_state(state: DataFrame) -> DataFrame:
     return merged.select(
         "order_id",
         "_has_order",
+        "_attrs._batch",
         "_attrs.customer_id",
         "_attrs.store_id",
         "_attrs.order_datetime",
@@ -93,7 +97,7 @@ def apply_order_batch(
     shipments: DataFrame | None = None,
 ) -> None:
     """Merge one batch into the table (ids must increase from batch to batch; a repeated id replaces the first)."""
-    add_change(merge_order_state(order_batch_state(orders, shipments)), table_path, batch_id)
+    add_change(merge_order_state(order_batch_state(orders, shipments, batch_id)), table_path, batch_id)
     compact(spark, table_path, STATE_SCHEMA, merge_order_state)
 
 

@@ -44,15 +44,17 @@ def _run(writer, available_now: bool = True):
 def keep_table(
     rows: DataFrame, table_path: str, checkpoint_path: str, schema: str, merge: Callable[[DataFrame], DataFrame], available_now: bool
 ):
-    """Add what every micro-batch of ``rows`` merges to, to a keyed table."""
+    """Add what every micro-batch of ``rows`` merges to, to a keyed table.
+
+    Batches follow one another, so each can fold the table's changes when they
+    have become many; a stream that never ends keeps its table readable too.
+    """
 
     def add_batch(batch: DataFrame, epoch: int) -> None:
         add_change(merge(batch), table_path, epoch)
+        compact(batch.sparkSession, table_path, schema, merge)
 
-    query = _run(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch), available_now)
-    if available_now:
-        compact(rows.sparkSession, table_path, schema, merge)
-    return query
+    return _run(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch), available_now)
 
 
 # Clean event table

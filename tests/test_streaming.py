@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shelfwise.operators import clickstream
-from shelfwise.sources import read_table
+from shelfwise.sources import changes, read_table
 from shelfwise.sources.schema import RETAIL_SCHEMAS
 from shelfwise.streaming import clickstream as st
 from tests.conftest import assert_same_rows, rows_of_spark
@@ -52,6 +52,20 @@ def test_funnel_and_counts_survive_a_restart(spark, small_location, tmp_path):
     assert_same_rows(rows_of_spark(st.read_customer_last_seen(spark, last)), rows_of_spark(want_last))
 
 
+def test_endless_streams_fold_their_changes(spark, small_location, tmp_path, monkeypatch):
+    monkeypatch.setattr(changes, "UNFOLDED", 2)
+    events, src, table = read_table(spark, small_location, "web_events"), str(tmp_path / "src"), str(tmp_path / "t")
+    _split(spark, events, src, parts=5)
+    query = st.streaming_hourly_event_counts(spark, src, table, str(tmp_path / "ck"), max_files_per_trigger=1, available_now=False)
+    try:
+        query.processAllAvailable()
+        assert len(changes._current(spark, table)) <= 2
+        counted = st.read_hourly_event_counts(spark, table).agg(F.sum("events")).first()[0]
+        assert counted == events.where("event_datetime IS NOT NULL").select("web_event_id").distinct().count()
+    finally:
+        query.stop()
+
+
 def test_late_event_moves_a_session_between_campaigns(spark, tmp_path):
     t = dt.datetime(2025, 1, 1, 10)
     schema = RETAIL_SCHEMAS["web_events"]

@@ -138,3 +138,10 @@ def test_scratch_checkpoint_folder_only_for_local_sessions(monkeypatch):
         cluster = types.SimpleNamespace(sparkContext=types.SimpleNamespace(master=master))
         with pytest.raises(RuntimeError, match="not set"):
             session.ensure_checkpoint_dir(cluster)
+
+
+def test_later_batch_decides_an_orders_status(spark, tmp_path):
+    table, schema = str(tmp_path / "orders"), "order_id long, customer_id long, store_id long, order_datetime timestamp_ntz, status string"
+    for batch, status in enumerate(["shipped", "Cancelled "], start=1):
+        apply_order_batch(spark, table, batch, orders=spark.createDataFrame([(1, 5, 7, None, status)], schema))
+    assert [tuple(r) for r in read_order_table(spark, table).select("order_id", "status", "shipments").collect()] == [(1, "cancelled", 0)]
