@@ -42,16 +42,23 @@ def _run(writer, available_now: bool = True):
 
 
 def keep_table(
-    rows: DataFrame, table_path: str, checkpoint_path: str, schema: str, merge: Callable[[DataFrame], DataFrame], available_now: bool
+    rows: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    schema: str,
+    merge: Callable[[DataFrame], DataFrame],
+    available_now: bool,
+    changes_of: Callable[[DataFrame, int], DataFrame] | None = None,
 ):
     """Add what every micro-batch of ``rows`` merges to, to a keyed table.
 
-    Batches follow one another, so each can fold the table's changes when they
+    ``changes_of`` turns a batch and its number into the rows to merge, if
+    they are not the batch's own. Batches follow one another, so each can fold the table's changes when they
     have become many; a stream that never ends keeps its table readable too.
     """
 
     def add_batch(batch: DataFrame, epoch: int) -> None:
-        add_change(merge(batch), table_path, epoch)
+        add_change(merge(changes_of(batch, epoch) if changes_of else batch), table_path, epoch)
         compact(batch.sparkSession, table_path, schema, merge)
 
     return _run(rows.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(add_batch), available_now)

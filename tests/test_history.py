@@ -78,3 +78,16 @@ def test_revenue_is_the_same_for_every_order_of_arrival(spark, tmp_path):
                 # each run starts anew from the checkpoint
                 store_revenue.streaming_store_revenue(spark, sources, str(root / "table"), str(root / "checkpoint"))
         assert {tuple(r) for r in store_revenue.read_store_revenue(spark, str(root / "table")).collect()} == want
+
+
+def test_revenue_stream_keeps_its_rows_out_of_memory(spark, tmp_path, monkeypatch):
+    """Rows that wait for others are kept in files, which are folded now and then, not in a state store."""
+    monkeypatch.setattr("shelfwise.sources.changes.UNFOLDED", 2)
+    sources = {name: str(tmp_path / name) for name in store_revenue.TABLES}
+    for n in range(5):  # a line comes a batch before its order and a batch after its return
+        for name, row in (("order_returns", (n + 1, 1, D("0.50"))), ("order_items", line(n, n, 1, amount="2.00")), ("shop_orders", order(n - 1))):
+            make(spark, name, [row]).coalesce(1).write.mode("append").parquet(sources[name])
+    query = store_revenue.streaming_store_revenue(spark, sources, str(tmp_path / "table"), str(tmp_path / "checkpoint"), max_files_per_trigger=1)
+    assert len(query.recentProgress) >= 5 and not any(p.stateOperators for p in query.recentProgress)
+    (found,) = store_revenue.read_store_revenue(spark, str(tmp_path / "table")).collect()
+    assert (found["orders"], found["revenue"], found["refunds"]) == (4, 8.0, 1.5)
