@@ -340,6 +340,7 @@ def monthly_demand_forecast(
     movements: DataFrame,
     month: str | None = None,
     seed: int = 7,
+    history: DataFrame | None = None,
 ) -> tuple[PipelineModel, DataFrame]:
     """Forecast a month's units per store and product from lagged sales and stock movement.
 
@@ -348,9 +349,11 @@ def monthly_demand_forecast(
     product, month) before it with activity in the three months before
     that month, and predicts ``month`` for every store and product active
     in the three months before it. Passing a month that has data holds it
-    out, which is how the forecast is checked.
+    out, which is how the forecast is checked. ``history`` is the tables'
+    ``monthly_demand_history``, for callers that have stored it.
     """
-    history = _training_set(monthly_demand_history(orders, items, movements))
+    if history is None:
+        history = _training_set(monthly_demand_history(orders, items, movements))
     if month is None:
         last = history.select(F.max("m")).first()[0]
         if last is None:
@@ -359,21 +362,22 @@ def monthly_demand_forecast(
     else:
         year, number = (int(x) for x in month.split("-"))
         target = year * 12 + number - 1
-    features = _training_set(_lagged(history))
     actual = history.select("store_id", "product_id", "m", "units")
-    train = (
-        features.filter(F.col("m") < F.lit(target))
+    examples = (
+        _lagged(history).filter(F.col("m") < F.lit(target))
         .join(actual, ["store_id", "product_id", "m"], "left")
         .fillna(0.0, ["units"])
     )
+    # A product's monthly units are small whole numbers, so many examples are equal: each is learned once, by its weight.
+    train = _training_set(examples.groupBy(*FORECAST_FEATURES, "units").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features"),
-            GBTRegressor(featuresCol="features", labelCol="units", maxIter=30, maxDepth=4, seed=seed),
+            GBTRegressor(featuresCol="features", labelCol="units", weightCol="weight", maxIter=30, maxDepth=4, seed=seed),
         ]
     )
     model = pipeline.fit(train)
-    upcoming = features.filter(F.col("m") == F.lit(target))
+    upcoming = _lagged(history.filter(F.col("m").between(target - 3, target - 1))).filter(F.col("m") == F.lit(target))
     forecast = model.transform(upcoming).select(
         "store_id",
         "product_id",
@@ -387,21 +391,22 @@ def monthly_demand_forecast(
 def store_stockout_risk(orders: DataFrame, items: DataFrame, movements: DataFrame, months: Sequence[str] = ("2025-07", "2025-08")) -> DataFrame:
     """Stock on hand at the end of each of ``months`` against the units forecast for the month after it.
 
-    Both come from tables cut at the end of the month, so a past month shows
+    Both come from rows up to the end of the month, so a past month shows
     what was known then and the next month's sales can judge it. Covers every
     store and product with a stock movement up to then. One without sales or
     movements in the last three months has a forecast of 0, and so have all
     while there is less than two months of history to learn from.
     """
+    history = _training_set(monthly_demand_history(orders, items, movements))
     risks = []
     for month in months:
         year, number = (int(x) for x in month.split("-"))
         following = f"{year + number // 12}-{number % 12 + 1:02d}"
         end = local_time(f"{following}-01")
-        past_orders, past_movements = orders.where(F.col("order_datetime") < end), movements.where(F.col("movement_datetime") < end)
-        stock = past_movements.where("product_id IS NOT NULL").groupBy("store_id", "product_id").agg(F.sum("quantity_delta").cast("long").alias("stock_on_hand"))
-        if monthly_demand_history(past_orders, items, past_movements).select("m").distinct().limit(2).count() == 2:
-            _, forecast = monthly_demand_forecast(past_orders, items, past_movements, month=following)
+        past = history.where(F.col("m") < year * 12 + number)
+        stock = movements.where((F.col("movement_datetime") < end) & F.col("product_id").isNotNull()).groupBy("store_id", "product_id").agg(F.sum("quantity_delta").cast("long").alias("stock_on_hand"))
+        if past.select("m").distinct().limit(2).count() == 2:
+            _, forecast = monthly_demand_forecast(orders, items, movements, month=following, history=past)
             stock = stock.join(forecast.select("store_id", "product_id", "forecast_units"), ["store_id", "product_id"], "left").fillna(0.0, ["forecast_units"])
         else:
             stock = stock.withColumn("forecast_units", F.lit(0.0))

@@ -108,3 +108,19 @@ def test_stockout_forecast_beats_last_month(spark, scale):
     errors = [(f - units.get((s, p, "2025-08"), 0)) ** 2 for s, p, f in zip(judged["store_id"], judged["product_id"], judged["forecast_units"])]
     naive = [(units.get((s, p, "2025-07"), 0) - units.get((s, p, "2025-08"), 0)) ** 2 for s, p in zip(judged["store_id"], judged["product_id"])]
     assert sum(errors) <= sum(naive)
+
+
+def test_equal_examples_are_learned_once(spark, monkeypatch):
+    """Stores that sell the same add weight to a forecast's examples, not rows. All rows are made up for the test."""
+    from shelfwise.operators import models as ops
+    from tests.test_hand_cases import line, make, order
+
+    kept = []
+    monkeypatch.setattr(ops, "_training_set", lambda df: kept.append(df.localCheckpoint()) or kept[-1])
+    sales = [(store, month) for store in range(1, 9) for month in range(1, 6)]
+    orders = make(spark, "shop_orders", [order(i, store=s, ts=f"2025-0{m}-05 10:00:00") for i, (s, m) in enumerate(sales)])
+    items = make(spark, "order_items", [line(i, i, 1, qty=m) for i, (_, m) in enumerate(sales)])
+    _, forecast = ops.monthly_demand_forecast(orders, items, make(spark, "inventory_movements", []))
+    assert forecast.count() == 8 and forecast.select("forecast_units").distinct().count() == 1
+    # four months follow one with sales
+    assert (kept[-1].count(), kept[-1].agg(F.sum("weight")).first()[0]) == (4, 32.0)
