@@ -17,11 +17,13 @@ FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "
 #: Holds the text of a record whose number of fields is wrong; NULL for others.
 RECORD = "_record"
 UNREADABLE = "_unreadable"
+#: Rows of one written file. Values may hold line breaks, so a file is read by one task.
+FILE_ROWS = 200_000
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table to the new folder ``path``: NULL as nothing, empty text as ``""``, times in full."""
-    df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in df.columns)).write.mode("errorifexists").options(**FORMAT).csv(path)
+    """Write a table to the new folder ``path``: NULL as nothing, empty text as ``""``, times in full, at most ``FILE_ROWS`` a file."""
+    df.select(*(F.col(f"`{c}`").cast("string").alias(c) for c in df.columns)).write.mode("errorifexists").options(**FORMAT, maxRecordsPerFile=str(FILE_ROWS)).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -25,6 +25,13 @@ def test_every_text_comes_back(spark, tmp_path):
     assert sorted(map(tuple, readable_rows(marked, schema).collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_large_tables_are_written_in_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfwise.sources.csv_tables.FILE_ROWS", 30)
+    write_csv(spark.range(100).coalesce(1), str(tmp_path / "t.csv"))
+    assert len(list((tmp_path / "t.csv").glob("*.csv"))) == 4
+    assert read_csv_text(spark, str(tmp_path / "t.csv"), spark.range(1).schema).distinct().count() == 100
+
+
 def test_faulty_records_are_kept_as_written(spark, tmp_path):
     (tmp_path / "r.csv").write_text(
         'order_item_id,quantity_returned,refund_amount\n1,2,3.50\n2,,\n3,x,1.005\n4,1.5,"1,00"\n5,1\n6,1,2,3\n7,99999999999999999999,0.10\n8,"",1\n'
