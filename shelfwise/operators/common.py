@@ -54,6 +54,20 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["web_event_id"])
 
 
+#: Events that a task compares at a time when they are spread by their number.
+EVENTS_PER_TASK = 500_000
+
+
+def unique_events_in_small_tasks(events: DataFrame) -> DataFrame:
+    """``unique_events`` with as many tasks as the events need, so that a task's memory does not grow with the table.
+
+    Text columns make Spark sort the events to drop copies. They are counted
+    first and shuffled before that sort, whatever the session's shuffle width.
+    """
+    tasks = max(_shuffle_width(events.sparkSession), -(-events.count() // EVENTS_PER_TASK))
+    return unique_events(events.repartition(tasks, "web_event_id"))
+
+
 def event_type() -> Column:
     return code("event_type")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions import local_time
 
-from shelfwise.operators.common import event_type, live_orders, unique_events
+from shelfwise.operators.common import event_type, live_orders, unique_events_in_small_tasks
 from shelfwise.operators.trends import order_totals
 from shelfwise.session import cut_lineage
 
@@ -53,7 +53,7 @@ def clickstream_features(events: DataFrame, cutoff: str, recent_days: int = 30)
     t = event_type()
     ts = F.col("event_datetime")
     recent = ts >= end - F.make_dt_interval(days=F.lit(recent_days))
-    before = unique_events(
+    before = unique_events_in_small_tasks(
         events.filter(F.col("customer_id").isNotNull() & (ts < end)).select(
             "web_event_id", "customer_id", "session_id", "event_type", "event_datetime"
         )
@@ -224,7 +224,7 @@ def customer_segment_features(orders: DataFrame, items: DataFrame, events: DataF
         .withColumn("avg_order_value", F.col("revenue") / F.col("orders"))
     )
     activity = (
-        unique_events(
+        unique_events_in_small_tasks(
             events.filter(F.col("customer_id").isNotNull()).select(
                 "web_event_id", "customer_id", "session_id", "event_type"
             )

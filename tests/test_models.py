@@ -124,3 +124,21 @@ def test_equal_examples_are_learned_once(spark, monkeypatch):
     assert forecast.count() == 8 and forecast.select("forecast_units").distinct().count() == 1
     # four months follow one with sales
     assert (kept[-1].count(), kept[-1].agg(F.sum("weight")).first()[0]) == (4, 32.0)
+
+
+def test_copies_of_events_are_dropped_in_small_tasks(spark, monkeypatch):
+    """More events mean more tasks, not larger ones. All rows are made up for the test."""
+    from shelfwise.operators import common, models as ops
+
+    monkeypatch.setattr(common, "EVENTS_PER_TASK", 50)
+    ids = spark.range(4_000).withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    events = ids.select(
+        F.col("id").alias("web_event_id"), (F.col("id") % 7).alias("customer_id"), F.concat(F.lit("s"), F.col("id") % 100).alias("session_id"),
+        F.lit("page_view").alias("event_type"), F.lit("2025-03-01 10:00:00").cast("timestamp_ntz").alias("event_datetime"),
+    )
+    parts = common.unique_events_in_small_tasks(events).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert parts.sum() == 4_000 and parts.max() < 100
+    seen = []
+    monkeypatch.setattr(ops, "unique_events_in_small_tasks", lambda df: seen.append(df) or common.unique_events_in_small_tasks(df))
+    features = ops.clickstream_features(events, "2025-05-01")
+    assert seen and features.agg(F.sum("events")).first()[0] == 4_000
