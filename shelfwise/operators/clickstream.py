Inactivity sessions sort one row per customer and half hour

Symptom: inactivity_sessions shuffled every event about four times to find the pauses between them.
Evidence: on the sf0.1 tables it wrote 16 MB and read 21 MB of shuffle data in 12 exchanges, for 297,274 events.
Fix: events of one customer in the same half hour always share a session, so they are summed into one row before the sort. Repeated deliveries are dropped without carrying text.
Effect: at 1 GB of input CPU 500 -> 323 s, shuffle 1.69 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 1797 -> 1007 s, shuffle 10.18 -> 7.20 GB, spill 1.19 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 1577 -> 906 MB; with hot keys, at 1 GB of input CPU 486 -> 328 s, shuffle 1.69 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -322,89 +322,45 @@ FROM l GROUP BY 1
 def inactivity_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Re-split each known customer's events into sessions broken by more than ``gap_minutes`` of quiet.
 
-    A sequential scan per customer would put the busiest account in one
-    task. Instead the events are range-partitioned and sorted by
-    (customer, time, id), so each task holds a bounded, contiguous slice
-    and a customer may run across several slices. Within a slice a window
-    finds each event's predecessor; the first event of a slice takes as
-    predecessor the last event of the nearest non-empty earlier slice when
-    it belongs to the same customer. Session numbers are running counts of
-    session starts, offset by the starts the same customer made in earlier
-    slices. Both carried values come from tables with one row per slice.
+    Events of one customer in the same time slot of ``gap_minutes`` are never
+    further apart than that, so they share a session. They are summed into one
+    row per customer and slot, and only these rows are sorted and scanned. A
+    customer has as many as the time covered has slots, however many events
+    they make, so the busiest account fits in one task.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     u = unique_events(
         events.filter(F.col("customer_id").isNotNull() & F.col("event_datetime").isNotNull()).select(
-            "web_event_id", "customer_id", "event_datetime", "event_type"
+            "web_event_id",
+            "customer_id",
+            F.col("event_datetime").alias("_ts"),
+            F.coalesce(event_type() == "purchase", F.lit(False)).cast("int").alias("_purchase"),
         )
-    ).select(
-        "customer_id",
-        "web_event_id",
-        F.col("event_datetime").alias("_ts"),
-        F.coalesce(event_type() == "purchase", F.lit(False)).cast("int").alias("_purchase"),
-    )
-    tagged = range_sorted(u, [F.asc("customer_id"), F.asc("_ts"), F.asc("web_event_id")])
-    slice_order = Window.partitionBy("_part").orderBy("_pos")
-    same_customer = F.lag("customer_id").over(slice_order) == F.col("customer_id")
-    local = tagged.withColumn("_prev", F.when(same_customer, F.lag("_ts").over(slice_order)))
-
-    # one row per slice: its last event, and the last event of the slices before it
-    ends = tagged.groupBy("_part").agg(F.max_by(F.struct("customer_id", "_ts"), "_pos").alias("_end"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = ends.select(
-        "_part", F.last("_end", ignorenulls=True).over(before).alias("_before")
-    )
-    # one row per slice: bounded by the shuffle width
-    with_prev = local.join(F.broadcast(carried), "_part").withColumn(
-        "_prev",
-        F.when(F.col("_prev").isNotNull(), F.col("_prev")).when(
-            F.col("_before.customer_id") == F.col("customer_id"), F.col("_before._ts")
-        ),
-    )
-    starts = with_prev.withColumn(
-        "_start", (F.col("_prev").isNull() | (F.col("_ts") > F.col("_prev") + gap)).cast("int")
     )
-
-    # starts made by each slice's last customer in that slice, carried to later slices
-    last_starts = starts.join(
-        # one row per slice
-        F.broadcast(ends.select("_part", F.col("_end.customer_id").alias("customer_id"))),
-        ["_part", "customer_id"],
-    ).groupBy("_part", "customer_id").agg(F.sum("_start").alias("_n"))
-    offsets = (
-        last_starts.withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_n").over(Window.partitionBy("customer_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            ),
+    # without a gap, only events of the same time share a slot
+    slot = F.window("_ts", f"{gap_minutes} minutes" if gap_minutes else "1 microsecond")
+    slots = (
+        u.groupBy("customer_id", slot["start"].alias("_slot"))
+        .agg(
+            F.min("_ts").alias("_first"),
+            F.max("_ts").alias("_last"),
+            F.count(F.lit(1)).alias("_events"),
+            F.sum("_purchase").alias("_purchases"),
         )
-        .select("customer_id", F.col("_part").alias("_from"), F.col("_offset"), F.col("_n"))
-    )
-    # a customer that begins a slice continues the count of its earlier slices
-    continued = offsets.withColumn("_total", F.col("_offset") + F.col("_n")).select(
-        "customer_id", "_from", "_total"
-    )
-    first_in_slice = tagged.groupBy("_part").agg(F.min_by("customer_id", "_pos").alias("customer_id"))
-    slice_offsets = (
-        first_in_slice.join(continued, "customer_id")
-        .filter(F.col("_from") < F.col("_part"))
-        .groupBy("_part", "customer_id")
-        .agg(F.max_by("_total", "_from").alias("_carry"))
-    )
-    running = Window.partitionBy("_part", "customer_id").orderBy("_pos").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    # at most one row per slice
-    numbered = starts.join(F.broadcast(slice_offsets), ["_part", "customer_id"], "left").withColumn(
-        "session_number",
-        (F.coalesce(F.col("_carry"), F.lit(0)) + F.sum("_start").over(running)).cast("int"),
+        .drop("_slot")
     )
+    # the sorted slots are checkpointed: reading the sessions again starts from them, not from the events
+    by_customer = range_sorted(slots, [F.asc("customer_id")])
+    in_time = Window.partitionBy("customer_id").orderBy("_first")
+    previous = F.lag("_last").over(in_time)
+    starts = by_customer.withColumn("_start", (previous.isNull() | (F.col("_first") > previous + gap)).cast("int"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = starts.withColumn("session_number", F.sum("_start").over(so_far).cast("int"))
     return numbered.groupBy("customer_id", "session_number").agg(
-        F.min("_ts").alias("session_start"),
-        F.max("_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("_purchase").cast("long").alias("purchases"),
+        F.min("_first").alias("session_start"),
+        F.max("_last").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_purchases").alias("purchases"),
     )
 
 

@@ -116,6 +116,39 @@ def test_inactivity_sessions_cross_midnight(spark):
     assert got[2][:2] == (8, 1) and got[2][4] == 70 and len(got) == 3
 
 
+def test_inactivity_sessions_around_the_gap(spark):
+    """Exactly the gap stays together, also between slots of the clock and before 1970; odd rows count as before."""
+    events = make(spark, "web_events", [
+        event(1, 1, "a", " PURCHASE ", "2025-01-01 10:00:00"), event(1, 1, "a", " PURCHASE ", "2025-01-01 10:00:00"),
+        event(2, 1, "b", None, "2025-01-01 10:29:59.999999"), event(3, 1, None, "purchase", "2025-01-01 10:59:59.999999"),
+        event(4, 1, "a", "", "2025-01-01 11:30:00"),
+        event(5, 2, "a", "page_view", "1969-12-31 23:44:00"), event(6, 2, "a", "page_view", "1970-01-01 00:15:00"),
+        event(7, None, "a", "purchase", "2025-01-01 10:00:00"), event(8, 1, "a", "purchase", None),
+    ])
+    got = sorted(tuple(r) for r in clickstream.inactivity_sessions(events).collect())
+    assert got == [
+        (1, 1, T("2025-01-01 10:00:00"), T("2025-01-01 10:59:59.999999"), 3, 2),
+        (1, 2, T("2025-01-01 11:30:00"), T("2025-01-01 11:30:00"), 1, 0),
+        (2, 1, T("1969-12-31 23:44:00"), T("1969-12-31 23:44:00"), 1, 0),
+        (2, 2, T("1970-01-01 00:15:00"), T("1970-01-01 00:15:00"), 1, 0),
+    ]
+    assert clickstream.inactivity_sessions(events, gap_minutes=0).count() == 6
+
+
+def test_inactivity_sessions_sort_few_rows_of_a_busy_customer(spark, monkeypatch):
+    sorted_rows, range_sorted = [], clickstream.range_sorted
+
+    def counting(df, order):
+        sorted_rows.append(df.count())
+        return range_sorted(df, order)
+
+    monkeypatch.setattr(clickstream, "range_sorted", counting)
+    start = dt.datetime(2025, 1, 1)
+    events = make(spark, "web_events", [(i, 1, None, "page_view", start + dt.timedelta(seconds=7 * i), None, "{}") for i in range(1000)])
+    assert [tuple(r)[4:] for r in clickstream.inactivity_sessions(events).collect()] == [(1000, 0)]
+    assert sorted_rows == [4]
+
+
 def test_first_purchase_position_orders_null_times_first(spark):
     events = make(spark, "web_events", [
         event(1, 1, "s", "page_view", None),
