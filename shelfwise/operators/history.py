@@ -56,9 +56,10 @@ def order_time_features(items: DataFrame, orders: DataFrame, events: DataFrame,
     Web activity is that of the ``days`` before, an event exactly so long ago
     included. Orders placed at the same time don't see each other.
 
-    Changes are summed per customer and time, then in two steps: over whole days,
-    and within the day of an order. The events of one busy customer are thus
-    spread over as many tasks as there are days.
+    Changes are summed per customer and time, and then up within each day. Only
+    orders and the totals of whole days go on from there, and the totals are
+    summed up per customer. The events of one busy customer are thus spread over
+    as many tasks as there are days.
     """
     period = F.make_dt_interval(F.lit(days))
     placed = orders.where("customer_id IS NOT NULL AND order_datetime IS NOT NULL").select("order_id", "customer_id", "order_datetime")
@@ -75,14 +76,18 @@ def order_time_features(items: DataFrame, orders: DataFrame, events: DataFrame,
     )).alias("change"))
     changes = reduce(DataFrame.unionByName, [bought, _session_changes(known, period), acted]).select("customer_id", "change.*")
     changes = changes.withColumn("ordered_at", F.when(F.col("orders") > 0, F.col("at")))
-    times = cut_lineage(changes.groupBy("customer_id", "at").agg(*_totals({})).withColumn("day", F.to_date("at")))
+    times = changes.groupBy("customer_id", "at").agg(*_totals({})).withColumn("day", F.to_date("at"))
 
     all_before = (Window.unboundedPreceding, -1)
     names = {c: f"{c}_earlier" for c in (*COUNTS, "ordered_at")}
-    per_day = times.groupBy("customer_id", "day").agg(*_totals({}))
-    earlier = per_day.select("customer_id", "day", *_totals(names, Window.partitionBy("customer_id").orderBy("day").rowsBetween(*all_before)))
-    today = Window.partitionBy("customer_id", "day").orderBy("at").rowsBetween(*all_before)
-    same_day = times.select("customer_id", "day", "at", F.col("orders").alias("placed"), *_totals({}, today)).where("placed > 0")
+    today = Window.partitionBy("customer_id", "day").orderBy("at")
+    summed = times.select("*", *_totals(names, today.rowsBetween(*all_before)), F.lead("at").over(today).isNull().alias("ends_day"))
+    summed = cut_lineage(summed.where("orders > 0 OR ends_day"))
+    with_earlier = {c: F.col(c) + F.coalesce(names[c], F.lit(0)) for c in COUNTS} | {"ordered_at": F.greatest("ordered_at", names["ordered_at"])}
+    per_day = summed.where("ends_day").select("customer_id", "day", *(t.alias(c) for c, t in with_earlier.items()))
+    days_before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(*all_before)
+    earlier = per_day.select("customer_id", "day", "orders", *_totals(names, days_before)).where("orders > 0").drop("orders")
+    same_day = summed.where("orders > 0").select("customer_id", "day", "at", *(F.col(n).alias(c) for c, n in names.items()))
     total = {c: F.coalesce(c, F.lit(0)) + F.coalesce(names[c], F.lit(0)) for c in COUNTS}
     before = same_day.join(earlier, ["customer_id", "day"]).select(
         "customer_id", F.col("at").alias("order_datetime"), F.greatest("ordered_at", names["ordered_at"]).alias("latest"), *(t.alias(c) for c, t in total.items())

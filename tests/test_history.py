@@ -59,6 +59,24 @@ def test_features_see_only_what_came_before(spark):
     }
 
 
+def test_only_orders_and_whole_days_are_summed_up_for_features(spark, monkeypatch):
+    """Many events of a day go on as one row; orders that come twice and rows without a type or amount count as before."""
+    kept, cut_lineage = [], history.cut_lineage
+
+    def counting(df):
+        kept.append(df.count())
+        return cut_lineage(df)
+
+    monkeypatch.setattr(history, "cut_lineage", counting)
+    orders = make(spark, "shop_orders", [order(1, ts="2025-03-01 10:00:00")] * 2 + [order(2, ts="2025-03-03 10:00:00")])
+    items = make(spark, "order_items", [line(1, 1, 1, amount="0.30"), (2, 1, 1, 1, D("1.00"), None)])
+    day = [event(i, 1, "a", "add_to_cart" if i % 2 else None, f"2025-03-02 10:{i:02}:00") for i in range(60)]
+    rows = sorted(tuple(r) for r in history.order_time_features(items, orders, make(spark, "web_events", day)).collect())
+    assert rows == [(1, 1, 0, 0.0, None, 0, 0, 0)] * 2 + [(2, 1, 2, 0.6, 2, 1, 30, 0)]
+    # two times of orders, the day of the events and the day on which they leave the period
+    assert kept == [4]
+
+
 def test_revenue_is_the_same_for_every_order_of_arrival(spark, tmp_path):
     parts = {
         "shop_orders": [order(1), order(2, store=None), order(3, status=" Cancelled"), order(4, ts=None), order(5)],
